@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.dates import in_period, year_bounds
-from kestrel.sources.tables import latest_commit, new_version, write_table
+from kestrel.sources.tables import new_version, read_table, write_table
 
 TS = "order_purchase_timestamp"
 
@@ -64,17 +64,9 @@ def write_date_layout(orders: DataFrame, table_dir: str, partitions: int | None
     return write_table(laid_out, table_dir, partition_by=[PART_YEAR, PART_STATUS])
 
 
-def _read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    commit = latest_commit(spark, table_dir)
-    if commit is None:
-        raise FileNotFoundError(f"no committed table at {table_dir}")
-    paths = [f"{table_dir}/data/{v}" for v in commit["folders"]]
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def read_date_layout(spark: SparkSession, table_dir: str, status: str | None = None, start=None, end=None) -> DataFrame:
     """Orders from the date layout, pruned to ``status`` and ``[start, end)`` when given."""
-    df = _read_current(spark, table_dir, DATE_LAYOUT_SCHEMA)
+    df = read_table(spark, table_dir, DATE_LAYOUT_SCHEMA)
     if status is not None:
         df = df.filter((F.col(PART_STATUS) == F.lit(status)) & (F.col("order_status") == F.lit(status)))
     if start is not None or end is not None:

@@ -6,7 +6,7 @@ they did not create in the same run. A table folder therefore holds immutable da
 plus small commit records:
 
     <table>/data/<version>/part-*.parquet      written first, never modified
-    <table>/commits/<version>/part-*.json      one row: which data folders form the table
+    <table>/_commits/<version>.json            which data folders form the table
 
 A commit is written only after its data folder is complete, so readers, which take the
 newest commit, never see a half-written version. Old versions stay until an operator
@@ -16,38 +16,46 @@ removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("folders", T.ArrayType(T.StringType())),
-        T.StructField("rows_written", T.LongType()),
-        T.StructField("operation", T.StringType()),
-    ]
-)
+
+def _fs(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path``: the same file system Spark writes data to."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def new_version() -> str:
+    """A version id that sorts by creation time and is unique across writers."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def latest_commit(spark: SparkSession, table_dir: str) -> dict | None:
-    """The newest commit record of a table, or None when the table has none."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{table_dir}/commits")
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-    return row[0].asDict() if row else None
+    """The newest complete commit record of a table, or None when the table has none."""
+    fs, commits = _fs(spark, f"{table_dir}/_commits")
+    if not fs.exists(commits):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(commits)), reverse=True)
+    for name in names:
+        if not name.endswith(".json"):
+            continue
+        stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(commits, name))
+        try:
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        try:
+            return json.loads(text)
+        except ValueError:
+            continue  # a record cut short by a stopped writer is not a commit
+    return None
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -55,18 +63,26 @@ def table_exists(spark: SparkSession, table_dir: str) -> bool:
 
 
 def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read the current version of a table written by ``write_table`` or ``append_batch``."""
+    """Read the current version of a table written by ``write_table`` or ``publish``."""
     commit = latest_commit(spark, table_dir)
     if commit is None:
         raise FileNotFoundError(f"no committed table at {table_dir}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    folders = [f"{table_dir}/data/{v}" for v in commit["folders"]]
-    return reader.parquet(*folders)
+    return reader.parquet(*[f"{table_dir}/data/{v}" for v in commit["folders"]])
 
 
-def _commit(spark: SparkSession, table_dir: str, version: str, folders: list[str], rows: int, op: str) -> None:
-    record = spark.createDataFrame([(version, folders, rows, op)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{table_dir}/commits/{version}")
+def _commit(
+    spark: SparkSession, table_dir: str, version: str, folders: list[str], rows: int, op: str, tags: list[str] | None = None
+) -> None:
+    record = json.dumps(
+        {"version": version, "folders": folders, "rows_written": rows, "operation": op, "tags": tags or []}
+    )
+    fs, path = _fs(spark, f"{table_dir}/_commits/{version}.json")
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(record.encode("utf-8")))
+    finally:
+        out.close()
 
 
 @dataclass(frozen=True)
@@ -103,13 +119,24 @@ def read_staged(spark: SparkSession, staged: Staged, schema: T.StructType | None
     return reader.parquet(staged.path)
 
 
-def publish(spark: SparkSession, staged: Staged, append: bool = False) -> None:
-    """Make a staged folder the table's contents (replace), or add it to them (append)."""
+def publish(spark: SparkSession, staged: Staged, append: bool = False, tag: str | None = None) -> None:
+    """Make a staged folder the table's contents (replace), or add it to them (append).
+
+    ``tag`` names what the folder holds (for example a stream batch id); appends carry the
+    tags of earlier commits forward, so ``committed_tags`` tells a rerun what is already in.
+    """
     folders = [staged.version]
+    tags = [tag] if tag is not None else []
     if append:
         current = latest_commit(spark, staged.table_dir)
         folders = (current["folders"] if current else []) + folders
-    _commit(spark, staged.table_dir, new_version(), folders, staged.rows, "append" if append else "overwrite")
+        tags = (current.get("tags", []) if current else []) + tags
+    _commit(spark, staged.table_dir, new_version(), folders, staged.rows, "append" if append else "overwrite", tags)
+
+
+def committed_tags(spark: SparkSession, table_dir: str) -> set[str]:
+    current = latest_commit(spark, table_dir)
+    return set(current.get("tags", [])) if current else set()
 
 
 def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> int:
