@@ -56,3 +56,16 @@ def percent_change(current: Column | str, previous: Column | str, scale: int = 2
     c = as_col(current)
     p = as_col(previous)
     return div_half_up((c - p) * F.lit(100), p, scale, precision)
+
+
+def half_up_sql(n: str, d: str, scale: int) -> str:
+    """DuckDB SQL text for ``div_half_up(n, d, scale)`` on exact numbers with at most 2 decimals.
+
+    Used by the reference SQL that states what reports return; ``n * 100`` and ``d * 100``
+    are whole numbers, so the quotient is one exact integer division.
+    """
+    return (
+        f"CASE WHEN ({d}) IS NULL OR ({d}) = 0 OR ({n}) IS NULL THEN NULL ELSE sign(({n}) * ({d})) * "
+        f"((2 * abs(CAST(({n}) * 100 AS HUGEINT)) * {10**scale} + abs(CAST(({d}) * 100 AS HUGEINT))) "
+        f"// (2 * abs(CAST(({d}) * 100 AS HUGEINT)))) / {10**scale} END"
+    )

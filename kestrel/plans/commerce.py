@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import in_period, ts_literal
-from kestrel.functions.numeric import div_half_up, percent_change
+from kestrel.functions.numeric import div_half_up, half_up_sql, percent_change
 from kestrel.functions.text import normalise_city
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import top_n
@@ -468,3 +468,275 @@ def layout_skip_report(orders: DataFrame, start="2018-01-01", end="2019-01-01")
     )
     needed = (F.col("max_purchase") >= ts_literal(start)) & (F.col("min_purchase") < ts_literal(end))
     return grouped.withColumn("needed", F.coalesce(needed, F.lit(False)))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each report returns, over views named after
+# the source tables. Tests run it next to the Spark plans and compare the rows.
+# ---------------------------------------------------------------------------------------
+
+_DELIVERED_LINES_SQL = """
+    FROM shop_items i
+    JOIN shop_orders o ON i.order_id = o.order_id
+    JOIN shop_customers c ON o.customer_id = c.customer_id
+    WHERE o.order_status = 'delivered'
+"""
+
+REVENUE_BY_STATE_YEAR_SQL = (
+    """
+SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(i.order_item_id) AS total_items, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue
+"""
+    + _DELIVERED_LINES_SQL
+    + """
+GROUP BY 1, 2
+"""
+)
+
+REVENUE_FOR_PERIOD_SQL = (
+    """
+SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(i.order_item_id) AS total_items, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue
+"""
+    + _DELIVERED_LINES_SQL
+    + """
+  AND o.order_purchase_timestamp >= TIMESTAMP '2018-01-01 00:00:00'
+  AND o.order_purchase_timestamp < TIMESTAMP '2019-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+)
+
+REVENUE_BY_STATE_MONTH_SQL = (
+    """
+SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS purchase_month,
+       count(i.order_item_id) AS total_items, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue
+"""
+    + _DELIVERED_LINES_SQL
+    + """
+  AND o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+)
+
+YOY_REVENUE_BY_STATE_SQL = (
+    f"""
+WITH r AS (
+  SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+         sum(i.price) AS revenue
+"""
+    + _DELIVERED_LINES_SQL
+    + f"""
+  GROUP BY 1, 2
+), cur AS (SELECT * FROM r WHERE purchase_year IS NOT NULL AND revenue IS NOT NULL)
+SELECT a.customer_state, a.purchase_year, CAST(a.revenue AS DECIMAL(20,2)) AS revenue,
+       CAST(b.revenue AS DECIMAL(20,2)) AS prev_revenue,
+       CAST({half_up_sql("(a.revenue - b.revenue) * 100", "b.revenue", 2)} AS DECIMAL(12,2)) AS yoy_pct
+FROM cur a LEFT JOIN cur b
+  ON a.customer_state IS NOT DISTINCT FROM b.customer_state AND b.purchase_year = a.purchase_year - 1
+"""
+)
+
+SELLER_REVENUE_BY_YEAR_SQL = """
+SELECT i.seller_id, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(*) AS line_count, count(DISTINCT i.order_id) AS order_count,
+       CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+FROM shop_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOP_SELLERS_BY_YEAR_SQL = (
+    """
+WITH s AS ("""
+    + SELLER_REVENUE_BY_YEAR_SQL
+    + """), r AS (
+  SELECT purchase_year, CAST(row_number() OVER (PARTITION BY purchase_year ORDER BY revenue DESC, seller_id ASC) AS INTEGER) AS rank,
+         seller_id, revenue
+  FROM s WHERE seller_id IS NOT NULL AND revenue IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+)
+
+TOP_PRODUCTS_BY_REVENUE_SQL = """
+WITH p AS (
+  SELECT i.product_id, count(*) AS line_count, CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+  FROM shop_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE o.order_status = 'delivered' AND i.product_id IS NOT NULL
+  GROUP BY 1
+), r AS (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id ASC) AS INTEGER) AS rank, product_id, line_count, revenue
+  FROM p WHERE revenue IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+LATE_DELIVERY_BY_STATE_YEAR_SQL = """
+WITH d AS (
+  SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+         count(*) AS delivered_orders,
+         count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_orders
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL
+    AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, CAST(((2 * late_orders * 10000 + delivered_orders) // (2 * delivered_orders)) / 100 AS DECIMAL(5,2)) AS late_pct FROM d
+"""
+
+DELIVERY_DAYS_BY_STATE_SQL = """
+SELECT c.customer_state, count(*) AS orders,
+       avg(epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0 AS avg_days,
+       max(epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0 AS max_days
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+GROUP BY 1
+"""
+
+FREIGHT_RATIO_BY_STATE_YEAR_SQL = (
+    """
+WITH g AS (
+  SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+         sum(i.price) AS item_value, sum(i.freight_value) AS freight
+"""
+    + _DELIVERED_LINES_SQL
+    + f"""
+    AND o.order_purchase_timestamp IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT customer_state, purchase_year, CAST(item_value AS DECIMAL(20,2)) AS item_value, CAST(freight AS DECIMAL(20,2)) AS freight,
+       CAST({half_up_sql("freight", "item_value", 4)} AS DECIMAL(10,4)) AS freight_ratio
+FROM g
+"""
+)
+
+AVG_ORDER_VALUE_BY_STATE_YEAR_SQL = (
+    """
+WITH g AS (
+  SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+         count(DISTINCT i.order_id) AS orders, sum(i.price) AS revenue
+"""
+    + _DELIVERED_LINES_SQL
+    + f"""
+    AND o.order_purchase_timestamp IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT customer_state, purchase_year, orders, CAST(revenue AS DECIMAL(20,2)) AS revenue,
+       CAST({half_up_sql("revenue", "orders", 2)} AS DECIMAL(12,2)) AS avg_order_value
+FROM g
+"""
+)
+
+REVENUE_BY_STATUS_YEAR_SQL = """
+SELECT o.order_status, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(DISTINCT i.order_id) AS orders, count(i.order_item_id) AS items, CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+FROM shop_items i JOIN shop_orders o ON i.order_id = o.order_id
+GROUP BY 1, 2
+"""
+
+ORDER_LINES_SQL = """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.price, i.freight_value,
+       o.customer_id, o.order_status, o.order_purchase_timestamp, c.customer_unique_id, c.customer_state
+FROM shop_items i
+JOIN shop_orders o ON i.order_id = o.order_id
+JOIN shop_customers c ON o.customer_id = c.customer_id
+"""
+
+REPEAT_BUYERS_SQL = """
+SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS order_count,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE c.customer_unique_id IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT o.order_id) >= 2
+"""
+
+BUYER_LIFETIME_VALUE_SQL = (
+    """
+SELECT c.customer_unique_id, count(DISTINCT i.order_id) AS orders, count(*) AS lines,
+       CAST(sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS DECIMAL(21,2)) AS spend
+"""
+    + _DELIVERED_LINES_SQL
+    + """
+  AND c.customer_unique_id IS NOT NULL
+GROUP BY 1
+"""
+)
+
+ITEMS_PER_ORDER_HISTOGRAM_SQL = """
+WITH n AS (
+  SELECT o.order_id, (SELECT count(*) FROM shop_items i WHERE i.order_id = o.order_id) AS line_count
+  FROM shop_orders o
+)
+SELECT line_count, count(*) AS order_count FROM n GROUP BY 1
+"""
+
+CUSTOMERS_BY_STATE_SQL = """
+SELECT customer_state, count(*) AS customer_ids, count(DISTINCT customer_unique_id) AS persons
+FROM shop_customers GROUP BY 1
+"""
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT order_status, count(*) AS order_count FROM shop_orders GROUP BY 1
+"""
+
+STATUS_YEAR_PIVOT_SQL = """
+SELECT order_status,
+       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2016) AS y2016,
+       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2017) AS y2017,
+       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2018) AS y2018,
+       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2019) AS y2019
+FROM shop_orders
+WHERE year(order_purchase_timestamp) IN (2016, 2017, 2018, 2019)
+GROUP BY 1
+"""
+
+ORDER_TIMESTAMP_ANOMALIES_SQL = """
+SELECT order_id, 'approved_before_purchase' AS anomaly FROM shop_orders WHERE order_approved_at < order_purchase_timestamp
+UNION ALL SELECT order_id, 'carrier_before_approval' FROM shop_orders WHERE order_delivered_carrier_date < order_approved_at
+UNION ALL SELECT order_id, 'delivered_before_purchase' FROM shop_orders WHERE order_delivered_customer_date < order_purchase_timestamp
+UNION ALL SELECT order_id, 'delivered_before_carrier' FROM shop_orders WHERE order_delivered_customer_date < order_delivered_carrier_date
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = """
+SELECT order_id, order_status FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM shop_items i WHERE i.order_id = o.order_id)
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT customer_id, customer_state FROM shop_customers c
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.customer_id = c.customer_id)
+"""
+
+DUPLICATE_ITEM_LINES_SQL = """
+SELECT order_id, order_item_id, count(*) AS repeat_count,
+       count(DISTINCT (order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value)) = 1 AS identical_rows
+FROM shop_items
+WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) > 1
+"""
+
+COMMERCE_ROW_COUNTS_SQL = """
+SELECT 'shop_customers' AS table_name, count(*) AS row_count FROM shop_customers
+UNION ALL SELECT 'shop_orders', count(*) FROM shop_orders
+UNION ALL SELECT 'shop_items', count(*) FROM shop_items
+"""
+
+LAYOUT_SKIP_REPORT_SQL = """
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year, order_status, count(*) AS row_count,
+       min(order_purchase_timestamp) AS min_purchase, max(order_purchase_timestamp) AS max_purchase,
+       coalesce(max(order_purchase_timestamp) >= TIMESTAMP '2018-01-01 00:00:00'
+                AND min(order_purchase_timestamp) < TIMESTAMP '2019-01-01 00:00:00', false) AS needed
+FROM shop_orders GROUP BY 1, 2
+"""
+
+CITY_NAME_COUNTS_SQL = """
+WITH c AS (
+  SELECT customer_state, customer_city,
+         nullif(lower(regexp_replace(customer_city, '^[\\s\\x{00A0}]+|[\\s\\x{00A0}]+$', '', 'g')), '') AS city
+  FROM shop_customers
+)
+SELECT customer_state, city, count(*) AS customers, count(DISTINCT customer_city) AS spellings FROM c GROUP BY 1, 2
+"""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import parse_date
 from kestrel.functions.money import money_outcome, parse_money
-from kestrel.functions.numeric import div_half_up, money_mean, percent_change, percent_loss
+from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, percent_change, percent_loss
 from kestrel.operators.cleaning import dedup_by_key, number_rows, recode_expr
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import top_n
@@ -385,3 +385,275 @@ def median_price_by_region(listings: DataFrame) -> DataFrame:
     return counts.join(picked.select("region", median.alias("median_price")), counts["region"].eqNullSafe(picked["region"]), "left").select(
         counts["region"], "listing_count", "median_price"
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each step and report returns, over a view
+# named ``raw_listings``. Tests run it next to the Spark plans and compare the rows.
+# ---------------------------------------------------------------------------------------
+
+_PARSED_CTE = r"""
+WITH m AS (
+  SELECT *,
+         trim(replace(replace(price, '$', ''), ',', ''), ' ') AS p_txt,
+         trim(replace(replace(service_fee, '$', ''), ',', ''), ' ') AS f_txt,
+         trim(last_review, ' ') AS d_txt
+  FROM raw_listings
+), parsed AS (
+  SELECT id, price AS raw_price, service_fee AS raw_service_fee, last_review AS raw_last_review,
+         neighbourhood_group AS raw_neighbourhood_group,
+         CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(p_txt AS DECIMAL(10,2)) END AS price,
+         CASE WHEN regexp_full_match(f_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN TRY_CAST(f_txt AS DECIMAL(10,2)) END AS service_fee,
+         CASE WHEN regexp_full_match(d_txt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                   AND CAST(regexp_extract(d_txt, '/([0-9]{4})$', 1) AS INTEGER) >= 1
+              THEN TRY_CAST(regexp_extract(d_txt, '/([0-9]{4})$', 1) || '-' || lpad(regexp_extract(d_txt, '^([0-9]{1,2})/', 1), 2, '0')
+                            || '-' || lpad(regexp_extract(d_txt, '/([0-9]{1,2})/', 1), 2, '0') AS DATE)
+              WHEN regexp_full_match(d_txt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND CAST(left(d_txt, 4) AS INTEGER) >= 1
+              THEN TRY_CAST(d_txt AS DATE) END AS last_review,
+         CASE neighbourhood_group WHEN 'brookln' THEN 'Brooklyn' WHEN 'manhatan' THEN 'Manhattan'
+              ELSE neighbourhood_group END AS neighbourhood_group
+  FROM m
+), tagged AS (
+  SELECT *, CASE WHEN price IS NULL OR service_fee IS NULL THEN 'null_amount'
+                 WHEN neighbourhood_group IS NULL THEN 'null_location' END AS early
+  FROM parsed
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY price ASC NULLS LAST, service_fee ASC NULLS LAST,
+             last_review ASC NULLS LAST, neighbourhood_group ASC NULLS LAST, raw_price ASC NULLS LAST,
+             raw_service_fee ASC NULLS LAST, raw_last_review ASC NULLS LAST, raw_neighbourhood_group ASC NULLS LAST) AS rn
+  FROM tagged WHERE early IS NULL
+), outcomes AS (
+  SELECT id, raw_price, raw_service_fee, raw_last_review, raw_neighbourhood_group, neighbourhood_group, early AS outcome FROM tagged WHERE early IS NOT NULL
+  UNION ALL
+  SELECT id, raw_price, raw_service_fee, raw_last_review, raw_neighbourhood_group, neighbourhood_group,
+         CASE WHEN rn > 1 THEN 'duplicate' WHEN year(last_review) >= 2024 THEN 'future_date' ELSE 'loaded' END
+  FROM numbered
+), listings AS (
+  SELECT CAST(id AS BIGINT) AS id, price, service_fee, last_review, neighbourhood_group
+  FROM numbered WHERE rn = 1 AND NOT coalesce(year(last_review) >= 2024, false)
+)
+"""
+
+
+_half_up_sql = half_up_sql
+
+
+PARSE_LISTING_VALUES_SQL = _PARSED_CTE + "SELECT id, price, service_fee, last_review, neighbourhood_group FROM parsed"
+
+CLEAN_LISTINGS_SQL = _PARSED_CTE + "SELECT * FROM listings"
+
+QUALITY_REPORT_SQL = (
+    _PARSED_CTE
+    + """
+SELECT m.metric, CAST(count(o.outcome) AS BIGINT) AS value
+FROM (VALUES ('duplicate'), ('null_location'), ('null_amount'), ('future_date'), ('loaded')) m(metric)
+LEFT JOIN outcomes o ON o.outcome = m.metric
+GROUP BY 1
+"""
+)
+
+QUALITY_REPORT_BY_REGION_SQL = _PARSED_CTE + "SELECT neighbourhood_group AS region, outcome AS metric, count(*) AS value FROM outcomes GROUP BY 1, 2"
+
+LISTING_REJECTS_SQL = (
+    _PARSED_CTE
+    + """
+SELECT id, raw_price AS price, raw_service_fee AS service_fee, raw_last_review AS last_review,
+       raw_neighbourhood_group AS neighbourhood_group, outcome
+FROM outcomes WHERE outcome <> 'loaded'
+"""
+)
+
+DEDUP_LISTINGS_BY_ID_SQL = (
+    _PARSED_CTE
+    + """
+SELECT id, price, service_fee, last_review, neighbourhood_group FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY price ASC NULLS LAST, service_fee ASC NULLS LAST,
+                               last_review ASC NULLS LAST, neighbourhood_group ASC NULLS LAST) AS k
+  FROM parsed) WHERE k = 1
+"""
+)
+
+LISTING_ROW_NUMBERS_SQL = (
+    _PARSED_CTE
+    + """
+SELECT id, price, service_fee, last_review, neighbourhood_group,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY price ASC NULLS LAST, service_fee ASC NULLS LAST,
+                               last_review ASC NULLS LAST, neighbourhood_group ASC NULLS LAST) AS INTEGER) AS row_num
+FROM parsed
+"""
+)
+
+REGION_STATS_SQL = (
+    _PARSED_CTE
+    + f"""
+SELECT neighbourhood_group AS region, count(*) AS listing_count,
+       CAST({_half_up_sql("sum(price)", "count(price)", 2)} AS DECIMAL(10,2)) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price, CAST(sum(price) AS DECIMAL(15,2)) AS market_volume
+FROM listings GROUP BY 1
+"""
+)
+
+YEARLY_TREND_SQL = (
+    _PARSED_CTE
+    + f"""
+SELECT neighbourhood_group AS region, CAST(year(last_review) AS INTEGER) AS review_year, count(*) AS listing_count,
+       CAST({_half_up_sql("sum(price)", "count(price)", 2)} AS DECIMAL(10,2)) AS avg_price
+FROM listings WHERE last_review IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+PERIOD_LOSS_SQL = (
+    _PARSED_CTE
+    + f"""
+, p AS (
+  SELECT neighbourhood_group AS region,
+         count(*) FILTER (WHERE year(last_review) = 2019) AS count_2019,
+         count(*) FILTER (WHERE year(last_review) = 2020) AS count_2020
+  FROM listings WHERE year(last_review) IN (2019, 2020) GROUP BY 1
+)
+SELECT region, count_2019, count_2020,
+       CAST({_half_up_sql("(count_2019 - count_2020) * 100", "count_2019", 2)} AS DECIMAL(10,2)) AS loss_pct
+FROM p
+"""
+)
+
+YOY_LISTING_COUNT_BY_REGION_SQL = (
+    _PARSED_CTE
+    + f"""
+, t AS (
+  SELECT neighbourhood_group AS region, CAST(year(last_review) AS INTEGER) AS review_year, count(*) AS listing_count
+  FROM listings WHERE last_review IS NOT NULL GROUP BY 1, 2
+), j AS (
+  SELECT a.region, a.review_year, a.listing_count, coalesce(b.listing_count, 0) AS prev_count
+  FROM t a LEFT JOIN t b ON a.region IS NOT DISTINCT FROM b.region AND b.review_year = a.review_year - 1
+)
+SELECT region, review_year, listing_count, prev_count,
+       CAST({_half_up_sql("(listing_count - prev_count) * 100", "prev_count", 2)} AS DECIMAL(12,2)) AS change_pct
+FROM j
+"""
+)
+
+REGION_PRICE_BANDS_SQL = (
+    _PARSED_CTE
+    + """
+SELECT neighbourhood_group AS region,
+       CASE WHEN price >= 1000 THEN '1000_plus' WHEN price >= 500 THEN '500_999' WHEN price >= 250 THEN '250_499'
+            WHEN price >= 100 THEN '100_249' ELSE 'under_100' END AS price_band,
+       count(*) AS listing_count
+FROM listings GROUP BY 1, 2
+"""
+)
+
+REGION_FEE_RATIO_SQL = (
+    _PARSED_CTE
+    + f"""
+, g AS (SELECT neighbourhood_group AS region, count(*) AS listing_count, sum(service_fee) AS total_fee, sum(price) AS total_price
+        FROM listings GROUP BY 1)
+SELECT region, listing_count, CAST(total_fee AS DECIMAL(20,2)) AS total_fee, CAST(total_price AS DECIMAL(20,2)) AS total_price,
+       CAST({_half_up_sql("total_fee", "total_price", 4)} AS DECIMAL(10,4)) AS fee_ratio
+FROM g
+"""
+)
+
+TOP_LISTINGS_BY_PRICE_SQL = (
+    _PARSED_CTE
+    + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY price DESC NULLS LAST, id ASC) AS INTEGER) AS rank, id, price,
+         neighbourhood_group, last_review
+  FROM listings) WHERE rank <= 100
+"""
+)
+
+LISTING_VS_REGION_YEAR_MEAN_SQL = (
+    _PARSED_CTE
+    + f"""
+, t AS (
+  SELECT neighbourhood_group AS region, CAST(year(last_review) AS INTEGER) AS review_year,
+         CAST({_half_up_sql("sum(price)", "count(price)", 2)} AS DECIMAL(10,2)) AS avg_price
+  FROM listings WHERE last_review IS NOT NULL GROUP BY 1, 2
+)
+SELECT l.id, t.region, t.review_year, l.price, t.avg_price, CAST(l.price - t.avg_price AS DECIMAL(11,2)) AS diff
+FROM listings l JOIN t ON l.neighbourhood_group = t.region AND CAST(year(l.last_review) AS INTEGER) = t.review_year
+"""
+)
+
+MEDIAN_PRICE_BY_REGION_SQL = (
+    _PARSED_CTE
+    + f"""
+, r AS (
+  SELECT neighbourhood_group AS region, price,
+         row_number() OVER (PARTITION BY neighbourhood_group ORDER BY price) AS k,
+         count(*) OVER (PARTITION BY neighbourhood_group) AS n
+  FROM listings
+), s AS (
+  SELECT region, any_value(n) AS n,
+         sum(price) FILTER (WHERE k = (n + 1) // 2 OR k = n // 2 + 1) AS two,
+         count(*) FILTER (WHERE k = (n + 1) // 2 OR k = n // 2 + 1) AS m
+  FROM r GROUP BY 1
+)
+SELECT region, n AS listing_count,
+       CAST({_half_up_sql("two", "m", 2)} AS DECIMAL(10,2)) AS median_price
+FROM s
+"""
+)
+
+LISTING_KEY_CHECK_SQL = (
+    _PARSED_CTE
+    + """
+SELECT id, count(*) AS row_count FROM listings GROUP BY 1 HAVING count(*) > 1 OR id IS NULL
+"""
+)
+
+REGION_VALUE_COUNTS_SQL = "SELECT neighbourhood_group AS region, count(*) AS row_count FROM raw_listings GROUP BY 1"
+
+DUPLICATE_LISTING_IDS_SQL = "SELECT id, count(*) AS repeat_count FROM raw_listings GROUP BY 1 HAVING count(*) > 1"
+
+HOST_LISTING_COUNTS_SQL = """
+SELECT host_id, count(DISTINCT id) AS listings, count(*) AS row_count
+FROM raw_listings WHERE host_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT id) >= 2
+"""
+
+REGION_RECODE_AUDIT_SQL = (
+    _PARSED_CTE
+    + """
+SELECT raw_neighbourhood_group AS raw_region, any_value(neighbourhood_group) AS recoded, count(*) AS row_count
+FROM parsed WHERE price IS NOT NULL AND service_fee IS NOT NULL GROUP BY 1
+"""
+)
+
+MONEY_TEXT_PROFILE_SQL = (
+    _PARSED_CTE
+    + """
+SELECT 'price' AS column_name,
+       CASE WHEN raw_price IS NULL THEN 'null' WHEN price IS NOT NULL THEN 'parsed' ELSE 'junk' END AS outcome,
+       count(*) AS row_count FROM parsed GROUP BY 1, 2
+UNION ALL
+SELECT 'service_fee',
+       CASE WHEN raw_service_fee IS NULL THEN 'null' WHEN service_fee IS NOT NULL THEN 'parsed' ELSE 'junk' END,
+       count(*) FROM parsed GROUP BY 1, 2
+"""
+)
+
+LAST_REVIEW_FORMAT_PROFILE_SQL = r"""
+WITH t AS (SELECT last_review AS raw, trim(last_review, ' ') AS d FROM raw_listings),
+c AS (
+  SELECT raw, d,
+         regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AS mf,
+         regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS iso
+  FROM t
+), v AS (
+  SELECT *,
+         CASE WHEN mf THEN CAST(regexp_extract(d, '/([0-9]{4})$', 1) AS INTEGER) >= 1 AND
+                   TRY_CAST(regexp_extract(d, '/([0-9]{4})$', 1) || '-' || lpad(regexp_extract(d, '^([0-9]{1,2})/', 1), 2, '0')
+                            || '-' || lpad(regexp_extract(d, '/([0-9]{1,2})/', 1), 2, '0') AS DATE) IS NOT NULL
+              WHEN iso THEN CAST(left(d, 4) AS INTEGER) >= 1 AND TRY_CAST(d AS DATE) IS NOT NULL
+              ELSE false END AS real_day
+  FROM c
+)
+SELECT CASE WHEN raw IS NULL THEN 'null' WHEN d = '' THEN 'empty'
+            WHEN mf AND real_day THEN 'month_first' WHEN iso AND real_day THEN 'iso'
+            WHEN mf OR iso THEN 'invalid_day' ELSE 'other' END AS format_class,
+       count(*) AS row_count
+FROM v GROUP BY 1
+"""
