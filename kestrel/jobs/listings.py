@@ -28,37 +28,46 @@ class ListingsOutput:
     quality_dir: str
 
 
-def write_listings(raw: DataFrame, out_dir: str) -> ListingsOutput:
-    """Clean ``raw`` and publish ``listings``, ``listing_rejects`` and ``quality_report`` under ``out_dir``."""
+def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with_quality: bool = True) -> ListingsOutput:
+    """Clean ``raw`` and publish ``listings`` (and, unless turned off, ``listing_rejects`` and
+    ``quality_report``) under ``out_dir``.
+
+    The key check reads back only the ``id`` column of the staged table, so validating costs
+    a narrow scan, not a second run of the cleaning.
+    """
     spark = raw.sparkSession
     cleaning = plan.ListingsCleaning(raw)
     out = ListingsOutput(f"{out_dir}/listings", f"{out_dir}/listing_rejects", f"{out_dir}/quality_report")
-    listings = stage(cleaning.listings(), out.listings_dir)
-    bad = pk_violations(read_staged(spark, listings, schemas.LISTINGS), ["id"])
+    staged = [stage(cleaning.listings(), out.listings_dir)]
+    bad = pk_violations(read_staged(spark, staged[0], schemas.LISTINGS).select("id"), ["id"])
     if bad.limit(1).count() > 0:
         raise ConstraintViolation("listing ids must be non-NULL integers held by one row each")
-    rejects = stage(cleaning.rejects(), out.rejects_dir)
-    quality = stage(cleaning.quality_report().coalesce(1), out.quality_dir)
-    for staged in (listings, rejects, quality):
-        publish(spark, staged)
+    if with_rejects:
+        staged.append(stage(cleaning.rejects(), out.rejects_dir))
+    if with_quality:
+        staged.append(stage(cleaning.quality_report().coalesce(1), out.quality_dir))
+    for s in staged:
+        publish(spark, s)
     return out
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> ListingsOutput:
-    return write_listings(raw_listings(spark, data_dir), new_work_dir(spark, "listings"))
+def _cleaned(spark: SparkSession, data_dir: str, **kwargs) -> ListingsOutput:
+    return write_listings(raw_listings(spark, data_dir), new_work_dir(spark, "listings"), **kwargs)
 
 
 def listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load and return the written production table."""
-    return read_table(spark, _cleaned(spark, data_dir).listings_dir, schemas.LISTINGS)
+    """Run the load of the production table alone and return it as written."""
+    out = _cleaned(spark, data_dir, with_rejects=False, with_quality=False)
+    return read_table(spark, out.listings_dir, schemas.LISTINGS)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings_table(spark, data_dir)
+    """The full load (listings, quarantine and quality tables); returns the listings table."""
+    return read_table(spark, _cleaned(spark, data_dir).listings_dir, schemas.LISTINGS)
 
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, _cleaned(spark, data_dir).rejects_dir)
+    return read_table(spark, _cleaned(spark, data_dir, with_quality=False).rejects_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +133,7 @@ def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     The BI views read the written listings table and the quality view reads the written
     quality table, so readers never re-run the cleaning.
     """
-    out = _cleaned(spark, data_dir)
+    out = _cleaned(spark, data_dir, with_rejects=False)
     listings = read_table(spark, out.listings_dir, schemas.LISTINGS)
     names = publish_views(
         {

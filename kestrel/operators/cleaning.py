@@ -21,10 +21,11 @@ def recode(df: DataFrame, col: str, mapping: Mapping[str, str], ignore_case: boo
 def recode_expr(col: Column | str, mapping: Mapping[str, str], ignore_case: bool = False) -> Column:
     """Column form of ``recode``. With ``ignore_case`` the match ignores case and trailing spaces."""
     c = as_col(col)
-    key = c.collate("UTF8_LCASE_RTRIM") if ignore_case else c
+    collation = "UTF8_LCASE_RTRIM"
+    key = F.collate(c, collation) if ignore_case else c
     out = None
     for src, dst in mapping.items():
-        cond = key == (F.lit(src).collate("UTF8_LCASE_RTRIM") if ignore_case else F.lit(src))
+        cond = key == (F.collate(F.lit(src), collation) if ignore_case else F.lit(src))
         out = F.when(cond, F.lit(dst)) if out is None else out.when(cond, F.lit(dst))
     return c if out is None else out.otherwise(c)
 
