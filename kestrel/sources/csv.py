@@ -16,6 +16,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# The parser reports an empty unquoted field as the null marker and a quoted "" as the empty
+# string; with the default marker (also the empty string) both would become NULL. A NUL
+# character never occurs in these extracts, so it keeps the two apart.
+_READ_NULL_MARKER = "\u0000"
+
 
 def read_csv(
     spark: SparkSession,
@@ -32,6 +37,7 @@ def read_csv(
     return (
         spark.read.options(**_COMMON)
         .option("mode", "FAILFAST")
+        .option("nullValue", _READ_NULL_MARKER)
         .option("enforceSchema", "true")
         .option("timestampNTZFormat", timestamp_format)
         .option("timestampFormat", timestamp_format)
@@ -50,6 +56,7 @@ def read_raw(spark: SparkSession, path: str | list[str], columns: list[str] | No
     reader = (
         spark.read.options(**_COMMON)
         .option("inferSchema", "false")
+        .option("nullValue", _READ_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", str(multi_line).lower())
