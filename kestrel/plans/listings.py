@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import parse_date
 from kestrel.functions.money import money_outcome, parse_money
 from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, percent_change, percent_loss
-from kestrel.operators.cleaning import dedup_by_key, number_rows, recode_expr
+from kestrel.operators.cleaning import dedup_by_key, recode_expr
+from kestrel.operators.numbering import number_rows_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import top_n
 
@@ -181,8 +182,12 @@ def dedup_listings_by_id(parsed: DataFrame) -> DataFrame:
 
 
 def listing_row_numbers(parsed: DataFrame) -> DataFrame:
-    """Every parsed row numbered 1..n within its id in survivor order."""
-    return number_rows(parsed, ["id"], survivor_order(), "row_num").select(*PARSED_COLUMNS, "row_num")
+    """Every parsed row numbered 1..n within its id in survivor order.
+
+    Numbering is range-partitioned (``number_rows_balanced``), so an id repeated across a
+    large share of the rows is numbered by several tasks instead of one.
+    """
+    return number_rows_balanced(parsed, "id", survivor_order(), "row_num").select(*PARSED_COLUMNS, "row_num")
 
 
 def region_value_counts(raw: DataFrame) -> DataFrame:
