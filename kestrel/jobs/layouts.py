@@ -96,3 +96,64 @@ def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFra
     start, end = "2018-01-01", "2019-01-01"
     laid_orders = read_date_layout(spark, f"{work}/orders_by_date", plan.DELIVERED, start, end)
     return plan.revenue_for_period(customers, laid_orders, spark.table(ITEMS_TABLE), start, end)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the growth and layout jobs, over views named after the tables.
+# ---------------------------------------------------------------------------------------
+
+_AMPLIFIED_CTE = """
+WITH copies AS (SELECT range AS i FROM range(0, 6)),
+big_orders AS (
+  SELECT CASE WHEN i = 0 THEN order_id ELSE order_id || '-' || CAST(i AS VARCHAR) END AS order_id,
+         customer_id, order_status,
+         order_purchase_timestamp + to_days(CAST(15 * i AS INTEGER)) AS order_purchase_timestamp,
+         order_approved_at + to_days(CAST(15 * i AS INTEGER)) AS order_approved_at,
+         order_delivered_carrier_date + to_days(CAST(15 * i AS INTEGER)) AS order_delivered_carrier_date,
+         order_delivered_customer_date + to_days(CAST(15 * i AS INTEGER)) AS order_delivered_customer_date,
+         order_estimated_delivery_date + to_days(CAST(15 * i AS INTEGER)) AS order_estimated_delivery_date
+  FROM shop_orders CROSS JOIN copies
+  WHERE i = 0 OR (order_id IS NOT NULL AND NOT contains(order_id, '-'))
+),
+big_items AS (
+  SELECT CASE WHEN i = 0 THEN order_id ELSE order_id || '-' || CAST(i AS VARCHAR) END AS order_id,
+         order_item_id, product_id, seller_id,
+         shipping_limit_date + to_days(CAST(15 * i AS INTEGER)) AS shipping_limit_date, price, freight_value
+  FROM shop_items CROSS JOIN copies
+  WHERE i = 0 OR (order_id IS NOT NULL AND NOT contains(order_id, '-'))
+)
+"""
+
+AMPLIFY_COMMERCE_SQL = _AMPLIFIED_CTE + "SELECT * FROM big_orders"
+
+AMPLIFY_ITEMS_SQL = _AMPLIFIED_CTE + "SELECT * FROM big_items"
+
+RESTORE_ORIGINAL_ORDERS_SQL = "SELECT * FROM shop_orders WHERE order_id IS NOT NULL AND NOT contains(order_id, '-')"
+
+_AMPLIFIED_REVENUE = """
+SELECT c.customer_state, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS purchase_year,
+       count(i.order_item_id) AS total_items, CAST(sum(i.price) AS DECIMAL(20,2)) AS total_revenue
+FROM big_items i JOIN big_orders o ON i.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+"""
+
+REVENUE_BY_STATE_YEAR_AMPLIFIED_SQL = _AMPLIFIED_CTE + _AMPLIFIED_REVENUE + "GROUP BY 1, 2"
+
+REVENUE_FOR_PERIOD_AMPLIFIED_SQL = (
+    _AMPLIFIED_CTE
+    + _AMPLIFIED_REVENUE
+    + """
+  AND o.order_purchase_timestamp >= TIMESTAMP '2018-01-01 00:00:00'
+  AND o.order_purchase_timestamp < TIMESTAMP '2019-01-01 00:00:00'
+GROUP BY 1, 2
+"""
+)
+
+LAYOUT_ORDERS_BY_DATE_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp,
+       CAST(order_purchase_timestamp AS DATE) AS purchase_date,
+       CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year
+FROM shop_orders
+"""
+
+LAYOUT_ITEMS_BY_ORDER_SQL = "SELECT order_id, order_item_id, price FROM shop_items"

@@ -106,7 +106,7 @@ class ListingsCleaning:
         """The production table: one row per loaded id, id as a 64-bit integer."""
         kept = self.survivors.filter(~_is_future(self.cutoff_year))
         return kept.select(
-            F.col("id").cast("bigint").alias("id"),
+            F.col("id").try_cast("bigint").alias("id"),
             "price",
             "service_fee",
             "last_review",

@@ -8,7 +8,9 @@ outcome counts change, so that
 
 * the **listings table** is an append-only change log of survivors per id, read by
   keeping each id's newest change whose outcome is ``loaded``; and
-* the **quality report** is the sum of all emitted count changes.
+* the **quality report** is the sum of all emitted count changes; and
+* the **rejected records** log holds every record the moment it is rejected, with its
+  outcome: early rejects on arrival, losing candidates, and survivors displaced later.
 
 A later record that beats the survivor turns the old survivor into a ``duplicate``; a
 survivor dated 2024 or later is ``future_date`` and absent from the table.
@@ -43,7 +45,7 @@ STATE_SCHEMA = T.StructType(
 )
 
 OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType())]
+    [T.StructField("id", T.StringType()), T.StructField("kind", T.StringType())]
     + list(STATE_SCHEMA.fields)
     + [
         T.StructField("outcome", T.StringType()),
@@ -72,16 +74,23 @@ def survivor_update(cutoff_year: int = CUTOFF_YEAR):
         current = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else None
         before = _outcome(current, cutoff_year)
         counts = {m: 0 for m in QUALITY_METRICS}
+        rejected: list[dict] = []
         best = current
         for pdf in batches:
-            counts["null_amount"] += int((pdf["early"] == "null_amount").sum())
-            counts["null_location"] += int((pdf["early"] == "null_location").sum())
-            remaining = pdf[pdf["early"].isna()]
-            counts["duplicate"] += len(remaining)
-            for rec in remaining[CANDIDATE_FIELDS].to_dict("records"):
+            for rec in pdf[["early"] + CANDIDATE_FIELDS].to_dict("records"):
                 rec = {k: (None if (v is None or (isinstance(v, float) and pd.isna(v))) else v) for k, v in rec.items()}
+                early = rec.pop("early")
+                if early is not None:
+                    counts[early] += 1
+                    rejected.append({**rec, "outcome": early})
+                    continue
+                counts["duplicate"] += 1
                 if best is None or _sort_key(rec) < _sort_key(best):
+                    if best is not None:
+                        rejected.append({**best, "outcome": "duplicate"})
                     best = rec
+                else:
+                    rejected.append({**rec, "outcome": "duplicate"})
         after = _outcome(best, cutoff_year)
         if before is None and after is not None:
             counts["duplicate"] -= 1
@@ -90,9 +99,10 @@ def survivor_update(cutoff_year: int = CUTOFF_YEAR):
         changed = best is not current
         if best is not None:
             state.update(tuple(best[f] for f in STATE_SCHEMA.names))
-        out = {"id": key[0], **{f: (best or {}).get(f) for f in STATE_SCHEMA.names}, "outcome": after, "changed": changed}
-        out.update({"d_" + m: counts[m] for m in QUALITY_METRICS})
-        yield pd.DataFrame([out], columns=OUTPUT_SCHEMA.names)
+        zero = {"d_" + m: 0 for m in QUALITY_METRICS}
+        out = [{"id": key[0], "kind": "survivor", **{f: (best or {}).get(f) for f in STATE_SCHEMA.names}, "outcome": after, "changed": changed, **{"d_" + m: counts[m] for m in QUALITY_METRICS}}]
+        out += [{"id": key[0], "kind": "rejected", **r, "changed": False, **zero} for r in rejected]
+        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
 
     return update
 
@@ -112,9 +122,13 @@ def start_clean_listings(raw_stream: DataFrame, out_dir: str, checkpoint: str, t
         df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         df.persist()
         try:
-            changes = df.filter("changed").select("id", *STATE_SCHEMA.names, "outcome", "batch_id")
+            survivors = df.filter(F.col("kind") == "survivor")
+            changes = survivors.filter("changed").select("id", *STATE_SCHEMA.names, "outcome", "batch_id")
             append_once(changes, f"{out_dir}/survivor_changes", batch_id)
-            deltas = df.agg(*[F.sum("d_" + m).cast("bigint").alias(m) for m in QUALITY_METRICS])
+            raw_cols = [F.col("raw_" + c).alias(c) for c in RAW_KEEP]
+            rejected = df.filter(F.col("kind") == "rejected").select("id", *raw_cols, "outcome", "batch_id")
+            append_once(rejected, f"{out_dir}/rejected", batch_id)
+            deltas = survivors.agg(*[F.sum("d_" + m).cast("bigint").alias(m) for m in QUALITY_METRICS])
             append_once(deltas.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/outcome_counts", batch_id)
         finally:
             df.unpersist()
@@ -137,3 +151,12 @@ def current_quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
     deltas = read_table(spark, f"{out_dir}/outcome_counts")
     totals = deltas.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
     return totals.unpivot([], QUALITY_METRICS, "metric", "value")
+
+
+def rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every record rejected so far (raw text) with the outcome it had when it was rejected.
+
+    A survivor later displaced by a better record appears here as ``duplicate``; a survivor
+    dated 2024 or later stays in the survivor log with outcome ``future_date``.
+    """
+    return read_table(spark, f"{out_dir}/rejected")

@@ -38,6 +38,13 @@ CASES = [
     (cj.commerce_row_counts, cp.COMMERCE_ROW_COUNTS_SQL),
     (cj.layout_skip_report, cp.LAYOUT_SKIP_REPORT_SQL),
     (lj.revenue_for_period_on_layouts, cp.REVENUE_FOR_PERIOD_SQL),
+    (lj.amplify_commerce, lj.AMPLIFY_COMMERCE_SQL),
+    (lj.amplify_items, lj.AMPLIFY_ITEMS_SQL),
+    (lj.restore_original_orders, lj.RESTORE_ORIGINAL_ORDERS_SQL),
+    (lj.revenue_by_state_year_amplified, lj.REVENUE_BY_STATE_YEAR_AMPLIFIED_SQL),
+    (lj.revenue_for_period_amplified, lj.REVENUE_FOR_PERIOD_AMPLIFIED_SQL),
+    (lj.layout_orders_by_date, lj.LAYOUT_ORDERS_BY_DATE_SQL),
+    (lj.layout_items_by_order, lj.LAYOUT_ITEMS_BY_ORDER_SQL),
     (sj.parse_listing_values, sp.PARSE_LISTING_VALUES_SQL),
     (sj.clean_listings, sp.CLEAN_LISTINGS_SQL),
     (sj.quality_report, sp.QUALITY_REPORT_SQL),

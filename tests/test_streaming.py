@@ -96,3 +96,19 @@ def test_daily_orders_drop_rows_behind_the_watermark(spark, scratch):
         run(sc.start_daily_orders(stream, f"{scratch}/daily", f"{scratch}/ckpt", lateness="7 days"))
     got = {(str(r.day), r.order_count) for r in sc.current_daily_orders(spark, f"{scratch}/daily").collect()}
     assert got == {("2018-01-01", 2), ("2018-02-10", 1)}
+
+
+def test_listings_stream_logs_every_rejected_record(spark, scratch):
+    raw = spark.read.parquet(f"{scale_dir('odd')}/raw_listings.parquet")
+    parts = split_into_files(raw, f"{scratch}/parts", 3)
+    feed(parts, f"{scratch}/inbox", 3)
+    stream = file_stream(spark, f"{scratch}/inbox", schemas.RAW_LISTINGS, max_files_per_trigger=1)
+    run(sl.start_clean_listings(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    logged = sl.rejected_records(spark, f"{scratch}/out")
+    future = read_table(spark, f"{scratch}/out/survivor_changes")
+    counts = {r.outcome: r["count"] for r in logged.groupBy("outcome").count().collect()}
+    report = {r.metric: r.value for r in lp.ListingsCleaning(raw).quality_report().collect()}
+    for m in ("null_amount", "null_location", "duplicate"):
+        assert counts.get(m, 0) == report[m]
+    assert logged.count() + sl.current_listings(spark, f"{scratch}/out").count() + report["future_date"] == raw.count()
+    assert future.count() > 0
