@@ -25,7 +25,7 @@ from kestrel.functions.dates import in_period, ts_literal
 from kestrel.functions.numeric import div_half_up, half_up_sql, percent_change
 from kestrel.functions.text import normalise_city
 from kestrel.operators.profiling import pivot_count, value_counts
-from kestrel.operators.ranking import top_n
+from kestrel.operators.ranking import sort_bounded, top_n
 
 DELIVERED = "delivered"
 TS = "order_purchase_timestamp"
@@ -112,12 +112,12 @@ def revenue_by_state_year(
     """
     so = _state_orders(customers, orders, status, start, end)
     lines = _lines(items, "order_item_id", "price")
-    return (
+    grouped = (
         lines.join(so, "order_id")
         .groupBy("customer_state", "purchase_year")
         .agg(F.count("order_item_id").alias("total_items"), F.sum("price").alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc_nulls_last())
     )
+    return sort_bounded(grouped, F.col("total_revenue").desc_nulls_last())
 
 
 def revenue_for_period(

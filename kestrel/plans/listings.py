@@ -29,7 +29,7 @@ from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, perc
 from kestrel.operators.cleaning import dedup_by_key, recode_expr
 from kestrel.operators.numbering import number_rows_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
-from kestrel.operators.ranking import top_n
+from kestrel.operators.ranking import sort_bounded, top_n
 
 # Region typo corrections, applied on exact match only.
 REGION_CORRECTIONS = {"brookln": "Brooklyn", "manhatan": "Manhattan"}
@@ -239,7 +239,7 @@ def money_text_profile(raw: DataFrame) -> DataFrame:
 
 def region_stats(listings: DataFrame) -> DataFrame:
     """Per region: count, exact mean, cheapest, dearest and total price; by mean descending."""
-    return (
+    stats = (
         listings.groupBy(F.col("neighbourhood_group").alias("region"))
         .agg(
             F.count(F.lit(1)).alias("listing_count"),
@@ -248,18 +248,18 @@ def region_stats(listings: DataFrame) -> DataFrame:
             F.max("price").alias("max_price"),
             F.sum("price").cast("decimal(15,2)").alias("market_volume"),
         )
-        .orderBy(F.col("avg_price").desc_nulls_last())
     )
+    return sort_bounded(stats, F.col("avg_price").desc_nulls_last())
 
 
 def yearly_trend(listings: DataFrame) -> DataFrame:
     """Per region and review year: listings and exact mean price; newest year first."""
-    return (
+    trend = (
         listings.filter(F.col("last_review").isNotNull())
         .groupBy(F.col("neighbourhood_group").alias("region"), F.year("last_review").alias("review_year"))
         .agg(F.count(F.lit(1)).alias("listing_count"), money_mean("price").alias("avg_price"))
-        .orderBy(F.col("review_year").desc_nulls_last())
     )
+    return sort_bounded(trend, F.col("review_year").desc_nulls_last())
 
 
 def period_loss(listings: DataFrame, base_year: int = 2019, compare_year: int = 2020) -> DataFrame:
@@ -272,7 +272,7 @@ def period_loss(listings: DataFrame, base_year: int = 2019, compare_year: int =
         [base_year, compare_year],
         [base, cmp_],
     )
-    return counts.withColumn("loss_pct", percent_loss(base, cmp_, 2, 10)).orderBy(F.col("loss_pct").desc_nulls_last())
+    return sort_bounded(counts.withColumn("loss_pct", percent_loss(base, cmp_, 2, 10)), F.col("loss_pct").desc_nulls_last())
 
 
 def yoy_listing_count_by_region(trend: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def write_date_layout(orders: DataFrame, table_dir: str, partitions: int | None
     Range partitioning on (year, status, time) splits a large year-and-status group across
     several writer tasks instead of one, and leaves every file covering a narrow time range.
     """
-    spark = orders.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _partitions_for(orders)
     narrow = orders.select(
         "order_id",
         "customer_id",
@@ -81,6 +80,13 @@ def read_date_layout(spark: SparkSession, table_dir: str, status: str | None = N
     return df.select(*DATE_LAYOUT_COLUMNS)
 
 
+def _partitions_for(df: DataFrame) -> int:
+    """Output partitions for a layout: as many as the input has splits (one file-sized
+    piece each), and never fewer than the session's shuffle partitions."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, df.rdd.getNumPartitions())
+
+
 def _to_dt(v) -> dt.datetime:
     if isinstance(v, dt.datetime):
         return v
@@ -112,7 +118,7 @@ def write_key_layout(
     buckets with the same function Spark uses for joins, one writer task per bucket.
     """
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or _partitions_for(df)
     path = f"{table_dir}/data/{new_version()}"
     if spark.catalog.tableExists(table_name):
         spark.sql(f"DROP TABLE {table_name}")
