@@ -30,20 +30,54 @@ def _check_empty(df: DataFrame, message: str) -> None:
         raise ConstraintViolation(message)
 
 
+def conform(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Select the table's columns in declared order, renamed by ``mapping`` (target -> source)
+    and cast to their declared types. Under ANSI mode a value that does not convert fails."""
+    mapping = mapping or {}
+    return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def check_keys(spec: schemas.TableSpec, df: DataFrame, parents: Mapping[str, DataFrame]) -> None:
+    """Raise ``ConstraintViolation`` unless the primary key and every foreign key of ``spec`` hold."""
+    if spec.primary_key:
+        _check_empty(pk_violations(df.select(*spec.primary_key), list(spec.primary_key)), f"{spec.name}: primary key {spec.primary_key} violated")
+    for fk in spec.foreign_keys:
+        bad = fk_violations(df.select(fk.column), parents[fk.parent], fk.column, fk.parent_column)
+        _check_empty(bad, f"{spec.name}.{fk.column}: values missing from {fk.parent}.{fk.parent_column}")
+
+
+def load_table(
+    df: DataFrame,
+    spec: schemas.TableSpec,
+    table_dir: str,
+    parents: Mapping[str, DataFrame] | None = None,
+    mapping: Mapping[str, str] | None = None,
+) -> int:
+    """Full refresh of one typed table: conform, stage, check keys on the staged rows, publish.
+
+    ``parents`` supplies the tables its foreign keys point to. Returns rows written. On any
+    failure the table keeps its earlier contents.
+    """
+    spark = df.sparkSession
+    staged = stage(conform(df, spec, mapping), table_dir)
+    check_keys(spec, read_staged(spark, staged, spec.schema), parents or {})
+    publish(spark, staged)
+    return staged.rows
+
+
 def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str) -> DataFrame:
-    """Load the shop CSVs into typed tables under ``out_dir``; returns (table_name, row_count)."""
+    """Load the shop CSVs into typed tables under ``out_dir``; returns (table_name, row_count).
+
+    All three tables are staged and checked before any is published, so the three either
+    all replace their earlier versions or none does.
+    """
     staged: dict[str, Staged] = {}
     for name in COMMERCE_ORDER:
         spec = schemas.COMMERCE_TABLES[name]
         staged[name] = stage(read_csv(spark, csv_paths[name], spec.schema), f"{out_dir}/{name}")
     typed = {n: read_staged(spark, s, schemas.COMMERCE_TABLES[n].schema) for n, s in staged.items()}
     for name in COMMERCE_ORDER:
-        spec = schemas.COMMERCE_TABLES[name]
-        if spec.primary_key:
-            _check_empty(pk_violations(typed[name], list(spec.primary_key)), f"{name}: primary key {spec.primary_key} violated")
-        for fk in spec.foreign_keys:
-            bad = fk_violations(typed[name].select(fk.column), typed[fk.parent], fk.column, fk.parent_column)
-            _check_empty(bad, f"{name}.{fk.column}: values missing from {fk.parent}.{fk.parent_column}")
+        check_keys(schemas.COMMERCE_TABLES[name], typed[name], typed)
     for name in COMMERCE_ORDER:
         publish(spark, staged[name])
     rows = [(name, staged[name].rows) for name in COMMERCE_ORDER]

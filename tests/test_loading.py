@@ -98,3 +98,17 @@ def test_append_rejects_bad_batches_whole(spark, scratch):
         with pytest.raises(ConstraintViolation):
             append_batch(bad, table, "id")
     assert rows(read_table(spark, table)) == before == [(1, D("1.00")), (2, D("2.00")), (3, D("3.00"))]
+
+
+def test_load_table_maps_casts_and_checks(spark, scratch):
+    from kestrel.jobs.loading import load_table
+
+    src = spark.createDataFrame([("1", "10.5", "2020-01-02", "Queens"), ("2", "3", None, "Bronx")], "lid string, p string, d string, g string")
+    mapping = {"id": "lid", "price": "p", "service_fee": "p", "last_review": "d", "neighbourhood_group": "g"}
+    assert load_table(src, schemas.LISTINGS_SPEC, f"{scratch}/t", mapping=mapping) == 2
+    got = rows(read_table(spark, f"{scratch}/t", schemas.LISTINGS))
+    assert got[0][0] == 1 and got[0][1] == D("10.50")
+    dup = src.unionAll(src.limit(1))
+    with pytest.raises(ConstraintViolation):
+        load_table(dup, schemas.LISTINGS_SPEC, f"{scratch}/t", mapping=mapping)
+    assert len(rows(read_table(spark, f"{scratch}/t"))) == 2
