@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import schemas
 from kestrel.jobs.common import raw_listings
-from kestrel.operators.constraints import ConstraintViolation, pk_violations
+from kestrel.operators.constraints import assert_no_rows, pk_violations
 from kestrel.plans import listings as plan
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import publish, read_staged, read_table, stage
@@ -40,8 +40,7 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     out = ListingsOutput(f"{out_dir}/listings", f"{out_dir}/listing_rejects", f"{out_dir}/quality_report")
     staged = [stage(cleaning.listings(), out.listings_dir)]
     bad = pk_violations(read_staged(spark, staged[0], schemas.LISTINGS).select("id"), ["id"])
-    if bad.limit(1).count() > 0:
-        raise ConstraintViolation("listing ids must be non-NULL integers held by one row each")
+    assert_no_rows(bad, "listing ids must be non-NULL integers held by one row each")
     if with_rejects:
         staged.append(stage(cleaning.rejects(), out.rejects_dir))
     if with_quality:
@@ -124,9 +123,6 @@ def median_price_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.median_price_by_region(listings_table(spark, data_dir))
 
 
-BI_VIEWS = ["quality_report", "region_stats", "yearly_trend", "period_loss"]
-
-
 def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, then publish the quality report and the three BI reports as named views.
 

@@ -18,18 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel import schemas
-from kestrel.operators.constraints import ConstraintViolation, fk_violations, pk_violations
+from kestrel.operators.constraints import assert_no_rows, fk_violations, pk_violations
 from kestrel.sources.csv import read_csv, read_raw
 from kestrel.sources.tables import Staged, publish, read_staged, read_table, stage, table_exists
 
 COMMERCE_ORDER = ["shop_customers", "shop_orders", "shop_items"]
 
 
-def _check_empty(df: DataFrame, message: str) -> None:
-    if df.limit(1).count() > 0:
-        raise ConstraintViolation(message)
-
-
 def conform(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Select the table's columns in declared order, renamed by ``mapping`` (target -> source)
     and cast to their declared types. Under ANSI mode a value that does not convert fails."""
@@ -40,10 +35,10 @@ def conform(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] |
 def check_keys(spec: schemas.TableSpec, df: DataFrame, parents: Mapping[str, DataFrame]) -> None:
     """Raise ``ConstraintViolation`` unless the primary key and every foreign key of ``spec`` hold."""
     if spec.primary_key:
-        _check_empty(pk_violations(df.select(*spec.primary_key), list(spec.primary_key)), f"{spec.name}: primary key {spec.primary_key} violated")
+        assert_no_rows(pk_violations(df.select(*spec.primary_key), list(spec.primary_key)), f"{spec.name}: primary key {spec.primary_key} violated")
     for fk in spec.foreign_keys:
         bad = fk_violations(df.select(fk.column), parents[fk.parent], fk.column, fk.parent_column)
-        _check_empty(bad, f"{spec.name}.{fk.column}: values missing from {fk.parent}.{fk.parent_column}")
+        assert_no_rows(bad, f"{spec.name}.{fk.column}: values missing from {fk.parent}.{fk.parent_column}")
 
 
 def load_table(
@@ -99,10 +94,10 @@ def append_batch(batch: DataFrame, table_dir: str, key: str) -> int:
     keys move, never whole stored rows. Returns the number of rows appended.
     """
     spark = batch.sparkSession
-    _check_empty(pk_violations(batch.select(key), [key]), f"batch keys on {key} are NULL or repeated")
+    assert_no_rows(pk_violations(batch.select(key), [key]), f"batch keys on {key} are NULL or repeated")
     if table_exists(spark, table_dir):
         stored = read_table(spark, table_dir).select(key)
-        _check_empty(batch.select(key).join(stored, key, "left_semi"), f"batch keys on {key} already stored")
+        assert_no_rows(batch.select(key).join(stored, key, "left_semi"), f"batch keys on {key} already stored")
     staged = stage(batch, table_dir)
     publish(spark, staged, append=True)
     return staged.rows

@@ -21,9 +21,6 @@ def pk_violations(df: DataFrame, keys: Sequence[str], name: str = "row_count") -
 
     One aggregation with map-side partial counts, so a hot key costs one row per partition.
     """
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
     cond = F.col(name) > 1
     for k in keys:

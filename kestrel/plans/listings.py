@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.dates import parse_date
 from kestrel.functions.money import money_outcome, parse_money
 from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, percent_change, percent_loss
-from kestrel.operators.cleaning import dedup_by_key, recode_expr
+from kestrel.operators.cleaning import dedup_by_key, delete_where, drop_null_rows, recode_expr
 from kestrel.operators.numbering import number_rows_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import sort_bounded, top_n
@@ -37,9 +37,6 @@ REGION_CORRECTIONS = {"brookln": "Brooklyn", "manhatan": "Manhattan"}
 # Review years from this one on are treated as bad data and removed after loading.
 CUTOFF_YEAR = 2024
 
-# Outcome labels in rule order.
-OUTCOMES = ["null_amount", "null_location", "duplicate", "future_date", "loaded"]
-
 # Report order of the quality metrics.
 QUALITY_METRICS = ["duplicate", "null_location", "null_amount", "future_date", "loaded"]
 
@@ -84,7 +81,7 @@ def _survivors(tagged: DataFrame) -> DataFrame:
 
     Raw text breaks ties between rows with equal parsed values, so the choice is repeatable.
     """
-    remaining = tagged.filter(F.col("early").isNull())
+    remaining = drop_null_rows(tagged, ["price", "service_fee", "neighbourhood_group"])
     order = survivor_order() + [F.col("raw_" + c) for c in RAW_KEEP]
     return dedup_by_key(remaining, ["id"], order)
 
@@ -104,7 +101,7 @@ class ListingsCleaning:
 
     def listings(self) -> DataFrame:
         """The production table: one row per loaded id, id as a 64-bit integer."""
-        kept = self.survivors.filter(~_is_future(self.cutoff_year))
+        kept = delete_where(self.survivors, F.year("last_review") >= F.lit(self.cutoff_year))
         return kept.select(
             F.col("id").try_cast("bigint").alias("id"),
             "price",

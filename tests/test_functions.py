@@ -143,3 +143,12 @@ def test_normalise_city(spark):
     values = [" São Paulo ", "SÃO PAULO", "sao paulo", "   ", "rio ", None]
     got = [r.c for r in one_col(spark, values).select(normalise_city("v").alias("c")).collect()]
     assert got == ["são paulo", "são paulo", "sao paulo", None, "rio", None]
+
+
+def test_drop_null_rows_and_delete_where(spark):
+    from kestrel.operators.cleaning import delete_where, drop_null_rows
+
+    df = spark.createDataFrame([(1, 2020), (None, 2025), (3, None), (4, 2024)], "a int, y int")
+    assert sorted(r.a for r in drop_null_rows(df, ["a"]).collect()) == [1, 3, 4]
+    kept = delete_where(df, F.col("y") >= 2024).collect()
+    assert sorted((r.a or 0, r.y or 0) for r in kept) == [(1, 2020), (3, 0)]

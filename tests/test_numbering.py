@@ -55,3 +55,13 @@ def test_runs_cross_arrow_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == as_counter(window_numbers(df, "k", ["v"]))
+
+
+def test_window_and_balanced_forms_agree(spark):
+    from kestrel.operators.cleaning import number_rows
+
+    rows = [(f"k{i % 7}", i % 5, None if i % 11 == 0 else i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, a int, b int")
+    windowed = number_rows(df, ["k"], ["a", "b"])
+    balanced = number_rows_balanced(df, "k", ["a", "b"], partitions=5)
+    assert as_counter(windowed) == as_counter(balanced)
