@@ -132,3 +132,16 @@ def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.layout_skip_report(read_source(spark, data_dir, "shop_orders"))
+
+
+def revenue_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.revenue_by_seller_state(*shop(spark, data_dir))
+
+
+def seller_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, orders, items = shop(spark, data_dir)
+    return plan.seller_late_delivery(orders, items)
+
+
+def monthly_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.monthly_order_funnel(read_source(spark, data_dir, "shop_orders"))

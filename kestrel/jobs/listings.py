@@ -184,3 +184,7 @@ def last_review_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.money_text_profile(raw_listings(spark, data_dir))
+
+
+def host_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.host_region_spread(raw_listings(spark, data_dir))

@@ -275,6 +275,57 @@ def heavy_sellers(items: DataFrame, threshold: float = 0.01) -> DataFrame:
     return with_share.filter(F.col("line_count") >= F.lit(threshold) * total)
 
 
+def revenue_by_seller_state(customers: DataFrame, orders: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Delivered lines and exact revenue per seller and customer state, any purchase time.
+
+    Shows where a dominant seller's sales go. The seller side is aggregated partially on
+    every partition, so a seller holding a large share of the lines is never one task.
+    """
+    o = _orders(orders, status).select("order_id", "customer_id").filter(F.col("customer_id").isNotNull())
+    oc = o.join(_customers(customers, "customer_state"), "customer_id").select("order_id", "customer_state")
+    return (
+        _lines(items, "seller_id", "price")
+        .join(oc, "order_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("price").alias("revenue"))
+    )
+
+
+def seller_late_delivery(orders: DataFrame, items: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Per seller: delivered lines with both delivery stamps, those in late orders, late share in percent."""
+    o = _orders(orders, status).filter(
+        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
+    )
+    late = (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late")
+    grouped = (
+        _lines(items, "seller_id")
+        .join(o.select("order_id", late), "order_id")
+        .groupBy("seller_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if("late").alias("late_lines"))
+    )
+    return grouped.withColumn("late_pct", div_half_up(F.col("late_lines") * F.lit(100), F.col("lines"), 2, 5))
+
+
+# Funnel stages: (output column, timestamp that marks reaching it).
+FUNNEL_STAGES = [
+    ("placed", "order_purchase_timestamp"),
+    ("approved", "order_approved_at"),
+    ("handed_to_carrier", "order_delivered_carrier_date"),
+    ("delivered", "order_delivered_customer_date"),
+]
+
+
+def monthly_order_funnel(orders: DataFrame) -> DataFrame:
+    """Per purchase month: orders placed and how many reached approval, carrier and delivery.
+
+    One pass of conditional counts; months come from the purchase time, so orders without
+    one are left out.
+    """
+    o = orders.filter(F.col(TS).isNotNull())
+    month = F.trunc(F.to_date(TS), "month").alias("purchase_month")
+    return o.groupBy(month).agg(*[F.count(c).alias(name) for name, c in FUNNEL_STAGES])
+
+
 # ---------------------------------------------------------------------------------------
 # deliveries
 # ---------------------------------------------------------------------------------------
@@ -740,3 +791,28 @@ WITH c AS (
 )
 SELECT customer_state, city, count(*) AS customers, count(DISTINCT customer_city) AS spellings FROM c GROUP BY 1, 2
 """
+
+REVENUE_BY_SELLER_STATE_SQL = """
+SELECT i.seller_id, c.customer_state, count(*) AS line_count, CAST(sum(i.price) AS DECIMAL(20,2)) AS revenue
+FROM shop_items i JOIN shop_orders o ON i.order_id = o.order_id JOIN shop_customers c ON o.customer_id = c.customer_id
+WHERE o.order_status = 'delivered'
+GROUP BY 1, 2
+"""
+
+SELLER_LATE_DELIVERY_SQL = """
+SELECT i.seller_id, count(*) AS lines,
+       count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) AS late_lines,
+       CAST((2 * count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date) * 10000 + count(*))
+            // (2 * count(*)) / 100 AS DECIMAL(5,2)) AS late_pct
+FROM shop_items i JOIN shop_orders o ON i.order_id = o.order_id
+WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL
+GROUP BY 1
+"""
+
+MONTHLY_ORDER_FUNNEL_SQL = """
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+       count(order_purchase_timestamp) AS placed, count(order_approved_at) AS approved,
+       count(order_delivered_carrier_date) AS handed_to_carrier, count(order_delivered_customer_date) AS delivered
+FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL
+GROUP BY 1
+"""

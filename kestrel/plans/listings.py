@@ -209,6 +209,28 @@ def host_listing_counts(raw: DataFrame, min_listings: int = 2) -> DataFrame:
     )
 
 
+def host_region_spread(raw: DataFrame, min_regions: int = 2, corrections: Mapping[str, str] = REGION_CORRECTIONS) -> DataFrame:
+    """Hosts whose distinct raw listing ids lie in at least ``min_regions`` corrected regions.
+
+    Region NULLs are ignored. Pairs are folded per (host, region, id) first, so the distinct
+    counts are plain counts over pre-aggregated rows.
+    """
+    region = recode_expr("neighbourhood_group", corrections).alias("region")
+    pairs = (
+        raw.filter(F.col("host_id").isNotNull())
+        .select("host_id", "id", region)
+        .filter(F.col("region").isNotNull())
+        .groupBy("host_id", "region", "id")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    per_region = pairs.groupBy("host_id", "region").agg(F.count(F.lit(1)).alias("ids"))
+    return (
+        per_region.groupBy("host_id")
+        .agg(F.count(F.lit(1)).alias("regions"), F.sum("ids").alias("region_listings"))
+        .filter(F.col("regions") >= min_regions)
+    )
+
+
 def last_review_format_profile(raw: DataFrame) -> DataFrame:
     """Raw rows per review-date format class."""
     from kestrel.functions.dates import date_format_class
@@ -659,3 +681,13 @@ SELECT CASE WHEN raw IS NULL THEN 'null' WHEN d = '' THEN 'empty'
        count(*) AS row_count
 FROM v GROUP BY 1
 """
+
+HOST_REGION_SPREAD_SQL = """
+WITH r AS (
+  SELECT host_id, id, CASE neighbourhood_group WHEN 'brookln' THEN 'Brooklyn' WHEN 'manhatan' THEN 'Manhattan'
+                           ELSE neighbourhood_group END AS region
+  FROM raw_listings WHERE host_id IS NOT NULL
+)
+SELECT host_id, count(DISTINCT region) AS regions, count(DISTINCT (region, id)) AS region_listings
+FROM r WHERE region IS NOT NULL GROUP BY 1 HAVING count(DISTINCT region) >= 2
+"""

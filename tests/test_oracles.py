@@ -37,6 +37,10 @@ CASES = [
     (cj.duplicate_item_lines, cp.DUPLICATE_ITEM_LINES_SQL),
     (cj.commerce_row_counts, cp.COMMERCE_ROW_COUNTS_SQL),
     (cj.layout_skip_report, cp.LAYOUT_SKIP_REPORT_SQL),
+    (cj.revenue_by_seller_state, cp.REVENUE_BY_SELLER_STATE_SQL),
+    (cj.seller_late_delivery, cp.SELLER_LATE_DELIVERY_SQL),
+    (cj.monthly_order_funnel, cp.MONTHLY_ORDER_FUNNEL_SQL),
+    (sj.host_region_spread, sp.HOST_REGION_SPREAD_SQL),
     (lj.revenue_for_period_on_layouts, cp.REVENUE_FOR_PERIOD_SQL),
     (lj.amplify_commerce, lj.AMPLIFY_COMMERCE_SQL),
     (lj.amplify_items, lj.AMPLIFY_ITEMS_SQL),
