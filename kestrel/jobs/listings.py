@@ -37,6 +37,8 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     """
     spark = raw.sparkSession
     cleaning = plan.ListingsCleaning(raw)
+    if with_rejects or with_quality:
+        cleaning.materialize_survivors(f"{out_dir}/_survivors")
     out = ListingsOutput(f"{out_dir}/listings", f"{out_dir}/listing_rejects", f"{out_dir}/quality_report")
     staged = [stage(cleaning.listings(), out.listings_dir)]
     bad = pk_violations(read_staged(spark, staged[0], schemas.LISTINGS).select("id"), ["id"])

@@ -99,6 +99,17 @@ class ListingsCleaning:
         self.tagged = _with_parsed(raw, corrections)
         self.survivors = _survivors(self.tagged)
 
+    def materialize_survivors(self, path: str) -> "ListingsCleaning":
+        """Write the survivors once as Parquet at ``path`` and read them from there.
+
+        Jobs that produce several outputs (table, quarantine, quality report) then pay for
+        the per-id shuffle once instead of once per output, and every output sees the same
+        survivors. ``path`` must be a new folder on storage every executor can read.
+        """
+        self.survivors.write.mode("errorifexists").parquet(path)
+        self.survivors = self.survivors.sparkSession.read.schema(self.survivors.schema).parquet(path)
+        return self
+
     def listings(self) -> DataFrame:
         """The production table: one row per loaded id, id as a 64-bit integer."""
         kept = delete_where(self.survivors, F.year("last_review") >= F.lit(self.cutoff_year))
