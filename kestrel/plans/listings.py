@@ -60,9 +60,19 @@ def parse_listing_values(raw: DataFrame, corrections: Mapping[str, str] = REGION
     )
 
 
-def _with_parsed(raw: DataFrame, corrections: Mapping[str, str]) -> DataFrame:
-    """Parsed columns next to the raw text they came from (``raw_*``) and the early outcome."""
+ROW_ID = "row_uid"
+
+
+def _with_parsed(raw: DataFrame, corrections: Mapping[str, str], row_ids: bool = True) -> DataFrame:
+    """Parsed columns next to the raw text they came from (``raw_*``) and the early outcome.
+
+    ``row_uid`` identifies each raw row (input partition and position, stable for the same
+    input files), so a chosen survivor can be told apart from its identical copies. Streams,
+    which number nothing by position, leave it out.
+    """
+    row_id = [F.monotonically_increasing_id().alias(ROW_ID)] if row_ids else []
     parsed = raw.select(
+        *row_id,
         F.col("id"),
         *[F.col(c).alias("raw_" + c) for c in RAW_KEEP],
         parse_money("price").alias("price"),
@@ -83,6 +93,8 @@ def _survivors(tagged: DataFrame) -> DataFrame:
     """
     remaining = drop_null_rows(tagged, ["price", "service_fee", "neighbourhood_group"])
     order = survivor_order() + [F.col("raw_" + c) for c in RAW_KEEP]
+    if ROW_ID in tagged.columns:
+        order.append(F.col(ROW_ID))
     return dedup_by_key(remaining, ["id"], order)
 
 
@@ -157,14 +169,14 @@ class ListingsCleaning:
     def rejects(self) -> DataFrame:
         """Every raw row that is not loaded, as raw text, with its outcome.
 
-        Duplicates are the remaining rows minus one copy of each survivor (``exceptAll``,
-        an aggregation over whole rows), so no row is joined back to its survivor.
+        Duplicates are the remaining rows whose row id is not a survivor's: an anti-join on
+        a unique id, so many identical copies of one row spread evenly over tasks.
         """
         raw_cols = [F.col("id")] + [F.col("raw_" + c).alias(c) for c in RAW_KEEP]
         early = self.tagged.filter(F.col("early").isNotNull()).select(*raw_cols, F.col("early").alias("outcome"))
-        remaining = self.tagged.filter(F.col("early").isNull()).select(*raw_cols)
-        chosen = self.survivors.select(*raw_cols)
-        dupes = remaining.exceptAll(chosen).withColumn("outcome", F.lit("duplicate"))
+        remaining = self.tagged.filter(F.col("early").isNull())
+        chosen = self.survivors.select(ROW_ID)
+        dupes = remaining.join(chosen, ROW_ID, "left_anti").select(*raw_cols, F.lit("duplicate").alias("outcome"))
         future = self.survivors.filter(_is_future(self.cutoff_year)).select(*raw_cols, F.lit("future_date").alias("outcome"))
         return early.unionByName(dupes).unionByName(future)
 

@@ -109,7 +109,7 @@ def survivor_update(cutoff_year: int = CUTOFF_YEAR):
 
 def survivor_changes(raw_stream: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """Per micro-batch and touched id: the survivor, its outcome and the outcome count changes."""
-    tagged = _with_parsed(raw_stream, REGION_CORRECTIONS).select("id", "early", *CANDIDATE_FIELDS)
+    tagged = _with_parsed(raw_stream, REGION_CORRECTIONS, row_ids=False).select("id", "early", *CANDIDATE_FIELDS)
     return tagged.groupBy("id").applyInPandasWithState(
         survivor_update(cutoff_year), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
