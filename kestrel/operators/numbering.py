@@ -1,12 +1,15 @@
-"""Row numbers within groups that stay balanced when one group holds most of the rows.
+"""Running counts within groups that stay balanced when one group holds most of the rows.
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, which buffers the whole
 group. Here rows are instead range-partitioned on (key, order, unique tie-breaker), so a
 large group is spread over several consecutive partitions, each sorted. Inside each
-partition, runs of equal keys are numbered with Arrow compute. A group that continues from
-earlier partitions then gets an offset, computed from one summary row per partition (first
-key, last key, run lengths, size): a table bounded by the partition count, so it is
+partition, runs of equal keys get running sums with Arrow compute. A group that continues
+from earlier partitions then gets an offset, computed from one summary row per partition
+(first key, last key, run totals, size): a table bounded by the partition count, so it is
 collected and broadcast safely.
+
+Row numbers are the running count with weight 1; weighted running counts (for example,
+positions over a histogram of values with their multiplicities) use the same machinery.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ _SEQ = "__seq"
 _LOCAL = "__local"
 _FIRST = "__first_run"
 _UID = "__uid"
+_WEIGHT = "__weight"
 _OFFSET = "__offset"
 
 
@@ -36,35 +40,40 @@ def _same(a: pa.Array, b: pa.Array) -> pa.Array:
     return pc.or_kleene(pc.equal(a, b), both_null).fill_null(False)
 
 
-def _number_runs(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number rows within runs of equal ``key`` across the batches of one sorted partition.
+def _running_sums(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running sums of the weight column within runs of equal ``key`` in one sorted partition.
 
-    Adds the partition id, the row's index in the partition, its number within its run and
-    whether it belongs to the partition's first run. Vectorised with Arrow compute.
+    Adds the partition id, the row's index in the partition, its running sum within its run
+    and whether it belongs to the partition's first run. Vectorised with Arrow compute.
     """
     pid = TaskContext.get().partitionId()
     seen = 0  # rows of this partition already emitted
     prev_key = None  # last key of the previous batch, as a one-element array
-    prev_run = 0  # length so far of the run still open at the end of the previous batch
+    prev_sum = 0  # running sum of the run still open at the end of the previous batch
     first_run_open = True
     for batch in batches:
         n = batch.num_rows
         if n == 0:
             continue
         keys = batch.column(batch.schema.get_field_index(key))
+        weights = batch.column(batch.schema.get_field_index(_WEIGHT)).cast(pa.int64())
         head_continues = seen > 0 and _same(keys.slice(0, 1), prev_key)[0].as_py()
         inner = _same(keys.slice(1), keys.slice(0, n - 1))
         continues = pa.concat_arrays([pa.array([head_continues]), inner])
+        total = pc.cumulative_sum(weights)
+        # running total just before each run starts, carried down the run; a run continued
+        # from the previous batch starts at -prev_sum
+        before = pc.subtract(total, weights)
+        base = pc.if_else(continues, pa.scalar(None, pa.int64()), before)
+        base = pc.fill_null(pc.fill_null_forward(base), -prev_sum)
+        local = pc.subtract(total, base)
         idx = pa.array(range(n), pa.int64())
-        run_start = pc.if_else(continues, pa.scalar(None, pa.int64()), idx)
-        run_start = pc.fill_null(pc.fill_null_forward(run_start), -prev_run)
-        local = pc.add(pc.subtract(idx, run_start), 1)
         breaks = pc.and_(pc.invert(continues), pc.greater(idx, 0) if seen == 0 else pa.array([True] * n))
         break_at = pc.index(breaks, True).as_py()
         first_break = n if break_at < 0 else break_at
         first = pc.less(idx, first_break) if first_run_open else pa.array([False] * n)
         first_run_open = first_run_open and first_break == n
-        prev_key, prev_run = keys.slice(n - 1, 1), local[n - 1].as_py()
+        prev_key, prev_sum = keys.slice(n - 1, 1), local[n - 1].as_py()
         yield (
             batch.append_column(_PID, pa.array([pid] * n, pa.int32()))
             .append_column(_SEQ, pc.add(idx, seen))
@@ -86,32 +95,36 @@ def _offsets(stats: list) -> list[tuple[int, int]]:
         offset = carry if continues else 0
         if offset:
             out.append((s["pid"], offset))
-        if s["first_key"] == s["last_key"] and s["first_run"] == s["rows"]:
-            carry = offset + s["rows"]
+        if s["first_run"] == s["rows"]:
+            carry = offset + s["total"]
         else:
             carry = s["last_run"]
         carry_key, have_prev = s["last_key"], True
     return out
 
 
-def number_rows_balanced(
+def running_count_balanced(
     df: DataFrame,
     key: str,
     order_by: Sequence[Column | str],
-    name: str = "row_num",
+    name: str,
+    weight: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``row_number() OVER (PARTITION BY key ORDER BY order_by)`` (ascending, NULLs last).
+    """``sum(weight) OVER (PARTITION BY key ORDER BY order_by ROWS UNBOUNDED PRECEDING)``.
 
-    Same numbers as the window form: rows tied on ``key`` and every ``order_by`` column get
-    consecutive numbers in an unspecified order. NULL keys form one group. Lineage is cut
-    with ``checkpoint()`` after local numbering, so the range partitioning is computed once
-    and the offsets apply to exactly those partitions.
+    Rows are ordered ascending with NULLs last; rows tied on ``key`` and every ``order_by``
+    column are taken in an unspecified order, as with the window. ``weight`` (a non-negative
+    integral column) defaults to 1 per row, which gives row numbers. NULL keys form one
+    group. Lineage is cut with ``checkpoint()`` after the local pass, so the range
+    partitioning is computed once and the offsets apply to exactly those partitions.
     """
     spark = df.sparkSession
     n = partitions or max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     columns = df.columns
-    keyed = df.withColumn(_UID, F.monotonically_increasing_id())
+    keyed = df.withColumn(_UID, F.monotonically_increasing_id()).withColumn(
+        _WEIGHT, F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    )
     order = [F.col(key).asc_nulls_last()] + sort_keys(order_by) + [F.col(_UID).asc()]
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     extra = [
@@ -120,12 +133,13 @@ def number_rows_balanced(
         T.StructField(_LOCAL, T.LongType()),
         T.StructField(_FIRST, T.BooleanType()),
     ]
-    local = ranged.mapInArrow(lambda it: _number_runs(key, it), T.StructType(ranged.schema.fields + extra)).checkpoint(eager=True)
+    local = ranged.mapInArrow(lambda it: _running_sums(key, it), T.StructType(ranged.schema.fields + extra)).checkpoint(eager=True)
 
     stats = (
         local.groupBy(_PID)
         .agg(
             F.count(F.lit(1)).alias("rows"),
+            F.sum(_WEIGHT).alias("total"),
             F.min_by(key, _SEQ).alias("first_key"),
             F.max_by(key, _SEQ).alias("last_key"),
             F.max_by(_LOCAL, _SEQ).alias("last_run"),
@@ -135,9 +149,22 @@ def number_rows_balanced(
         .collect()
     )
     offsets = _offsets([r.asDict() for r in stats])
-    number = F.col(_LOCAL)
+    value = F.col(_LOCAL)
     if offsets:
         table = spark.createDataFrame(offsets, T.StructType([T.StructField(_PID, T.IntegerType()), T.StructField(_OFFSET, T.LongType())]))
         local = local.join(F.broadcast(table), _PID, "left")
-        number = number + F.when(F.col(_FIRST), F.coalesce(F.col(_OFFSET), F.lit(0))).otherwise(F.lit(0))
-    return local.select(*columns, number.cast("int").alias(name))
+        value = value + F.when(F.col(_FIRST), F.coalesce(F.col(_OFFSET), F.lit(0))).otherwise(F.lit(0))
+    return local.select(*columns, value.alias(name))
+
+
+def number_rows_balanced(
+    df: DataFrame,
+    key: str,
+    order_by: Sequence[Column | str],
+    name: str = "row_num",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``row_number() OVER (PARTITION BY key ORDER BY order_by)`` (ascending, NULLs last),
+    computed with balanced tasks (see the module docstring)."""
+    numbered = running_count_balanced(df, key, order_by, name, None, partitions)
+    return numbered.withColumn(name, F.col(name).cast("int"))

@@ -27,7 +27,7 @@ from kestrel.functions.dates import parse_date
 from kestrel.functions.money import money_outcome, parse_money
 from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, percent_change, percent_loss
 from kestrel.operators.cleaning import dedup_by_key, delete_where, drop_null_rows, recode_expr
-from kestrel.operators.numbering import number_rows_balanced
+from kestrel.operators.numbering import number_rows_balanced, running_count_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import sort_bounded, top_n
 
@@ -405,32 +405,26 @@ def median_price_by_region(listings: DataFrame) -> DataFrame:
     """Exact median price per region (mean of the two middle prices, half up, for even counts).
 
     Prices are first folded into a per-region histogram of distinct values (partially
-    aggregated), and the middle positions are found by a running count over that histogram,
-    so the work per region grows with its distinct prices, not its rows.
+    aggregated), and each histogram row gets the last position it covers from a balanced
+    running count, so even a region with most of the rows and many distinct prices is
+    spread over several tasks. The middle positions then pick their prices with a plain
+    aggregation.
     """
-    from pyspark.sql import Window
-
-    hist = (
-        listings.filter(F.col("price").isNotNull())
-        .groupBy(F.col("neighbourhood_group").alias("region"), "price")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy("region").orderBy("price")
-    cum = hist.withColumn("upto", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    cum = cum.withColumn("n", F.sum("c").over(Window.partitionBy("region")))
+    region = F.col("neighbourhood_group").alias("region")
+    hist = listings.filter(F.col("price").isNotNull()).groupBy(region, "price").agg(F.count(F.lit(1)).alias("c"))
+    covered = running_count_balanced(hist, "region", ["price"], "upto", weight="c")
+    sizes = listings.groupBy(region).agg(F.count(F.lit(1)).alias("listing_count"), F.count("price").alias("n"))
+    located = covered.join(sizes, covered["region"].eqNullSafe(sizes["region"])).drop(sizes["region"])
+    start = F.col("upto") - F.col("c") + 1
     lo_pos = F.floor((F.col("n") + 1) / 2)
     hi_pos = F.floor(F.col("n") / 2) + 1
-    start = F.col("upto") - F.col("c") + 1
-    covers_lo = (start <= lo_pos) & (F.col("upto") >= lo_pos)
-    covers_hi = (start <= hi_pos) & (F.col("upto") >= hi_pos)
-    picked = cum.groupBy("region").agg(
-        F.max(F.when(covers_lo, F.col("price"))).alias("lo"),
-        F.max(F.when(covers_hi, F.col("price"))).alias("hi"),
+    picked = located.groupBy("region").agg(
+        F.max(F.when((start <= lo_pos) & (F.col("upto") >= lo_pos), F.col("price"))).alias("lo"),
+        F.max(F.when((start <= hi_pos) & (F.col("upto") >= hi_pos), F.col("price"))).alias("hi"),
     )
-    counts = listings.groupBy(F.col("neighbourhood_group").alias("region")).agg(F.count(F.lit(1)).alias("listing_count"))
     median = div_half_up(F.col("lo") + F.col("hi"), F.lit(2), 2, 10)
-    return counts.join(picked.select("region", median.alias("median_price")), counts["region"].eqNullSafe(picked["region"]), "left").select(
-        counts["region"], "listing_count", "median_price"
+    return sizes.join(picked, sizes["region"].eqNullSafe(picked["region"]), "left").select(
+        sizes["region"], "listing_count", median.alias("median_price")
     )
 
 

@@ -65,3 +65,15 @@ def test_window_and_balanced_forms_agree(spark):
     windowed = number_rows(df, ["k"], ["a", "b"])
     balanced = number_rows_balanced(df, "k", ["a", "b"], partitions=5)
     assert as_counter(windowed) == as_counter(balanced)
+
+
+def test_weighted_running_count_matches_window(spark):
+    from kestrel.operators.numbering import running_count_balanced
+
+    rnd = random.Random(11)
+    rows = [("hot", i, rnd.randint(0, 9)) for i in range(700)] + [(f"k{i % 9}", i, rnd.randint(1, 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v int, w int")
+    got = running_count_balanced(df, "k", ["v"], "upto", weight="w", partitions=6)
+    w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("upto", F.sum("w").over(w))
+    assert as_counter(got) == as_counter(want)
