@@ -49,7 +49,11 @@ def sort_keys(order_by: Sequence[Column | str], nulls_last: bool = True) -> list
 def number_rows(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str = "row_num"
 ) -> DataFrame:
-    """``ROW_NUMBER() OVER (PARTITION BY keys ORDER BY order_by)``, ascending with NULLs last."""
+    """``ROW_NUMBER() OVER (PARTITION BY keys ORDER BY order_by)``, ascending with NULLs last.
+
+    Each group is numbered by one task, which suits groups of bounded size. For keys that
+    may hold a large share of the rows use ``kestrel.operators.numbering.number_rows_balanced``.
+    """
     w = Window.partitionBy(*keys).orderBy(*sort_keys(order_by))
     return df.withColumn(name, F.row_number().over(w))
 
