@@ -28,7 +28,8 @@ def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFram
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    _run(sc.start_revenue_by_state_year(lines, customers, orders, f"{work}/revenue", f"{work}/checkpoint"))
+    static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders")
+    _run(sc.start_revenue_by_state_year(lines, static, f"{work}/revenue", f"{work}/checkpoint"))
     return read_table(spark, f"{work}/revenue")
 
 
@@ -36,7 +37,8 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    _run(sc.start_order_lines(lines, customers, orders, f"{work}/order_lines", f"{work}/checkpoint"))
+    static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers")
+    _run(sc.start_order_lines(lines, static, f"{work}/order_lines", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/order_lines")
 
 

@@ -32,7 +32,7 @@ TS = "order_purchase_timestamp"
 
 
 def _orders(orders: DataFrame, status: str | None = DELIVERED, start=None, end=None, need_ts: bool = False) -> DataFrame:
-    """Orders filtered on exact status and a half-up purchase-time range, pushed to the scan."""
+    """Orders filtered on exact status and a half-open purchase-time range, pushed to the scan."""
     out = orders
     if status is not None:
         out = out.filter(F.col("order_status") == F.lit(status))
@@ -50,12 +50,11 @@ def _lines(items: DataFrame, *cols: str) -> DataFrame:
 
 
 def _per_order(items: DataFrame) -> DataFrame:
-    """One row per order id: line count, counted line numbers, price and freight sums."""
+    """One row per order id: lines, counted line numbers, price sum and price-plus-freight sum."""
     return _lines(items, "order_item_id", "price", "freight_value").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("order_item_id").alias("items"),
         F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
         F.sum(F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0))).alias("spend"),
     )
 

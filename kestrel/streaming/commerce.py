@@ -1,7 +1,9 @@
 """Shop streams: order lines arrive as files and are joined to the loaded orders and customers.
 
-Both queries are stream-static inner joins. The static side is re-planned every micro-batch,
-so newly loaded orders are seen; lines whose order or customer is missing never match.
+Both queries are stream-static inner joins; lines whose order or customer is missing never
+match. The static side -- orders joined to their customers, one narrow row per order -- is
+written once per run (``prepare_static``), so each micro-batch joins its lines to one
+table instead of re-joining orders and customers.
 """
 
 from __future__ import annotations
@@ -14,15 +16,33 @@ from kestrel.plans import commerce as plan
 from kestrel.streaming.batches import replace_with
 
 
-def enriched_lines(lines: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+def prepare_static(static: DataFrame, path: str) -> DataFrame:
+    """Write the static side of a stream-static join once and read it back."""
+    static.write.mode("errorifexists").parquet(path)
+    return static.sparkSession.read.schema(static.schema).parquet(path)
+
+
+def order_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders with their customer attributes, one row per order (the static side of enrichment)."""
+    o = orders.select("order_id", "customer_id", "order_status", plan.TS).filter(
+        F.col("customer_id").isNotNull() & F.col("order_id").isNotNull()
+    )
+    return o.join(plan._customers(customers, "customer_unique_id", "customer_state"), "customer_id")
+
+
+def enriched_lines(lines: DataFrame, static_orders: DataFrame) -> DataFrame:
     """Streaming lines with their order and customer attributes (the order_lines columns)."""
-    return plan.order_lines(customers, orders, lines)
+    joined = plan._lines(lines, "order_item_id", "product_id", "seller_id", "price", "freight_value").join(static_orders, "order_id")
+    return joined.select(*plan.ORDER_LINE_COLUMNS)
 
 
-def start_order_lines(lines: DataFrame, customers: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append enriched lines to a Parquet table; the file sink commits each batch exactly once."""
+def start_order_lines(lines: DataFrame, static_orders: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append enriched lines to a Parquet table; the file sink commits each batch exactly once.
+
+    ``static_orders`` is ``order_customers(...)``, ideally written once with ``prepare_static``.
+    """
     writer = (
-        enriched_lines(lines, customers, orders)
+        enriched_lines(lines, static_orders)
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
@@ -31,21 +51,25 @@ def start_order_lines(lines: DataFrame, customers: DataFrame, orders: DataFrame,
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def state_orders(customers: DataFrame, orders: DataFrame, status: str = plan.DELIVERED) -> DataFrame:
+    """Orders of ``status`` with their customer's state and purchase year, one row per order."""
+    return plan._state_orders(customers, orders, status, None, None)
+
+
 def start_revenue_by_state_year(
     lines: DataFrame,
-    customers: DataFrame,
-    orders: DataFrame,
+    static_orders: DataFrame,
     table_dir: str,
     checkpoint: str,
-    status: str = plan.DELIVERED,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep delivered revenue per state and year current as lines arrive.
 
+    ``static_orders`` is ``state_orders(...)``, ideally written once with ``prepare_static``.
     The running aggregate lives in the query's state store (one row per state and year);
     after every batch the complete result replaces the published table.
     """
-    so = plan._state_orders(customers, orders, status, None, None)
+    so = static_orders
     revenue = (
         lines.select("order_id", "order_item_id", "price")
         .filter(F.col("order_id").isNotNull())

@@ -53,12 +53,14 @@ def test_revenue_and_lines_streams_resume(spark, scratch):
     items = spark.read.parquet(f"{data}/shop_items.parquet")
     parts = split_into_files(items, f"{scratch}/parts", 3)
     inbox = f"{scratch}/inbox"
+    state_orders = sc.prepare_static(sc.state_orders(customers, orders), f"{scratch}/static_so")
+    order_customers = sc.prepare_static(sc.order_customers(customers, orders), f"{scratch}/static_oc")
     for upto in (1, 3):
         feed(parts, inbox, upto)
         lines = file_stream(spark, inbox, schemas.SHOP_ITEMS)
-        run(sc.start_revenue_by_state_year(lines, customers, orders, f"{scratch}/revenue", f"{scratch}/ckpt_rev"))
+        run(sc.start_revenue_by_state_year(lines, state_orders, f"{scratch}/revenue", f"{scratch}/ckpt_rev"))
         lines = file_stream(spark, inbox, schemas.SHOP_ITEMS)
-        run(sc.start_order_lines(lines, customers, orders, f"{scratch}/lines", f"{scratch}/ckpt_lines"))
+        run(sc.start_order_lines(lines, order_customers, f"{scratch}/lines", f"{scratch}/ckpt_lines"))
     want = cp.revenue_by_state_year(customers, orders, items)
     assert rows(read_table(spark, f"{scratch}/revenue").collect()) == rows(want.collect())
     got_lines = spark.read.parquet(f"{scratch}/lines")
