@@ -57,10 +57,12 @@ def amplify_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_for_period_amplified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2018 revenue report on orders and lines grown sixfold (written first)."""
     return plan.revenue_for_period(*_amplified(spark, data_dir))
 
 
 def revenue_by_state_year_amplified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-years revenue report on orders and lines grown sixfold (written first)."""
     return plan.revenue_by_state_year(*_amplified(spark, data_dir))
 
 

@@ -68,14 +68,17 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the listings and return the quarantine: every raw row not loaded, with its reason."""
     return read_table(spark, _cleaned(spark, data_dir, with_quality=False).rejects_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listing rows removed per reason and rows loaded; the five values sum to the raw count."""
     return plan.ListingsCleaning(raw_listings(spark, data_dir)).quality_report()
 
 
 def quality_report_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report broken down by corrected region."""
     return plan.ListingsCleaning(raw_listings(spark, data_dir)).quality_report_by_region()
 
 
@@ -85,43 +88,53 @@ def listing_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: listings, exact mean, cheapest, dearest and total price, by mean descending."""
     return plan.region_stats(listings_table(spark, data_dir))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and review year: listings and exact mean price, newest year first."""
     return plan.yearly_trend(listings_table(spark, data_dir))
 
 
 def period_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: listings reviewed in 2019 and 2020 and the percentage lost."""
     return plan.period_loss(listings_table(spark, data_dir))
 
 
 def yoy_listing_count_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in listings per region from the previous review year, in percent."""
     return plan.yoy_listing_count_by_region(plan.yearly_trend(listings_table(spark, data_dir)))
 
 
 def region_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per region and nightly price band."""
     return plan.region_price_bands(listings_table(spark, data_dir))
 
 
 def region_fee_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: total fee, total price and fee as a share of price."""
     return plan.region_fee_ratio(listings_table(spark, data_dir))
 
 
 def top_listings_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most expensive listings, ranked."""
     return plan.top_listings_by_price(listings_table(spark, data_dir))
 
 
 def listing_vs_region_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated listing's price against its region-and-year mean price."""
     listings = listings_table(spark, data_dir)
     return plan.listing_vs_region_year_mean(listings, plan.yearly_trend(listings))
 
 
 def approx_price_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based median and 90th-percentile price per region."""
     return plan.approx_price_quantiles_by_region(listings_table(spark, data_dir))
 
 
 def median_price_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median price per region."""
     return plan.median_price_by_region(listings_table(spark, data_dir))
 
 
@@ -145,48 +158,59 @@ def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_listing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw listing row with its parsed price, fee, review date and corrected region."""
     return plan.parse_listing_values(raw_listings(spark, data_dir))
 
 
 def dedup_listings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One parsed row per listing id, chosen by the survivor order."""
     return plan.dedup_listings_by_id(plan.parse_listing_values(raw_listings(spark, data_dir)))
 
 
 def listing_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed row numbered within its id in the survivor order."""
     return plan.listing_row_numbers(plan.parse_listing_values(raw_listings(spark, data_dir)))
 
 
 def region_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per exact region text, before correction."""
     return plan.region_value_counts(raw_listings(spark, data_dir))
 
 
 def region_recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each raw region text becomes after the typo corrections, with row counts."""
     return plan.region_recode_audit(raw_listings(spark, data_dir))
 
 
 def host_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts with two or more distinct raw listing ids, and their raw rows."""
     return plan.host_listing_counts(raw_listings(spark, data_dir))
 
 
 def duplicate_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listing ids held by two or more rows, with how many."""
     from kestrel.operators.profiling import duplicate_keys
 
     return duplicate_keys(raw_listings(spark, data_dir).select("id"), ["id"], "repeat_count")
 
 
 def preview_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Any 100 raw rows of id, price and service fee, to look at the money text."""
     from kestrel.operators.profiling import preview
 
     return preview(raw_listings(spark, data_dir), 100, ["id", "price", "service_fee"])
 
 
 def last_review_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review-date text per format class (month-first, ISO, invalid day, ...)."""
     return plan.last_review_format_profile(raw_listings(spark, data_dir))
 
 
 def money_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per money column: raw values that are NULL, parse as money, or are junk."""
     return plan.money_text_profile(raw_listings(spark, data_dir))
 
 
 def host_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts whose distinct raw listing ids lie in two or more corrected regions."""
     return plan.host_region_spread(raw_listings(spark, data_dir))

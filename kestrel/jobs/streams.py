@@ -25,6 +25,7 @@ def _run(query) -> None:
 
 
 def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered revenue per state and year kept current while order lines stream in."""
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
@@ -34,6 +35,7 @@ def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines streamed in, enriched with order and customer attributes, appended once."""
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
@@ -50,14 +52,17 @@ def _listings_stream(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings cleaned as records stream in; returns the current production table."""
     return sl.current_listings(spark, _listings_stream(spark, data_dir))
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of listing records per cleaning outcome while records stream in."""
     return sl.current_quality_report(spark, _listings_stream(spark, data_dir))
 
 
 def stream_daily_orders_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily order counts per status from an out-of-order order stream, late rows dropped."""
     orders = file_stream(spark, data_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
     work = new_work_dir(spark, "streams")
     _run(sc.start_daily_orders(orders, f"{work}/daily_orders", f"{work}/checkpoint"))
