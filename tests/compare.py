@@ -13,9 +13,14 @@ TABLES = ["shop_customers", "shop_orders", "shop_items", "raw_listings"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB views over ``<data_dir>/<table>.parquet`` (a file, or a folder of part files)."""
+    import os
+
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        path = f"{data_dir}/{t}.parquet"
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source}')")
     return con
 
 
