@@ -144,3 +144,19 @@ def write_table(df: DataFrame, table_dir: str, partition_by: list[str] | None =
     staged = stage(df, table_dir, partition_by)
     publish(df.sparkSession, staged)
     return staged.rows
+
+
+def compact(spark: SparkSession, table_dir: str, files: int | None = None) -> int:
+    """Rewrite a table's current contents as one new version, keeping its commit tags.
+
+    Tables appended to once per stream batch gather many small folders; compaction turns
+    them into ``files`` files (default: Spark's choice) without changing a row. Earlier
+    versions stay in place. Returns the rows written.
+    """
+    current = latest_commit(spark, table_dir)
+    if current is None:
+        raise FileNotFoundError(f"no committed table at {table_dir}")
+    df = read_table(spark, table_dir)
+    staged = stage(df.coalesce(files) if files else df, table_dir)
+    _commit(spark, table_dir, new_version(), [staged.version], staged.rows, "compact", current.get("tags", []))
+    return staged.rows

@@ -112,3 +112,19 @@ def test_load_table_maps_casts_and_checks(spark, scratch):
     with pytest.raises(ConstraintViolation):
         load_table(dup, schemas.LISTINGS_SPEC, f"{scratch}/t", mapping=mapping)
     assert len(rows(read_table(spark, f"{scratch}/t"))) == 2
+
+
+def test_compact_keeps_rows_and_batch_tags(spark, scratch):
+    from kestrel.sources.tables import committed_tags, compact, latest_commit
+    from kestrel.streaming.batches import append_once
+
+    table = f"{scratch}/log"
+    for b in range(3):
+        append_once(spark.createDataFrame([(b, b * 10)], "b int, v int"), table, b)
+    append_once(spark.createDataFrame([(1, 10)], "b int, v int"), table, 1)  # a replayed batch is skipped
+    before = rows(read_table(spark, table))
+    assert before == [(0, 0), (1, 10), (2, 20)]
+    assert compact(spark, table, files=1) == 3
+    assert rows(read_table(spark, table)) == before
+    assert len(latest_commit(spark, table)["folders"]) == 1
+    assert committed_tags(spark, table) == {"batch-0", "batch-1", "batch-2"}
