@@ -103,6 +103,32 @@ def append_batch(batch: DataFrame, table_dir: str, key: str) -> int:
     return staged.rows
 
 
+def append_table(
+    df: DataFrame,
+    spec: schemas.TableSpec,
+    table_dir: str,
+    parents: Mapping[str, DataFrame] | None = None,
+    mapping: Mapping[str, str] | None = None,
+) -> int:
+    """Append a batch to a typed table with its keys in force.
+
+    The batch is conformed to ``spec``, its foreign keys checked against ``parents``, and
+    its primary key checked within the batch and against the stored keys; any violation
+    refuses the whole batch and leaves the table as it was. Returns rows appended.
+    """
+    batch = conform(df, spec, mapping)
+    for fk in spec.foreign_keys:
+        bad = fk_violations(batch.select(fk.column), (parents or {})[fk.parent], fk.column, fk.parent_column)
+        assert_no_rows(bad, f"{spec.name}.{fk.column}: values missing from {fk.parent}.{fk.parent_column}")
+    if not spec.primary_key:
+        staged = stage(batch, table_dir)
+        publish(batch.sparkSession, staged, append=True)
+        return staged.rows
+    if len(spec.primary_key) != 1:
+        raise ValueError("append_table supports single-column primary keys")
+    return append_batch(batch, table_dir, spec.primary_key[0])
+
+
 def split_by_parity(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(even keys, odd keys) of an integral key column."""
     even = F.col(key) % 2 == 0

@@ -58,13 +58,14 @@ def number_rows(
     return df.withColumn(name, F.row_number().over(w))
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """Keep one whole row per key: the first in ``order_by`` (ascending, NULLs last).
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
+    """Keep one whole row per key: the first in ``order_by`` (ascending, NULLs last), or any
+    row when no order is given.
 
     Filtering ``row_number() == 1`` lets Spark insert a partial per-key limit before the
     shuffle, so a key held by a large share of the rows sends at most one row per input
     partition across the network.
     """
     marker = "__first"
-    w = Window.partitionBy(*keys).orderBy(*sort_keys(order_by))
+    w = Window.partitionBy(*keys).orderBy(*sort_keys(order_by or keys))
     return df.withColumn(marker, F.row_number().over(w)).filter(F.col(marker) == 1).drop(marker)

@@ -507,14 +507,22 @@ def duplicate_item_lines(items: DataFrame) -> DataFrame:
     )
 
 
-def layout_skip_report(orders: DataFrame, start="2018-01-01", end="2019-01-01") -> DataFrame:
-    """Per (purchase year, status) group: rows, purchase-time range and whether ``[start, end)`` needs it.
+def layout_skip_report(
+    df: DataFrame,
+    start="2018-01-01",
+    end="2019-01-01",
+    ts: str = TS,
+    keys: Sequence[str] = ("order_status",),
+    year_col: str = "purchase_year",
+) -> DataFrame:
+    """Per layout partition -- (year of ``ts``, ``keys``) -- rows, time range and whether
+    ``[start, end)`` needs it.
 
-    This is the file-skipping question a date-and-status layout answers: a group whose
-    time range misses the query range is never read.
+    This is the file-skipping question a date layout answers: a partition whose time
+    range misses the query range is never read. NULL years and keys are partitions too.
     """
-    grouped = orders.groupBy(F.year(TS).alias("purchase_year"), "order_status").agg(
-        F.count(F.lit(1)).alias("row_count"), F.min(TS).alias("min_purchase"), F.max(TS).alias("max_purchase")
+    grouped = df.groupBy(F.year(ts).alias(year_col), *keys).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(ts).alias("min_purchase"), F.max(ts).alias("max_purchase")
     )
     needed = (F.col("max_purchase") >= ts_literal(start)) & (F.col("min_purchase") < ts_literal(end))
     return grouped.withColumn("needed", F.coalesce(needed, F.lit(False)))

@@ -26,16 +26,19 @@ def read_csv(
     spark: SparkSession,
     path: str | list[str],
     schema: T.StructType,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+    header: bool = True,
     timestamp_format: str = TIMESTAMP_FORMAT,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Typed read of a header CSV: columns by position under ``schema``, failing on bad fields.
+    """Typed read of a CSV: columns by position under ``schema``, failing on bad fields.
 
     ``multi_line`` allows line breaks inside quoted fields; it stops Spark from splitting a
     file across tasks, so it is off unless the data needs it.
     """
     return (
-        spark.read.options(**_COMMON)
+        spark.read.options(**{**_COMMON, "sep": sep, "encoding": encoding, "header": str(header).lower()})
         .option("mode", "FAILFAST")
         .option("nullValue", _READ_NULL_MARKER)
         .option("enforceSchema", "true")
@@ -48,13 +51,20 @@ def read_csv(
     )
 
 
-def read_raw(spark: SparkSession, path: str | list[str], columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
+def read_raw(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: list[str] | None = None,
+    sep: str = ",",
+    encoding: str = "UTF-8",
+    multi_line: bool = False,
+) -> DataFrame:
     """Land a CSV untouched: every column as text, no type inference, values kept verbatim.
 
     Column names come from ``columns`` when given (in file order), else from the header.
     """
     reader = (
-        spark.read.options(**_COMMON)
+        spark.read.options(**{**_COMMON, "sep": sep, "encoding": encoding})
         .option("inferSchema", "false")
         .option("nullValue", _READ_NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")

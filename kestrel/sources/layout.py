@@ -23,61 +23,84 @@ from kestrel.sources.tables import new_version, read_table, write_table
 
 TS = "order_purchase_timestamp"
 
-# Folder keys of the date layout; copies of the columns, so stored values stay exact even
-# where a folder name cannot (NULL and empty text share the default partition folder).
-PART_YEAR = "part_year"
-PART_STATUS = "part_status"
-
-DATE_LAYOUT_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_status", T.StringType()),
-        T.StructField(TS, T.TimestampNTZType()),
-        T.StructField("purchase_date", T.DateType()),
-        T.StructField("purchase_year", T.IntegerType()),
-        T.StructField(PART_YEAR, T.IntegerType()),
-        T.StructField(PART_STATUS, T.StringType()),
-    ]
-)
-
-DATE_LAYOUT_COLUMNS = ["order_id", "customer_id", "order_status", TS, "purchase_date", "purchase_year"]
-
-
-def write_date_layout(orders: DataFrame, table_dir: str, partitions: int | None = None) -> int:
-    """Write the date layout of ``orders``; returns rows written.
-
-    Range partitioning on (year, status, time) splits a large year-and-status group across
-    several writer tasks instead of one, and leaves every file covering a narrow time range.
+# Folder keys of the date layout are copies of the columns (prefixed), so stored values
+# stay exact even where a folder name cannot (NULL and empty text share one folder).
+PART = "part_"
+PART_YEAR = PART + "year"
+
+
+def write_date_layout(
+    df: DataFrame,
+    table_dir: str,
+    ts: str = TS,
+    keys: tuple[str, ...] = ("order_status",),
+    include: tuple[str, ...] = ("order_id", "customer_id"),
+    date_col: str = "purchase_date",
+    year_col: str = "purchase_year",
+    partitions: int | None = None,
+) -> int:
+    """Write a narrow copy of ``df`` laid out by the year of ``ts`` and by ``keys``.
+
+    The copy holds ``include``, ``keys``, ``ts``, its calendar date ``date_col`` and year
+    ``year_col``; folders are split by year and by each key. Range partitioning on (year,
+    keys, time) splits a large year-and-key group across several writer tasks instead of
+    one, and leaves every file covering a narrow time range. Returns rows written.
+    """
+    n = partitions or _partitions_for(df)
+    narrow = df.select(
+        *include, *keys, ts, F.to_date(ts).alias(date_col), F.year(ts).alias(year_col)
+    ).withColumns({PART_YEAR: F.col(year_col), **{PART + k: F.col(k) for k in keys}})
+    order = [PART_YEAR, *[PART + k for k in keys], ts]
+    laid_out = narrow.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return write_table(laid_out, table_dir, partition_by=[PART_YEAR, *[PART + k for k in keys]])
+
+
+def _layout_schema(spark: SparkSession, table_dir: str) -> T.StructType:
+    """Schema of a date layout with folder keys typed like the columns they copy."""
+    inferred = read_table(spark, table_dir).schema
+    by_name = {f.name: f for f in inferred.fields}
+    fields = []
+    for f in inferred.fields:
+        if f.name == PART_YEAR:
+            fields.append(T.StructField(f.name, T.IntegerType()))
+        elif f.name.startswith(PART) and f.name[len(PART):] in by_name:
+            fields.append(T.StructField(f.name, by_name[f.name[len(PART):]].dataType))
+        else:
+            fields.append(f)
+    return T.StructType(fields)
+
+
+def read_date_layout(
+    spark: SparkSession,
+    table_dir: str,
+    status: str | None = None,
+    start=None,
+    end=None,
+    ts: str = TS,
+    date_col: str = "purchase_date",
+    equals: dict | None = None,
+) -> DataFrame:
+    """Rows of a date layout, pruned to key values and ``[start, end)`` when given.
+
+    ``equals`` maps key columns to values (``status`` is shorthand for ``order_status``).
+    Each key filter is applied to its folder copy (folder pruning) and to the column (exact
+    semantics); the time range adds year bounds (folder pruning) and date bounds (row-group
+    skipping by the DATE column's statistics) to the exact range on ``ts``.
     """
-    n = partitions or _partitions_for(orders)
-    narrow = orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        TS,
-        F.to_date(TS).alias("purchase_date"),
-        F.year(TS).alias("purchase_year"),
-    ).withColumns({PART_YEAR: F.col("purchase_year"), PART_STATUS: F.col("order_status")})
-    laid_out = narrow.repartitionByRange(n, PART_YEAR, PART_STATUS, TS).sortWithinPartitions(PART_YEAR, PART_STATUS, TS)
-    return write_table(laid_out, table_dir, partition_by=[PART_YEAR, PART_STATUS])
-
-
-def read_date_layout(spark: SparkSession, table_dir: str, status: str | None = None, start=None, end=None) -> DataFrame:
-    """Orders from the date layout, pruned to ``status`` and ``[start, end)`` when given."""
-    df = read_table(spark, table_dir, DATE_LAYOUT_SCHEMA)
+    df = read_table(spark, table_dir, _layout_schema(spark, table_dir))
+    wanted = dict(equals or {})
     if status is not None:
-        df = df.filter((F.col(PART_STATUS) == F.lit(status)) & (F.col("order_status") == F.lit(status)))
+        wanted["order_status"] = status
+    for col, value in wanted.items():
+        df = df.filter((F.col(PART + col) == F.lit(value)) & (F.col(col) == F.lit(value)))
     if start is not None or end is not None:
         first, last = year_bounds(start, end)
         if first is not None:
-            df = df.filter(F.col(PART_YEAR) >= first)
-            df = df.filter(F.col("purchase_date") >= F.lit(_as_date(start)))
+            df = df.filter((F.col(PART_YEAR) >= first) & (F.col(date_col) >= F.lit(_as_date(start))))
         if last is not None:
-            df = df.filter(F.col(PART_YEAR) <= last)
-            df = df.filter(F.col("purchase_date") <= F.lit(_last_date(end)))
-        df = df.filter(in_period(TS, start, end))
-    return df.select(*DATE_LAYOUT_COLUMNS)
+            df = df.filter((F.col(PART_YEAR) <= last) & (F.col(date_col) <= F.lit(_last_date(end))))
+        df = df.filter(in_period(ts, start, end))
+    return df.select(*[c for c in df.columns if not c.startswith(PART)])
 
 
 def _partitions_for(df: DataFrame) -> int:

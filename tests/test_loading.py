@@ -128,3 +128,17 @@ def test_compact_keeps_rows_and_batch_tags(spark, scratch):
     assert rows(read_table(spark, table)) == before
     assert len(latest_commit(spark, table)["folders"]) == 1
     assert committed_tags(spark, table) == {"batch-0", "batch-1", "batch-2"}
+
+
+def test_append_table_checks_foreign_keys(spark, scratch):
+    from kestrel.jobs.loading import append_table
+
+    customers, orders, _ = shop_tables(spark)
+    spec = schemas.COMMERCE_TABLES["shop_orders"]
+    assert append_table(orders.limit(2), spec, f"{scratch}/orders", {"shop_customers": customers}) == 2
+    orphan = orders.filter("order_id = 'o3'").withColumn("customer_id", F.lit("c404"))
+    with pytest.raises(ConstraintViolation):
+        append_table(orphan, spec, f"{scratch}/orders", {"shop_customers": customers})
+    with pytest.raises(ConstraintViolation):
+        append_table(orders.limit(1), spec, f"{scratch}/orders", {"shop_customers": customers})
+    assert read_table(spark, f"{scratch}/orders").count() == 2
