@@ -15,7 +15,7 @@ from kestrel import schemas
 from kestrel.jobs.common import read_source, shop
 from kestrel.operators.amplify import amplify, restore_originals
 from kestrel.plans import commerce as plan
-from kestrel.session import new_work_dir
+from kestrel.session import new_work_dir, run_concurrently
 from kestrel.sources.layout import read_date_layout, write_date_layout, write_key_layout
 from kestrel.sources.tables import publish, read_table, stage
 
@@ -30,8 +30,10 @@ def write_amplified(orders: DataFrame, items: DataFrame, out_dir: str, copies: i
     already amplified tables, never copies a copy.
     """
     spark = orders.sparkSession
-    o = stage(amplify(orders, "order_id", schemas.ORDER_TIMESTAMPS, copies, step_days), f"{out_dir}/shop_orders")
-    i = stage(amplify(items, "order_id", ["shipping_limit_date"], copies, step_days), f"{out_dir}/shop_items")
+    o, i = run_concurrently(
+        lambda: stage(amplify(orders, "order_id", schemas.ORDER_TIMESTAMPS, copies, step_days), f"{out_dir}/shop_orders"),
+        lambda: stage(amplify(items, "order_id", ["shipping_limit_date"], copies, step_days), f"{out_dir}/shop_items"),
+    )
     publish(spark, o)
     publish(spark, i)
     return o.table_dir, i.table_dir
@@ -93,8 +95,10 @@ def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFra
     """The flagship report answered from the two layouts; same rows as on the plain tables."""
     work = new_work_dir(spark, "layouts")
     customers, orders, items = shop(spark, data_dir)
-    write_date_layout(orders, f"{work}/orders_by_date")
-    write_key_layout(items, ITEMS_TABLE, f"{work}/items_by_order", "order_id", ITEM_LAYOUT_COLUMNS)
+    run_concurrently(
+        lambda: write_date_layout(orders, f"{work}/orders_by_date"),
+        lambda: write_key_layout(items, ITEMS_TABLE, f"{work}/items_by_order", "order_id", ITEM_LAYOUT_COLUMNS),
+    )
     start, end = "2018-01-01", "2019-01-01"
     laid_orders = read_date_layout(spark, f"{work}/orders_by_date", plan.DELIVERED, start, end)
     return plan.revenue_for_period(customers, laid_orders, spark.table(ITEMS_TABLE), start, end)

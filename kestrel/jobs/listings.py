@@ -16,7 +16,7 @@ from kestrel import schemas
 from kestrel.jobs.common import raw_listings
 from kestrel.operators.constraints import assert_no_rows, pk_violations
 from kestrel.plans import listings as plan
-from kestrel.session import new_work_dir
+from kestrel.session import new_work_dir, run_concurrently
 from kestrel.sources.tables import publish, read_staged, read_table, stage
 from kestrel.sources.views import publish_views, view_row_counts
 
@@ -43,10 +43,12 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     staged = [stage(cleaning.listings(), out.listings_dir)]
     bad = pk_violations(read_staged(spark, staged[0], schemas.LISTINGS).select("id"), ["id"])
     assert_no_rows(bad, "listing ids must be non-NULL integers held by one row each")
+    extra = []
     if with_rejects:
-        staged.append(stage(cleaning.rejects(), out.rejects_dir))
+        extra.append(lambda: stage(cleaning.rejects(), out.rejects_dir))
     if with_quality:
-        staged.append(stage(cleaning.quality_report().coalesce(1), out.quality_dir))
+        extra.append(lambda: stage(cleaning.quality_report().coalesce(1), out.quality_dir))
+    staged += run_concurrently(*extra)
     for s in staged:
         publish(spark, s)
     return out

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kestrel import schemas
 from kestrel.operators.constraints import assert_no_rows, fk_violations, pk_violations
+from kestrel.session import run_concurrently
 from kestrel.sources.csv import read_csv, read_raw
 from kestrel.sources.tables import Staged, publish, read_staged, read_table, stage, table_exists
 
@@ -66,10 +67,11 @@ def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: st
     All three tables are staged and checked before any is published, so the three either
     all replace their earlier versions or none does.
     """
-    staged: dict[str, Staged] = {}
-    for name in COMMERCE_ORDER:
+    def stage_one(name: str):
         spec = schemas.COMMERCE_TABLES[name]
-        staged[name] = stage(read_csv(spark, csv_paths[name], spec.schema), f"{out_dir}/{name}")
+        return lambda: stage(read_csv(spark, csv_paths[name], spec.schema), f"{out_dir}/{name}")
+
+    staged: dict[str, Staged] = dict(zip(COMMERCE_ORDER, run_concurrently(*[stage_one(n) for n in COMMERCE_ORDER])))
     typed = {n: read_staged(spark, s, schemas.COMMERCE_TABLES[n].schema) for n, s in staged.items()}
     for name in COMMERCE_ORDER:
         check_keys(schemas.COMMERCE_TABLES[name], typed[name], typed)

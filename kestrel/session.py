@@ -50,3 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root; never reused."""
     return f"{checkpoint_root(spark)}/kestrel/{job}/{uuid.uuid4().hex}"
+
+
+def run_concurrently(*tasks):
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Jobs that each cannot fill the cluster -- two writes of small tables, say -- then share
+    it instead of waiting for each other; on a busy cluster the scheduler queues them as
+    usual. Results come back in order; the first failure is raised after all have ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
