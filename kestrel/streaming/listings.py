@@ -67,30 +67,42 @@ def _outcome(row: dict | None, cutoff_year: int) -> str | None:
     return "future_date" if d is not None and d.year >= cutoff_year else "loaded"
 
 
+def _clean(value):
+    """pandas hands missing values over as None or NaN; the state wants None."""
+    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
+
+
 def survivor_update(cutoff_year: int = CUTOFF_YEAR):
-    """The per-id state function: merge new records into the survivor, emit count changes."""
+    """The per-id state function: merge new records into the survivor, emit count changes.
+
+    Work per id is a few pandas operations on that id's new records (sorted once in the
+    survivor order) plus one comparison of the best new record with the stored survivor.
+    """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         current = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else None
         before = _outcome(current, cutoff_year)
+        pdf = pd.concat(list(batches), ignore_index=True)
+        early = pdf[pdf["early"].notna()]
+        candidates = pdf[pdf["early"].isna()]
         counts = {m: 0 for m in QUALITY_METRICS}
-        rejected: list[dict] = []
+        for outcome, n in early["early"].value_counts().items():
+            counts[outcome] += int(n)
+        counts["duplicate"] += len(candidates)
+
+        rejected = [early[CANDIDATE_FIELDS].assign(outcome=early["early"])]
         best = current
-        for pdf in batches:
-            for rec in pdf[["early"] + CANDIDATE_FIELDS].to_dict("records"):
-                rec = {k: (None if (v is None or (isinstance(v, float) and pd.isna(v))) else v) for k, v in rec.items()}
-                early = rec.pop("early")
-                if early is not None:
-                    counts[early] += 1
-                    rejected.append({**rec, "outcome": early})
-                    continue
-                counts["duplicate"] += 1
-                if best is None or _sort_key(rec) < _sort_key(best):
-                    if best is not None:
-                        rejected.append({**best, "outcome": "duplicate"})
-                    best = rec
-                else:
-                    rejected.append({**rec, "outcome": "duplicate"})
+        if len(candidates):
+            ordered = candidates.sort_values(CANDIDATE_FIELDS, na_position="last", kind="stable")
+            first = {f: _clean(v) for f, v in ordered.iloc[0][CANDIDATE_FIELDS].items()}
+            if current is None or _sort_key(first) < _sort_key(current):
+                rejected.append(ordered.iloc[1:][CANDIDATE_FIELDS].assign(outcome="duplicate"))
+                if current is not None:
+                    rejected.append(pd.DataFrame([{**current, "outcome": "duplicate"}]))
+                best = first
+            else:
+                rejected.append(ordered[CANDIDATE_FIELDS].assign(outcome="duplicate"))
+
         after = _outcome(best, cutoff_year)
         if before is None and after is not None:
             counts["duplicate"] -= 1
@@ -99,10 +111,15 @@ def survivor_update(cutoff_year: int = CUTOFF_YEAR):
         changed = best is not current
         if best is not None:
             state.update(tuple(best[f] for f in STATE_SCHEMA.names))
-        zero = {"d_" + m: 0 for m in QUALITY_METRICS}
-        out = [{"id": key[0], "kind": "survivor", **{f: (best or {}).get(f) for f in STATE_SCHEMA.names}, "outcome": after, "changed": changed, **{"d_" + m: counts[m] for m in QUALITY_METRICS}}]
-        out += [{"id": key[0], "kind": "rejected", **r, "changed": False, **zero} for r in rejected]
-        yield pd.DataFrame(out, columns=OUTPUT_SCHEMA.names)
+
+        survivor = {"id": key[0], "kind": "survivor", **{f: (best or {}).get(f) for f in STATE_SCHEMA.names}}
+        survivor.update(outcome=after, changed=changed, **{"d_" + m: counts[m] for m in QUALITY_METRICS})
+        rejects = pd.concat([r for r in rejected if len(r)], ignore_index=True) if any(len(r) for r in rejected) else None
+        out = pd.DataFrame([survivor], columns=OUTPUT_SCHEMA.names)
+        if rejects is not None:
+            rejects = rejects.assign(id=key[0], kind="rejected", changed=False, **{"d_" + m: 0 for m in QUALITY_METRICS})
+            out = pd.concat([out, rejects[OUTPUT_SCHEMA.names]], ignore_index=True)
+        yield out
 
     return update
 
