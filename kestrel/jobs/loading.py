@@ -81,10 +81,16 @@ def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: st
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def land_raw(spark: SparkSession, csv_path: str, out_dir: str, columns: list[str] | None = None) -> str:
-    """Land a CSV untouched as an all-text staging table; returns the table folder."""
+def land_raw(
+    spark: SparkSession, csv_path: str, out_dir: str, columns: list[str] | None = None, multi_line: bool = False
+) -> str:
+    """Land a CSV untouched as an all-text staging table; returns the table folder.
+
+    Set ``multi_line`` when quoted values may hold line breaks (each file is then read by
+    one task).
+    """
     table_dir = f"{out_dir}/raw_listings"
-    raw = read_raw(spark, csv_path, columns or schemas.RAW_LISTING_COLUMNS)
+    raw = read_raw(spark, csv_path, columns or schemas.RAW_LISTING_COLUMNS, multi_line=multi_line)
     publish(spark, stage(raw, table_dir))
     return table_dir
 

@@ -142,3 +142,11 @@ def test_append_table_checks_foreign_keys(spark, scratch):
     with pytest.raises(ConstraintViolation):
         append_table(orders.limit(1), spec, f"{scratch}/orders", {"shop_customers": customers})
     assert read_table(spark, f"{scratch}/orders").count() == 2
+
+
+def test_raw_landing_with_line_breaks(spark, scratch):
+    # made-up house rules spanning several lines
+    raw = raw_listings(spark).withColumn("house_rules", F.when(F.col("id") == "1", F.lit("line one\nline two, with comma\r\nthree")))
+    write_csv(raw, f"{scratch}/raw_csv")
+    landed = read_table(spark, land_raw(spark, f"{scratch}/raw_csv", f"{scratch}/landed", multi_line=True), schemas.RAW_LISTINGS)
+    assert rows(landed) == rows(raw)
