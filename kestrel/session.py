@@ -22,6 +22,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024**2, min_partitions: int = 200) -> dict:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` for a job
+    reading ``input_bytes``.
+
+    The initial shuffle partition count scales with the input, so even before adaptive
+    coalescing no reducer receives far more than one partition's worth of a full shuffle;
+    adaptive execution then merges small partitions and splits skewed ones. Scans are split
+    at the same size.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "kestrel", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and skew-join handling on."""
     builder = SparkSession.builder.master(master).appName(app_name)

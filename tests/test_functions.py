@@ -152,3 +152,12 @@ def test_drop_null_rows_and_delete_where(spark):
     assert sorted(r.a for r in drop_null_rows(df, ["a"]).collect()) == [1, 3, 4]
     kept = delete_where(df, F.col("y") >= 2024).collect()
     assert sorted((r.a or 0, r.y or 0) for r in kept) == [(1, 2020), (3, 0)]
+
+
+def test_sizing_conf_scales_with_input():
+    from kestrel.session import sizing_conf
+
+    small = sizing_conf(10 * 1024**2)
+    big = sizing_conf(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
