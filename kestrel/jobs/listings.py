@@ -216,3 +216,8 @@ def money_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts whose distinct raw listing ids lie in two or more corrected regions."""
     return plan.host_region_spread(raw_listings(spark, data_dir))
+
+
+def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings priced outside 1.5 interquartile ranges of their region, for review."""
+    return plan.listing_price_outliers(listings_table(spark, data_dir))

@@ -428,6 +428,48 @@ def median_price_by_region(listings: DataFrame) -> DataFrame:
     )
 
 
+
+def _price_positions(listings: DataFrame) -> DataFrame:
+    """Per-region price histogram with the last position each price covers (balanced)."""
+    region = F.col("neighbourhood_group").alias("region")
+    hist = listings.filter(F.col("price").isNotNull()).groupBy(region, "price").agg(F.count(F.lit(1)).alias("c"))
+    return running_count_balanced(hist, "region", ["price"], "upto", weight="c")
+
+
+def region_price_quartiles(listings: DataFrame) -> DataFrame:
+    """Exact nearest-rank quartiles per region: q1 at position ceil(n/4), q3 at ceil(3n/4)."""
+    covered = _price_positions(listings)
+    sizes = covered.groupBy("region").agg(F.max("upto").alias("n"))
+    located = covered.join(sizes, covered["region"].eqNullSafe(sizes["region"])).drop(sizes["region"])
+    start = F.col("upto") - F.col("c") + 1
+    q1_pos = F.ceil(F.col("n") / 4)
+    q3_pos = F.ceil(F.col("n") * 3 / 4)
+    return located.groupBy("region").agg(
+        F.max(F.when((start <= q1_pos) & (F.col("upto") >= q1_pos), F.col("price"))).alias("q1"),
+        F.max(F.when((start <= q3_pos) & (F.col("upto") >= q3_pos), F.col("price"))).alias("q3"),
+    )
+
+
+def listing_price_outliers(listings: DataFrame, k: float = 1.5) -> DataFrame:
+    """Listings priced below q1 - k*IQR or above q3 + k*IQR of their region, for review.
+
+    Quartiles are exact (``region_price_quartiles``); the fences are one row per region,
+    joined by region and left to adaptive execution to broadcast by size.
+    """
+    factor = F.lit(str(k)).cast("decimal(10,4)")
+    q = region_price_quartiles(listings)
+    fences = q.select(
+        F.col("region").alias("f_region"),
+        "q1",
+        "q3",
+        (F.col("q1") - factor * (F.col("q3") - F.col("q1"))).alias("low"),
+        (F.col("q3") + factor * (F.col("q3") - F.col("q1"))).alias("high"),
+    )
+    l = listings.select("id", F.col("neighbourhood_group").alias("region"), "price").filter(F.col("price").isNotNull())
+    joined = l.join(fences, l["region"].eqNullSafe(fences["f_region"]))
+    side = F.when(F.col("price") < F.col("low"), F.lit("low")).when(F.col("price") > F.col("high"), F.lit("high"))
+    return joined.select("id", "region", "price", "q1", "q3", side.alias("side")).filter(F.col("side").isNotNull())
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each step and report returns, over a view
 # named ``raw_listings``. Tests run it next to the Spark plans and compare the rows.
@@ -708,3 +750,23 @@ WITH r AS (
 SELECT host_id, count(DISTINCT region) AS regions, count(DISTINCT (region, id)) AS region_listings
 FROM r WHERE region IS NOT NULL GROUP BY 1 HAVING count(DISTINCT region) >= 2
 """
+
+LISTING_PRICE_OUTLIERS_SQL = (
+    _PARSED_CTE
+    + """
+, r AS (
+  SELECT neighbourhood_group AS region, price,
+         row_number() OVER (PARTITION BY neighbourhood_group ORDER BY price) AS k,
+         count(*) OVER (PARTITION BY neighbourhood_group) AS n
+  FROM listings
+), q AS (
+  SELECT region, max(price) FILTER (WHERE k = CAST(ceil(n / 4) AS BIGINT)) AS q1,
+         max(price) FILTER (WHERE k = CAST(ceil(n * 3 / 4) AS BIGINT)) AS q3
+  FROM r GROUP BY 1
+)
+SELECT l.id, q.region, l.price, q.q1, q.q3,
+       CASE WHEN l.price < q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side
+FROM listings l JOIN q ON l.neighbourhood_group IS NOT DISTINCT FROM q.region
+WHERE l.price < q.q1 - 1.5 * (q.q3 - q.q1) OR l.price > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+)

@@ -41,3 +41,24 @@ def test_daily_orders_single_batch_equals_group_by(spark):
         .collect()
     )
     assert got == want
+
+
+def test_price_outliers_against_brute_force(spark):
+    import math
+    from decimal import Decimal as D
+
+    from kestrel.plans import listings as lp
+
+    # made-up listings: two regions with a few extreme prices, one with ties
+    prices = {"A": [10, 11, 12, 12, 13, 14, 15, 16, 17, 18, 19, 20, 100, -50], "B": [5, 5, 5, 5, 6, 400], "C": [7]}
+    rows = [(i, D(p), D(1), None, r) for i, (r, p) in enumerate((r, p) for r, ps in prices.items() for p in ps)]
+    df = spark.createDataFrame(rows, "id bigint, price decimal(10,2), service_fee decimal(10,2), last_review date, neighbourhood_group string")
+    want = set()
+    for r, ps in prices.items():
+        s = sorted(ps)
+        n = len(s)
+        q1, q3 = s[math.ceil(n / 4) - 1], s[math.ceil(3 * n / 4) - 1]
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        want |= {(i, "low" if D(p) < D(str(lo)) else "high") for i, (rr, p) in enumerate((rr, p) for rr, pp in prices.items() for p in pp) if rr == r and (p < lo or p > hi)}
+    got = {(r.id, r.side) for r in lp.listing_price_outliers(df).collect()}
+    assert got == want and any(s == "low" for _, s in got) and any(s == "high" for _, s in got)

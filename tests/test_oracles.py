@@ -41,6 +41,7 @@ CASES = [
     (cj.seller_late_delivery, cp.SELLER_LATE_DELIVERY_SQL),
     (cj.monthly_order_funnel, cp.MONTHLY_ORDER_FUNNEL_SQL),
     (sj.host_region_spread, sp.HOST_REGION_SPREAD_SQL),
+    (sj.listing_price_outliers, sp.LISTING_PRICE_OUTLIERS_SQL),
     (lj.revenue_for_period_on_layouts, cp.REVENUE_FOR_PERIOD_SQL),
     (lj.amplify_commerce, lj.AMPLIFY_COMMERCE_SQL),
     (lj.amplify_items, lj.AMPLIFY_ITEMS_SQL),
