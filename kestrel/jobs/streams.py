@@ -52,8 +52,8 @@ def _listings_stream(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings cleaned as records stream in; returns the current production table."""
-    return sl.current_listings(spark, _listings_stream(spark, data_dir))
+    """Listings cleaned as records stream in; publishes and returns the current production table."""
+    return sl.publish_listings(spark, _listings_stream(spark, data_dir))
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,12 @@ def rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
     dated 2024 or later stays in the survivor log with outcome ``future_date``.
     """
     return read_table(spark, f"{out_dir}/rejected")
+
+
+def publish_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the current listings (``current_listings``) as a new version of the table at
+    ``<out_dir>/listings``, so readers get a plain table without merging the change log."""
+    from kestrel.sources.tables import write_table
+
+    write_table(current_listings(spark, out_dir), f"{out_dir}/listings")
+    return read_table(spark, f"{out_dir}/listings")
