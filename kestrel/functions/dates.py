@@ -67,11 +67,15 @@ def date_format_class(col: Column | str) -> Column:
 
 
 def ts_literal(value: str | dt.date | dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal. Python values go through ISO text, so neither the session
+    nor the machine time zone can shift them."""
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
-    return F.lit(value).cast("timestamp_ntz")
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def in_period(col: Column | str, start=None, end=None) -> Column:

@@ -161,3 +161,14 @@ def test_sizing_conf_scales_with_input():
     big = sizing_conf(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+
+
+def test_period_bounds_ignore_time_zones(spark):
+    df = spark.createDataFrame([(dt.datetime(2018, 1, 1, 0, 0),), (dt.datetime(2017, 12, 31, 23, 30),)], "t timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = [r.k for r in df.select(in_period("t", dt.datetime(2018, 1, 1), dt.date(2019, 1, 1)).alias("k")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [True, False]
