@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel import schemas
 from kestrel.jobs.common import read_source, shop
@@ -75,6 +76,37 @@ def restore_original_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEMS_TABLE = "kestrel_items_by_order"
 ITEM_LAYOUT_COLUMNS = ["order_id", "order_item_id", "price"]
+ORDER_YEAR = "part_order_year"
+
+
+def lines_with_order_year(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines with the purchase year of their order (NULL when the order is unknown).
+
+    Used as a folder column of the line layout: a report on one purchase year then reads
+    only that year's lines. Lines keep their own columns unchanged.
+    """
+    years = orders.select("order_id", F.year(plan.TS).alias(ORDER_YEAR)).filter(F.col("order_id").isNotNull())
+    return items.join(years, "order_id", "left")
+
+
+def write_lines_layout(items: DataFrame, orders: DataFrame, table_dir: str, table_name: str = ITEMS_TABLE) -> str:
+    """The key layout of lines: bucketed by ``order_id``, in folders by their order's year."""
+    return write_key_layout(
+        lines_with_order_year(items, orders), table_name, table_dir, "order_id", ITEM_LAYOUT_COLUMNS, partition_by=[ORDER_YEAR]
+    )
+
+
+def read_lines_layout(spark: SparkSession, table_name: str = ITEMS_TABLE, start=None, end=None) -> DataFrame:
+    """Lines from the key layout; with a time range only the folders of the years it touches."""
+    from kestrel.functions.dates import year_bounds
+
+    lines = spark.table(table_name)
+    first, last = year_bounds(start, end)
+    if first is not None:
+        lines = lines.filter(F.col(ORDER_YEAR) >= first)
+    if last is not None:
+        lines = lines.filter(F.col(ORDER_YEAR) <= last)
+    return lines.select(*ITEM_LAYOUT_COLUMNS)
 
 
 def layout_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +118,9 @@ def layout_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_items_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bucketed key layout of order lines and return it read back in full."""
-    table_dir = f"{new_work_dir(spark, 'layouts')}/items_by_order"
-    write_key_layout(read_source(spark, data_dir, "shop_items"), ITEMS_TABLE, table_dir, "order_id", ITEM_LAYOUT_COLUMNS)
-    return spark.table(ITEMS_TABLE)
+    _, orders, items = shop(spark, data_dir)
+    write_lines_layout(items, orders, f"{new_work_dir(spark, 'layouts')}/items_by_order")
+    return read_lines_layout(spark)
 
 
 def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +129,12 @@ def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFra
     customers, orders, items = shop(spark, data_dir)
     run_concurrently(
         lambda: write_date_layout(orders, f"{work}/orders_by_date"),
-        lambda: write_key_layout(items, ITEMS_TABLE, f"{work}/items_by_order", "order_id", ITEM_LAYOUT_COLUMNS),
+        lambda: write_lines_layout(items, orders, f"{work}/items_by_order"),
     )
     start, end = "2018-01-01", "2019-01-01"
     laid_orders = read_date_layout(spark, f"{work}/orders_by_date", plan.DELIVERED, start, end)
-    return plan.revenue_for_period(customers, laid_orders, spark.table(ITEMS_TABLE), start, end)
+    laid_lines = read_lines_layout(spark, ITEMS_TABLE, start, end)
+    return plan.revenue_for_period(customers, laid_orders, laid_lines, start, end)
 
 
 # ---------------------------------------------------------------------------------------

@@ -133,22 +133,26 @@ def write_key_layout(
     key: str,
     columns: list[str],
     buckets: int | None = None,
+    partition_by: list[str] | None = None,
 ) -> str:
     """Write ``columns`` of ``df`` bucketed and sorted by ``key`` as catalog table ``table_name``.
 
     Each version goes to a new folder under ``table_dir``; the catalog entry is re-pointed
     to it (an external table, so re-pointing never deletes data). Rows are hashed into
     buckets with the same function Spark uses for joins, one writer task per bucket.
+    ``partition_by`` adds folder columns (for example the year of the parent row), so a
+    filtered reader lists only the folders it needs and still joins bucket by bucket.
     """
     spark = df.sparkSession
     n = buckets or _partitions_for(df)
     path = f"{table_dir}/data/{new_version()}"
     if spark.catalog.tableExists(table_name):
         spark.sql(f"DROP TABLE {table_name}")
+    writer = df.select(*columns, *(partition_by or [])).repartition(n, key).write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     (
-        df.select(*columns)
-        .repartition(n, key)
-        .write.bucketBy(n, key)
+        writer.bucketBy(n, key)
         .sortBy(key)
         .option("path", path)
         .mode("errorifexists")

@@ -7,7 +7,7 @@ from kestrel.jobs import commerce as cj
 from kestrel.jobs.common import shop
 from kestrel.plans import commerce as cp
 from kestrel.plans import listings as lp
-from kestrel.sources.layout import read_date_layout, write_date_layout, write_key_layout
+from kestrel.sources.layout import read_date_layout, write_date_layout
 from kestrel.sources.tables import read_table
 from tests.conftest import scale_dir
 
@@ -63,21 +63,24 @@ def test_date_layout_same_rows_and_fewer_files(spark, scratch):
 
 
 def test_bucketed_lines_join_without_exchange(spark, scratch):
+    from kestrel.jobs.layouts import read_lines_layout, write_lines_layout
+
     data = scale_dir("sf0.01")
     customers, orders, items = shop(spark, data)
-    write_key_layout(items, "test_items_by_order", f"{scratch}/items", "order_id", ["order_id", "order_item_id", "price"], 8)
+    write_lines_layout(items, orders, f"{scratch}/items", "test_items_by_order")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        laid = spark.table("test_items_by_order")
+        laid = read_lines_layout(spark, "test_items_by_order", "2018-01-01", "2019-01-01")
         df = cp.revenue_for_period(customers, orders, laid)
         df.collect()
         plan = plan_text(df, "simple")
         scan_at = plan.index("test_items_by_order")
         line = plan[:scan_at].rsplit("\n", 3)
         assert "Exchange" not in line[-1]
-        assert "Bucketed: true" in plan or "SelectedBucketsCount" in plan
+        assert "SelectedBucketsCount" in plan
         assert sorted(df.collect()) == sorted(cp.revenue_for_period(customers, orders, items).collect())
+        assert files_read(laid.select("order_id")) < files_read(read_lines_layout(spark, "test_items_by_order").select("order_id"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
