@@ -6,6 +6,8 @@ sold by one seller. Broadcasts are turned off and adaptive skew splitting is mad
 the shuffled and split plans are the ones checked.
 """
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ SKEW_CONF = {
 
 
 @pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
+def skewed_dir(spark):
     src = scale_dir("odd")
-    out = str(tmp_path_factory.mktemp("skewed"))
+    out = tempfile.mkdtemp(prefix="kestrel-skewed-")
     tables = {t: spark.read.parquet(f"{src}/{t}.parquet") for t in TABLES}
     raw = tables["raw_listings"]
     n = raw.count()
