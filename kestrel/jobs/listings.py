@@ -17,7 +17,7 @@ from kestrel.jobs.common import raw_listings
 from kestrel.operators.constraints import assert_no_rows, pk_violations
 from kestrel.plans import listings as plan
 from kestrel.session import new_work_dir, run_concurrently
-from kestrel.sources.tables import publish, read_staged, read_table, stage
+from kestrel.sources.tables import publish, read_table, stage
 from kestrel.sources.views import publish_views, view_row_counts
 
 
@@ -32,25 +32,24 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     """Clean ``raw`` and publish ``listings`` (and, unless turned off, ``listing_rejects`` and
     ``quality_report``) under ``out_dir``.
 
-    The key check reads back only the ``id`` column of the staged table, so validating costs
-    a narrow scan, not a second run of the cleaning.
+    The per-id survivors are computed once and kept as Parquet in ``out_dir/_survivors``;
+    the ids of the rows to load are checked there (non-NULL integers, one row each) before
+    any output is written, and every output is then derived from the same survivors.
     """
     spark = raw.sparkSession
-    cleaning = plan.ListingsCleaning(raw)
-    if with_rejects or with_quality:
-        cleaning.materialize_survivors(f"{out_dir}/_survivors")
+    cleaning = plan.ListingsCleaning(raw).materialize_survivors(f"{out_dir}/_survivors")
     out = ListingsOutput(f"{out_dir}/listings", f"{out_dir}/listing_rejects", f"{out_dir}/quality_report")
-    staged = [stage(cleaning.listings(), out.listings_dir)]
-    bad = pk_violations(read_staged(spark, staged[0], schemas.LISTINGS).select("id"), ["id"])
-    assert_no_rows(bad, "listing ids must be non-NULL integers held by one row each")
-    extra = []
+    listings = cleaning.listings()
+    assert_no_rows(
+        pk_violations(listings.select("id"), ["id"]), "listing ids must be non-NULL integers held by one row each"
+    )
+    tasks = [lambda: stage(listings, out.listings_dir)]
     if with_rejects:
-        extra.append(lambda: stage(cleaning.rejects(), out.rejects_dir))
+        tasks.append(lambda: stage(cleaning.rejects(), out.rejects_dir))
     if with_quality:
-        extra.append(lambda: stage(cleaning.quality_report().coalesce(1), out.quality_dir))
-    staged += run_concurrently(*extra)
-    for s in staged:
-        publish(spark, s)
+        tasks.append(lambda: stage(cleaning.quality_report().coalesce(1), out.quality_dir))
+    for staged in run_concurrently(*tasks):
+        publish(spark, staged)
     return out
 
 

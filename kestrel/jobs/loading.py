@@ -1,10 +1,10 @@
 """Loading extracts into typed tables with their keys enforced.
 
 ``load_commerce`` reads the three shop CSVs under their declared schemas (``FAILFAST``:
-a field that does not parse fails the job), stages all three tables, validates both
-primary keys and both foreign keys on the staged typed data, and publishes the three
-tables only when every check passes. Until then earlier output is untouched, and a rerun
-after a stop stages and publishes the same tables again.
+a field that does not parse fails the job), validates both primary keys and both foreign
+keys before writing anything, stages all three tables and publishes them only when every
+step has passed. Until then earlier output is untouched, and a rerun after a stop stages
+and publishes the same tables again.
 
 ``append_listings_batch`` adds a batch to a keyed table: the batch is refused as a whole
 when a key is NULL, repeats inside the batch, or already exists in the table.
@@ -21,7 +21,7 @@ from kestrel import schemas
 from kestrel.operators.constraints import assert_no_rows, fk_violations, pk_violations
 from kestrel.session import run_concurrently
 from kestrel.sources.csv import read_csv, read_raw
-from kestrel.sources.tables import Staged, publish, read_staged, read_table, stage, table_exists
+from kestrel.sources.tables import Staged, publish, read_table, stage, table_exists
 
 COMMERCE_ORDER = ["shop_customers", "shop_orders", "shop_items"]
 
@@ -49,14 +49,15 @@ def load_table(
     parents: Mapping[str, DataFrame] | None = None,
     mapping: Mapping[str, str] | None = None,
 ) -> int:
-    """Full refresh of one typed table: conform, stage, check keys on the staged rows, publish.
+    """Full refresh of one typed table: conform, check keys, stage, publish.
 
     ``parents`` supplies the tables its foreign keys point to. Returns rows written. On any
     failure the table keeps its earlier contents.
     """
     spark = df.sparkSession
-    staged = stage(conform(df, spec, mapping), table_dir)
-    check_keys(spec, read_staged(spark, staged, spec.schema), parents or {})
+    typed = conform(df, spec, mapping)
+    check_keys(spec, typed, parents or {})
+    staged = stage(typed, table_dir)
     publish(spark, staged)
     return staged.rows
 
@@ -64,17 +65,19 @@ def load_table(
 def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str) -> DataFrame:
     """Load the shop CSVs into typed tables under ``out_dir``; returns (table_name, row_count).
 
-    All three tables are staged and checked before any is published, so the three either
-    all replace their earlier versions or none does.
+    Both primary keys and both foreign keys are checked on the parsed extracts before
+    anything is written (the checks read only key columns). The three tables are then
+    staged -- a field that does not parse fails here -- and published together, so they
+    either all replace their earlier versions or none does.
     """
+    sources = {n: read_csv(spark, csv_paths[n], schemas.COMMERCE_TABLES[n].schema) for n in COMMERCE_ORDER}
+    for name in COMMERCE_ORDER:
+        check_keys(schemas.COMMERCE_TABLES[name], sources[name], sources)
+
     def stage_one(name: str):
-        spec = schemas.COMMERCE_TABLES[name]
-        return lambda: stage(read_csv(spark, csv_paths[name], spec.schema), f"{out_dir}/{name}")
+        return lambda: stage(sources[name], f"{out_dir}/{name}")
 
     staged: dict[str, Staged] = dict(zip(COMMERCE_ORDER, run_concurrently(*[stage_one(n) for n in COMMERCE_ORDER])))
-    typed = {n: read_staged(spark, s, schemas.COMMERCE_TABLES[n].schema) for n, s in staged.items()}
-    for name in COMMERCE_ORDER:
-        check_keys(schemas.COMMERCE_TABLES[name], typed[name], typed)
     for name in COMMERCE_ORDER:
         publish(spark, staged[name])
     rows = [(name, staged[name].rows) for name in COMMERCE_ORDER]
