@@ -1,3 +1,5 @@
+"""Reading the source tables of a data folder under their declared schemas."""
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession

@@ -28,9 +28,20 @@ COMMERCE_ORDER = ["shop_customers", "shop_orders", "shop_items"]
 
 def conform(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Select the table's columns in declared order, renamed by ``mapping`` (target -> source)
-    and cast to their declared types. Under ANSI mode a value that does not convert fails."""
+    and converted to their declared types; a value that does not convert becomes NULL here
+    and is caught by ``unconvertible``."""
     mapping = mapping or {}
-    return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    return df.select(*[F.col(mapping.get(f.name, f.name)).try_cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def unconvertible(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """Source rows with a non-NULL value that does not convert to its declared type."""
+    mapping = mapping or {}
+    bad = F.lit(False)
+    for f in spec.schema.fields:
+        src = F.col(mapping.get(f.name, f.name))
+        bad = bad | (src.isNotNull() & src.try_cast(f.dataType).isNull())
+    return df.filter(bad)
 
 
 def check_keys(spec: schemas.TableSpec, df: DataFrame, parents: Mapping[str, DataFrame]) -> None:
@@ -55,6 +66,7 @@ def load_table(
     failure the table keeps its earlier contents.
     """
     spark = df.sparkSession
+    assert_no_rows(unconvertible(df, spec, mapping), f"{spec.name}: values that do not convert to the declared types")
     typed = conform(df, spec, mapping)
     check_keys(spec, typed, parents or {})
     staged = stage(typed, table_dir)
@@ -127,6 +139,7 @@ def append_table(
     its primary key checked within the batch and against the stored keys; any violation
     refuses the whole batch and leaves the table as it was. Returns rows appended.
     """
+    assert_no_rows(unconvertible(df, spec, mapping), f"{spec.name}: values that do not convert to the declared types")
     batch = conform(df, spec, mapping)
     for fk in spec.foreign_keys:
         bad = fk_violations(batch.select(fk.column), (parents or {})[fk.parent], fk.column, fk.parent_column)

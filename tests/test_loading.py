@@ -150,3 +150,12 @@ def test_raw_landing_with_line_breaks(spark, scratch):
     write_csv(raw, f"{scratch}/raw_csv")
     landed = read_table(spark, land_raw(spark, f"{scratch}/raw_csv", f"{scratch}/landed", multi_line=True), schemas.RAW_LISTINGS)
     assert rows(landed) == rows(raw)
+
+
+def test_load_table_refuses_unconvertible_values(spark, scratch):
+    from kestrel.jobs.loading import load_table
+
+    src = spark.createDataFrame([("1", "10.5", None, "Queens"), ("x2", "3", None, "Bronx")], "lid string, p string, d string, g string")
+    mapping = {"id": "lid", "price": "p", "service_fee": "p", "last_review": "d", "neighbourhood_group": "g"}
+    with pytest.raises(ConstraintViolation):
+        load_table(src, schemas.LISTINGS_SPEC, f"{scratch}/t", mapping=mapping)
