@@ -528,6 +528,16 @@ def layout_skip_report(
     return grouped.withColumn("needed", F.coalesce(needed, F.lit(False)))
 
 
+
+def file_skip_report(df: DataFrame, start="2018-01-01", end="2019-01-01", ts: str = TS) -> DataFrame:
+    """Per data file of a file-backed DataFrame: rows, time range of ``ts`` and whether
+    ``[start, end)`` needs the file. Predicts file skipping for a laid-out table."""
+    grouped = df.select(F.col("_metadata.file_path").alias("file_path"), ts).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min(ts).alias("min_time"), F.max(ts).alias("max_time")
+    )
+    needed = (F.col("max_time") >= ts_literal(start)) & (F.col("min_time") < ts_literal(end))
+    return grouped.withColumn("needed", F.coalesce(needed, F.lit(False)))
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each report returns, over views named after
 # the source tables. Tests run it next to the Spark plans and compare the rows.

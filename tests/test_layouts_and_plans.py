@@ -128,3 +128,17 @@ def test_price_quantiles_rank_error(spark):
             lo = sum(1 for p in ps if p < v)
             hi = sum(1 for p in ps if p <= v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_file_skip_report_names_the_files_a_range_reads(spark, scratch):
+    data = scale_dir("sf0.01")
+    _, orders, _ = shop(spark, data)
+    write_date_layout(orders, f"{scratch}/by_date")
+    laid = read_table(spark, f"{scratch}/by_date")
+    report = cp.file_skip_report(laid, "2018-01-01", "2019-01-01").collect()
+    assert sum(r.row_count for r in report) == orders.count()
+    needed = {r.file_path for r in report if r.needed}
+    assert needed and len(needed) < len(report)
+    in_range = laid.filter("order_purchase_timestamp >= '2018-01-01' AND order_purchase_timestamp < '2019-01-01'")
+    touched = {r.f for r in in_range.select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
+    assert touched == needed
