@@ -6,8 +6,9 @@ its current survivor (least price, fee, date, region, NULLs last; raw text break
 For every id touched by a micro-batch the operator emits the new survivor and how the
 outcome counts change, so that
 
-* the **listings table** is an append-only change log of survivors per id, read by
-  keeping each id's newest change whose outcome is ``loaded``; and
+* the **listings table** is derived from an append-only change log of survivors per id by
+  keeping each id's newest change whose outcome is ``loaded`` (``publish_listings`` writes
+  it as a plain table); and
 * the **quality report** is the sum of all emitted count changes; and
 * the **rejected records** log holds every record the moment it is rejected, with its
   outcome: early rejects on arrival, losing candidates, and survivors displaced later.
@@ -159,7 +160,7 @@ def current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = read_table(spark, f"{out_dir}/survivor_changes")
     newest = dedup_by_key(changes, ["id"], [-F.col("batch_id")])
     return newest.filter(F.col("outcome") == "loaded").select(
-        F.col("id").cast("bigint").alias("id"), "price", "service_fee", "last_review", "neighbourhood_group"
+        F.col("id").try_cast("bigint").alias("id"), "price", "service_fee", "last_review", "neighbourhood_group"
     )
 
 
@@ -171,12 +172,20 @@ def current_quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every record rejected so far (raw text) with the outcome it had when it was rejected.
+    """Every record not loaded so far, as raw text, with its outcome.
 
-    A survivor later displaced by a better record appears here as ``duplicate``; a survivor
-    dated 2024 or later stays in the survivor log with outcome ``future_date``.
+    Records rejected on arrival or as losing duplicates come from the rejected log; current
+    survivors dated 2024 or later are added as ``future_date``. The result matches the
+    batch quarantine of the same input.
     """
-    return read_table(spark, f"{out_dir}/rejected")
+    raw_cols = ["id"] + RAW_KEEP
+    logged = read_table(spark, f"{out_dir}/rejected").select(*raw_cols, "outcome")
+    changes = read_table(spark, f"{out_dir}/survivor_changes")
+    newest = dedup_by_key(changes, ["id"], [-F.col("batch_id")])
+    future = newest.filter(F.col("outcome") == "future_date").select(
+        "id", *[F.col("raw_" + c).alias(c) for c in RAW_KEEP], "outcome"
+    )
+    return logged.unionByName(future)
 
 
 def publish_listings(spark: SparkSession, out_dir: str) -> DataFrame:

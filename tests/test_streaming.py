@@ -107,10 +107,7 @@ def test_listings_stream_logs_every_rejected_record(spark, scratch):
     stream = file_stream(spark, f"{scratch}/inbox", schemas.RAW_LISTINGS, max_files_per_trigger=1)
     run(sl.start_clean_listings(stream, f"{scratch}/out", f"{scratch}/ckpt"))
     logged = sl.rejected_records(spark, f"{scratch}/out")
-    future = read_table(spark, f"{scratch}/out/survivor_changes")
-    counts = {r.outcome: r["count"] for r in logged.groupBy("outcome").count().collect()}
-    report = {r.metric: r.value for r in lp.ListingsCleaning(raw).quality_report().collect()}
-    for m in ("null_amount", "null_location", "duplicate"):
-        assert counts.get(m, 0) == report[m]
-    assert logged.count() + sl.current_listings(spark, f"{scratch}/out").count() + report["future_date"] == raw.count()
-    assert future.count() > 0
+    batch = lp.ListingsCleaning(raw)
+    assert rows(logged.collect()) == rows(batch.rejects().collect())
+    report = {r.metric: r.value for r in batch.quality_report().collect()}
+    assert logged.count() + sl.current_listings(spark, f"{scratch}/out").count() == raw.count() == sum(report.values())
