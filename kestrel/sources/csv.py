@@ -31,14 +31,17 @@ def read_csv(
     header: bool = True,
     timestamp_format: str = TIMESTAMP_FORMAT,
     multi_line: bool = False,
+    quote: str = '"',
 ) -> DataFrame:
     """Typed read of a CSV: columns by position under ``schema``, failing on bad fields.
 
     ``multi_line`` allows line breaks inside quoted fields; it stops Spark from splitting a
-    file across tasks, so it is off unless the data needs it.
+    file across tasks, so it is off unless the data needs it. ``quote=""`` treats quote
+    characters as data.
     """
+    quoting = {"quote": quote, "escape": quote} if quote else {"quote": "\u0000", "escape": "\u0000"}
     return (
-        spark.read.options(**{**_COMMON, "sep": sep, "encoding": encoding, "header": str(header).lower()})
+        spark.read.options(**{**_COMMON, **quoting, "sep": sep, "encoding": encoding, "header": str(header).lower()})
         .option("mode", "FAILFAST")
         .option("nullValue", _READ_NULL_MARKER)
         .option("enforceSchema", "true")

@@ -159,3 +159,13 @@ def test_load_table_refuses_unconvertible_values(spark, scratch):
     mapping = {"id": "lid", "price": "p", "service_fee": "p", "last_review": "d", "neighbourhood_group": "g"}
     with pytest.raises(ConstraintViolation):
         load_table(src, schemas.LISTINGS_SPEC, f"{scratch}/t", mapping=mapping)
+
+
+def test_quotes_can_be_data(spark, scratch):
+    path = os.path.join(scratch, "nq.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n")
+        fh.write('c1,"u1",01151,city,SP\n')
+    quoted = read_csv(spark, path, schemas.SHOP_CUSTOMERS).first()
+    literal = read_csv(spark, path, schemas.SHOP_CUSTOMERS, quote="").first()
+    assert quoted.customer_unique_id == "u1" and literal.customer_unique_id == '"u1"'
