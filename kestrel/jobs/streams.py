@@ -18,6 +18,11 @@ from kestrel.streaming import listings as sl
 from kestrel.streaming.sources import file_stream
 
 
+def _table_name(work_dir: str, what: str) -> str:
+    """A catalog name unique to one run's work folder."""
+    return f"kestrel_{what}_{work_dir.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -29,7 +34,7 @@ def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFram
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders")
+    static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders", "order_id", _table_name(work, "state_orders"))
     _run(sc.start_revenue_by_state_year(lines, static, f"{work}/revenue", f"{work}/checkpoint"))
     return read_table(spark, f"{work}/revenue")
 
@@ -39,7 +44,7 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers")
+    static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers", "order_id", _table_name(work, "order_customers"))
     _run(sc.start_order_lines(lines, static, f"{work}/order_lines", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/order_lines")
 

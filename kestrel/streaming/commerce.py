@@ -2,8 +2,8 @@
 
 Both queries are stream-static inner joins; lines whose order or customer is missing never
 match. The static side -- orders joined to their customers, one narrow row per order -- is
-written once per run (``prepare_static``), so each micro-batch joins its lines to one
-table instead of re-joining orders and customers.
+written once per run (``prepare_static``), bucketed by ``order_id``, so each micro-batch
+joins its lines to one table without re-joining orders and customers or re-shuffling them.
 """
 
 from __future__ import annotations
@@ -16,10 +16,20 @@ from kestrel.plans import commerce as plan
 from kestrel.streaming.batches import replace_with
 
 
-def prepare_static(static: DataFrame, path: str) -> DataFrame:
-    """Write the static side of a stream-static join once and read it back."""
-    static.write.mode("errorifexists").parquet(path)
-    return static.sparkSession.read.schema(static.schema).parquet(path)
+def prepare_static(static: DataFrame, path: str, key: str | None = None, table_name: str | None = None) -> DataFrame:
+    """Write the static side of a stream-static join once and read it back.
+
+    With ``key`` and ``table_name`` the copy is a catalog table bucketed by ``key``: each
+    micro-batch is then shuffled into those buckets and joined without moving the static
+    side again, however many batches run.
+    """
+    if key is None or table_name is None:
+        static.write.mode("errorifexists").parquet(path)
+        return static.sparkSession.read.schema(static.schema).parquet(path)
+    from kestrel.sources.layout import write_key_layout
+
+    write_key_layout(static, table_name, path, key, static.columns)
+    return static.sparkSession.table(table_name)
 
 
 def order_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
