@@ -104,10 +104,10 @@ def read_date_layout(
 
 
 def _partitions_for(df: DataFrame) -> int:
-    """Output partitions for a layout: as many as the input has splits (one file-sized
-    piece each), and never fewer than the session's shuffle partitions."""
-    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, df.rdd.getNumPartitions())
+    """Output partitions for a layout: the session's shuffle partition count, which
+    ``kestrel.session.sizing_conf`` scales with the input volume. (Asking the DataFrame for
+    its partition count would run its upstream shuffles once just to find out.)"""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _to_dt(v) -> dt.datetime:
