@@ -23,6 +23,12 @@ def _table_name(work_dir: str, what: str) -> str:
     return f"kestrel_{what}_{work_dir.rstrip('/').rsplit('/', 1)[-1]}"
 
 
+def _forget(spark: SparkSession, table_name: str) -> None:
+    """Remove this run's catalog entry for its static side; the table is external, so its
+    files stay where the run wrote them."""
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -34,8 +40,10 @@ def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFram
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders", "order_id", _table_name(work, "state_orders"))
+    name = _table_name(work, "state_orders")
+    static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders", "order_id", name)
     _run(sc.start_revenue_by_state_year(lines, static, f"{work}/revenue", f"{work}/checkpoint"))
+    _forget(spark, name)
     return read_table(spark, f"{work}/revenue")
 
 
@@ -44,8 +52,10 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, orders, _ = shop(spark, data_dir)
     lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
     work = new_work_dir(spark, "streams")
-    static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers", "order_id", _table_name(work, "order_customers"))
+    name = _table_name(work, "order_customers")
+    static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers", "order_id", name)
     _run(sc.start_order_lines(lines, static, f"{work}/order_lines", f"{work}/checkpoint"))
+    _forget(spark, name)
     return spark.read.parquet(f"{work}/order_lines")
 
 
