@@ -13,9 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
 
-from kestrel.llm.common import map_slices
+from kestrel.llm.common import map_slices, staged
 
 #: labelled documents that the chain is fitted on; a larger set of labels is sampled
 FIT_ROWS = 12_000
@@ -49,9 +49,9 @@ class Link:
 
 def _telling(rows: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     """Numbers of the words whose presence depends most on the label, by the chi-squared statistic."""
-    flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
-    label = np.repeat(labels, [len(r) for r in rows])
-    have, positive = np.bincount(flat, minlength=size), np.bincount(flat, weights=label, minlength=size)
+    flat = np.concatenate(rows)
+    have = np.bincount(flat, minlength=size)
+    positive = np.bincount(flat, weights=np.repeat(labels, [len(r) for r in rows]), minlength=size)
     expected = have * labels.mean()
     score = (positive - expected) ** 2 / np.maximum(expected * (1 - have / len(rows)), 1e-9)
     score[have < LEAST_DOCUMENTS] = 0
@@ -68,11 +68,12 @@ def _fit(rows: list[np.ndarray], before: np.ndarray, labels: np.ndarray, vocabul
         features[i, at[at >= 0]] = 1
     features[:, len(chosen) : -1] = before / 4
     features[:, -1] = 1
-    weights, ahead = np.zeros(features.shape[1]), np.zeros(features.shape[1])
+    labels = labels.astype(np.float32)
+    weights, ahead = np.zeros((2, features.shape[1]), np.float32)
     for step in range(STEPS):  # accelerated gradient descent
-        slope = features.T @ (_logistic(features @ ahead) - labels) / len(labels) + DECAY * ahead
-        following = ahead - RATE * slope
-        ahead = following + step / (step + 3) * (following - weights)
+        slope = features.T @ (_logistic(features @ ahead) - labels) / np.float32(len(labels)) + np.float32(DECAY) * ahead
+        following = ahead - np.float32(RATE) * slope
+        ahead = following + np.float32(step / (step + 3)) * (following - weights)
         weights = following
     return Link(dict(zip((vocabulary[c] for c in chosen), weights.tolist())), weights[len(chosen) : -1] / 4, float(weights[-1]))
 
@@ -110,12 +111,25 @@ def chain_probabilities(links: list[Link], words: set[str]) -> list[float]:
 
 
 def labelled_words(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """``(words, label)`` of up to about ``FIT_ROWS`` labelled documents."""
+    """``(words, toxic)`` of up to about ``FIT_ROWS`` labelled documents."""
     labels = labels.select(id_col, F.col(label_col).alias("label")).where(f"{id_col} is not null and label is not null")
     sample = labels.sample(min(1.0, FIT_ROWS / max(labels.count(), 1)), seed=7).groupBy(id_col).agg(F.max("label").alias("label"))
-    schema = StructType([StructField("words", ArrayType(StringType())), StructField("label", DoubleType())])
-    joined = documents.select(id_col, text_col).join(F.broadcast(sample), id_col).select(text_col, F.col("label").cast("double"))
-    return map_slices(joined, lambda: lambda texts, given: ([sorted(words_of(t)) for t in texts], given), schema)
+    schema = StructType([StructField("words", ArrayType(StringType())), StructField("toxic", BooleanType())])
+    joined = documents.select(id_col, text_col).join(F.broadcast(sample), id_col).select(text_col, F.col("label") > 0)
+    return staged(map_slices(joined, lambda: lambda texts, toxic: ([sorted(words_of(t)) for t in texts], toxic), schema), "labelled-words")
+
+
+def telling_words(labelled: DataFrame, categories: list[str]) -> list[str]:
+    """The words that say most about each category, ``MODEL_WORDS`` for each at most, by the chi-squared statistic."""
+    sums = [F.sum(F.col(c).cast("double")).alias(c) for c in categories]
+    total = labelled.agg(F.count(F.lit(1)).alias("n"), *sums).first()
+    counts = labelled.select(F.explode("words").alias("word"), *categories).groupBy("word").agg(F.count(F.lit(1)).alias("have"), *sums)
+    counts, chosen = counts.where(F.col("have") >= LEAST_DOCUMENTS), set()
+    for c in categories:
+        expected = F.col("have") * (total[c] / total["n"])
+        score = (F.col(c) - expected) ** 2 / (expected * (1 - F.col("have") / total["n"]) + 1e-9)
+        chosen.update(r["word"] for r in counts.orderBy(score.desc(), "word").limit(MODEL_WORDS).select("word").collect())
+    return sorted(chosen)
 
 
 def classify(
@@ -127,16 +141,21 @@ def classify(
     category if it is toxic and has one of the category's words, and to the last one,
     ``label_col``, if it is toxic at all. Returns the id, a column for each category and one
     named ``score`` for the last. Null texts have no words. Repeated rows are kept. Without
-    labels of both kinds all probabilities are null.
+    labels of both kinds, or words that several labelled documents have, all probabilities are null.
     """
-    rows = labelled_words(documents, labels, id_col, text_col, label_col).collect()
-    toxic = np.array([r["label"] > 0 for r in rows], bool)
     names = [*categories, "score"]
-    if not toxic.any() or toxic.all():
-        return documents.select(id_col, *[F.lit(None).cast("double").alias(n) for n in names])
-    texts = [set(r["words"]) for r in rows]
-    given = [[t and not words.isdisjoint(named) for t, words in zip(toxic, texts)] for named in categories.values()]
-    links = fit_chain(texts, np.column_stack([*given, toxic]))
+    nothing = documents.select(id_col, *[F.lit(None).cast("double").alias(n) for n in names])
+    labelled = labelled_words(documents, labels, id_col, text_col, label_col)
+    if len(labelled.select("toxic").distinct().collect()) < 2:
+        return nothing
+    named = {c: F.col("toxic") & F.arrays_overlap("words", F.array(*map(F.lit, words))) for c, words in categories.items()}
+    labelled = labelled.select("words", *[flag.alias(c) for c, flag in named.items()], F.col("toxic").alias("score"))
+    vocabulary = telling_words(labelled, names)
+    if not vocabulary:
+        return nothing
+    known = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
+    rows = labelled.select(known.alias("words"), *names).collect()
+    links = fit_chain([set(r["words"]) for r in rows], np.array([[r[n] for n in names] for r in rows]))
 
     def apply(ids, texts):
         return ids, *zip(*[chain_probabilities(links, words_of(t)) for t in texts])
