@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import schemas
-from kestrel.jobs.common import shop
+from kestrel.jobs.common import shop, table_path
 from kestrel.session import new_work_dir
 from kestrel.sources.tables import read_table
 from kestrel.streaming import commerce as sc
 from kestrel.streaming import listings as sl
-from kestrel.streaming.sources import file_stream
+from kestrel.streaming.sources import table_stream
 
 
 def _table_name(work_dir: str, what: str) -> str:
@@ -38,7 +38,7 @@ def _run(query) -> None:
 def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue per state and year kept current while order lines stream in."""
     customers, orders, _ = shop(spark, data_dir)
-    lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
+    lines = table_stream(spark, table_path(data_dir, "shop_items"), schemas.SHOP_ITEMS)
     work = new_work_dir(spark, "streams")
     name = _table_name(work, "state_orders")
     static = sc.prepare_static(sc.state_orders(customers, orders), f"{work}/state_orders", "order_id", name)
@@ -50,7 +50,7 @@ def stream_revenue_by_state_year(spark: SparkSession, data_dir: str) -> DataFram
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines streamed in, enriched with order and customer attributes, appended once."""
     customers, orders, _ = shop(spark, data_dir)
-    lines = file_stream(spark, data_dir, schemas.SHOP_ITEMS, "shop_items.parquet")
+    lines = table_stream(spark, table_path(data_dir, "shop_items"), schemas.SHOP_ITEMS)
     work = new_work_dir(spark, "streams")
     name = _table_name(work, "order_customers")
     static = sc.prepare_static(sc.order_customers(customers, orders), f"{work}/order_customers", "order_id", name)
@@ -60,7 +60,7 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listings_stream(spark: SparkSession, data_dir: str) -> str:
-    raw = file_stream(spark, data_dir, schemas.RAW_LISTINGS, "raw_listings.parquet")
+    raw = table_stream(spark, table_path(data_dir, "raw_listings"), schemas.RAW_LISTINGS)
     work = new_work_dir(spark, "streams")
     _run(sl.start_clean_listings(raw, f"{work}/listings", f"{work}/checkpoint"))
     return f"{work}/listings"
@@ -78,7 +78,7 @@ def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_orders_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order counts per status from an out-of-order order stream, late rows dropped."""
-    orders = file_stream(spark, data_dir, schemas.SHOP_ORDERS, "shop_orders.parquet")
+    orders = table_stream(spark, table_path(data_dir, "shop_orders"), schemas.SHOP_ORDERS)
     work = new_work_dir(spark, "streams")
     _run(sc.start_daily_orders(orders, f"{work}/daily_orders", f"{work}/checkpoint"))
     return sc.current_daily_orders(spark, f"{work}/daily_orders")

@@ -18,3 +18,15 @@ def file_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet table at ``path``: a folder of part files, or one file.
+
+    Spark streams folders only, so a single file is streamed from the folder that holds it.
+    """
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return file_stream(spark, folder, schema, name, max_files_per_trigger)
