@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from kestrel.functions._util import as_col
 
 # Accepted review-date shapes: month-first with 1-2 digit month and day, and ISO.
-MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _ymd(text: Column) -> tuple[Column, Column, Column, Column, Column]:

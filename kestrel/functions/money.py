@@ -17,8 +17,8 @@ from kestrel.functions._util import as_col
 # Characters removed from money text before parsing: the dollar sign and the thousands comma.
 MONEY_NOISE = "$,"
 
-# Shape a stripped money value must have: sign, digits, at most one point, one digit at least.
-MONEY_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# Shape a stripped money value must have: sign, digits, at most one point, one digit at least. (\z: `$` would also match before a final line break.)
+MONEY_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def strip_chars(col: Column | str, chars: str = MONEY_NOISE) -> Column:

@@ -9,8 +9,7 @@ from kestrel.functions._util import as_col
 def normalise_city(col: Column | str) -> Column:
     """Trim surrounding white space and lower-case (Unicode, accents kept); empty gives NULL.
 
-    ``\\s`` in Java regular expressions covers ASCII white space; the non-breaking space is
-    added explicitly because scraped text carries it.
+    White space is that of Java's ``\\s`` and of Unicode's separators, such as wide and non-breaking spaces.
     """
-    c = F.lower(F.regexp_replace(as_col(col), r"^[\s ]+|[\s ]+$", ""))
+    c = F.lower(F.regexp_replace(as_col(col), r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+\z", ""))
     return F.when(c != "", c)
