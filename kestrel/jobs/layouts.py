@@ -75,6 +75,13 @@ def restore_original_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEMS_TABLE = "kestrel_items_by_order"
+
+
+def _items_table(work_dir: str) -> str:
+    """A catalog name of one run's own, so that runs at the same time don't replace each other's table."""
+    return f"{ITEMS_TABLE}_{work_dir.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 ITEM_LAYOUT_COLUMNS = ["order_id", "order_item_id", "price"]
 ORDER_YEAR = "part_order_year"
 
@@ -119,8 +126,9 @@ def layout_orders_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_items_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bucketed key layout of order lines and return it read back in full."""
     _, orders, items = shop(spark, data_dir)
-    write_lines_layout(items, orders, f"{new_work_dir(spark, 'layouts')}/items_by_order")
-    return read_lines_layout(spark)
+    work = new_work_dir(spark, "layouts")
+    write_lines_layout(items, orders, f"{work}/items_by_order", _items_table(work))
+    return read_lines_layout(spark, _items_table(work))
 
 
 def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +137,11 @@ def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFra
     customers, orders, items = shop(spark, data_dir)
     run_concurrently(
         lambda: write_date_layout(orders, f"{work}/orders_by_date"),
-        lambda: write_lines_layout(items, orders, f"{work}/items_by_order"),
+        lambda: write_lines_layout(items, orders, f"{work}/items_by_order", _items_table(work)),
     )
     start, end = "2018-01-01", "2019-01-01"
     laid_orders = read_date_layout(spark, f"{work}/orders_by_date", plan.DELIVERED, start, end)
-    laid_lines = read_lines_layout(spark, ITEMS_TABLE, start, end)
+    laid_lines = read_lines_layout(spark, _items_table(work), start, end)
     return plan.revenue_for_period(customers, laid_orders, laid_lines, start, end)
 
 

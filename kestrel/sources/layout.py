@@ -92,7 +92,8 @@ def read_date_layout(
     if status is not None:
         wanted["order_status"] = status
     for col, value in wanted.items():
-        df = df.filter((F.col(PART + col) == F.lit(value)) & (F.col(col) == F.lit(value)))
+        folder = F.col(PART + col).isNull() if value in (None, "") else F.col(PART + col) == F.lit(value)
+        df = df.filter(folder & F.col(col).eqNullSafe(F.lit(value)))
     if start is not None or end is not None:
         first, last = year_bounds(start, end)
         if first is not None:
@@ -139,16 +140,19 @@ def write_key_layout(
 
     Each version goes to a new folder under ``table_dir``; the catalog entry is re-pointed
     to it (an external table, so re-pointing never deletes data). Rows are hashed into
-    buckets with the same function Spark uses for joins, one writer task per bucket.
+    buckets with the same function Spark uses for joins, one writer task per bucket. Rows
+    without a key share a bucket, but are written by as many tasks as their size needs.
     ``partition_by`` adds folder columns (for example the year of the parent row), so a
     filtered reader lists only the folders it needs and still joins bucket by bucket.
     """
     spark = df.sparkSession
-    n = buckets or _partitions_for(df)
+    n = buckets or min(_partitions_for(df), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     path = f"{table_dir}/data/{new_version()}"
     if spark.catalog.tableExists(table_name):
         spark.sql(f"DROP TABLE {table_name}")
-    writer = df.select(*columns, *(partition_by or [])).repartition(n, key).write
+    rows = df.select(*columns, *(partition_by or []))
+    keyless = rows.where(F.col(key).isNull()).hint("rebalance")
+    writer = rows.where(F.col(key).isNotNull()).repartition(n, key).unionByName(keyless).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     (
