@@ -32,12 +32,16 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     """Clean ``raw`` and publish ``listings`` (and, unless turned off, ``listing_rejects`` and
     ``quality_report``) under ``out_dir``.
 
-    The per-id survivors are computed once and kept as Parquet in ``out_dir/_survivors``;
+    With several outputs the raw table is read and parsed once, into ``out_dir/_rows``. The
+    per-id survivors are computed once and kept as Parquet in ``out_dir/_survivors``;
     the ids of the rows to load are checked there (non-NULL integers, one row each) before
     any output is written, and every output is then derived from the same survivors.
     """
     spark = raw.sparkSession
-    cleaning = plan.ListingsCleaning(raw).materialize_survivors(f"{out_dir}/_survivors")
+    cleaning = plan.ListingsCleaning(raw)
+    if with_rejects or with_quality:
+        cleaning.materialize_rows(f"{out_dir}/_rows")
+    cleaning.materialize_survivors(f"{out_dir}/_survivors")
     out = ListingsOutput(f"{out_dir}/listings", f"{out_dir}/listing_rejects", f"{out_dir}/quality_report")
     listings = cleaning.listings()
     assert_no_rows(
@@ -47,7 +51,7 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     if with_rejects:
         tasks.append(lambda: stage(cleaning.rejects(), out.rejects_dir))
     if with_quality:
-        tasks.append(lambda: stage(cleaning.quality_report().coalesce(1), out.quality_dir))
+        tasks.append(lambda: stage(cleaning.quality_report().repartition(1), out.quality_dir))
     for staged in run_concurrently(*tasks):
         publish(spark, staged)
     return out

@@ -29,7 +29,7 @@ from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, perc
 from kestrel.operators.cleaning import dedup_by_key, delete_where, drop_null_rows, recode_expr
 from kestrel.operators.numbering import number_rows_balanced, running_count_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
-from kestrel.operators.ranking import sort_bounded, top_n
+from kestrel.operators.ranking import top_n
 
 # Region typo corrections, applied on exact match only.
 REGION_CORRECTIONS = {"brookln": "Brooklyn", "manhatan": "Manhattan"}
@@ -111,6 +111,18 @@ class ListingsCleaning:
         self.tagged = _with_parsed(raw, corrections)
         self.survivors = _survivors(self.tagged)
 
+    def materialize_rows(self, path: str) -> "ListingsCleaning":
+        """Write the parsed rows with their row ids once, at ``path``, and derive everything from there.
+
+        Row ids come from the position in the input's splits, which depend on how many cores
+        read it. Once written, they are the same for every output. ``path`` must be a new folder
+        on storage every executor can read.
+        """
+        self.tagged.write.mode("errorifexists").parquet(path)
+        self.tagged = self.tagged.sparkSession.read.schema(self.tagged.schema).parquet(path)
+        self.survivors = _survivors(self.tagged)
+        return self
+
     def materialize_survivors(self, path: str) -> "ListingsCleaning":
         """Write the survivors once as Parquet at ``path`` and read them from there.
 
@@ -291,7 +303,7 @@ def region_stats(listings: DataFrame) -> DataFrame:
             F.sum("price").cast("decimal(15,2)").alias("market_volume"),
         )
     )
-    return sort_bounded(stats, F.col("avg_price").desc_nulls_last())
+    return stats.orderBy(F.col("avg_price").desc_nulls_last())
 
 
 def yearly_trend(listings: DataFrame) -> DataFrame:
@@ -301,7 +313,7 @@ def yearly_trend(listings: DataFrame) -> DataFrame:
         .groupBy(F.col("neighbourhood_group").alias("region"), F.year("last_review").alias("review_year"))
         .agg(F.count(F.lit(1)).alias("listing_count"), money_mean("price").alias("avg_price"))
     )
-    return sort_bounded(trend, F.col("review_year").desc_nulls_last())
+    return trend.orderBy(F.col("review_year").desc_nulls_last())
 
 
 def period_loss(listings: DataFrame, base_year: int = 2019, compare_year: int = 2020) -> DataFrame:
@@ -314,7 +326,7 @@ def period_loss(listings: DataFrame, base_year: int = 2019, compare_year: int =
         [base_year, compare_year],
         [base, cmp_],
     )
-    return sort_bounded(counts.withColumn("loss_pct", percent_loss(base, cmp_, 2, 10)), F.col("loss_pct").desc_nulls_last())
+    return counts.withColumn("loss_pct", percent_loss(base, cmp_, 2, 10)).orderBy(F.col("loss_pct").desc_nulls_last())
 
 
 def yoy_listing_count_by_region(trend: DataFrame) -> DataFrame:
