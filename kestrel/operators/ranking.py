@@ -23,13 +23,3 @@ def top_n(
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by) if partition_by else Window.orderBy(*order_by)
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= n)
-
-
-def sort_bounded(df: DataFrame, *order: Column) -> DataFrame:
-    """Total order for a result whose size is bounded by a few dimension values.
-
-    Reports keyed by state, year or region have at most thousands of rows whatever the
-    input volume. Sorting them in one partition skips the sampling pass a range-partitioned
-    ``orderBy`` needs; large results keep using ``orderBy``.
-    """
-    return df.coalesce(1).sortWithinPartitions(*order)

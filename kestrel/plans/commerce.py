@@ -25,7 +25,7 @@ from kestrel.functions.dates import in_period, ts_literal
 from kestrel.functions.numeric import div_half_up, half_up_sql, percent_change
 from kestrel.functions.text import normalise_city
 from kestrel.operators.profiling import pivot_count, value_counts
-from kestrel.operators.ranking import sort_bounded, top_n
+from kestrel.operators.ranking import top_n
 
 DELIVERED = "delivered"
 TS = "order_purchase_timestamp"
@@ -116,7 +116,7 @@ def revenue_by_state_year(
         .groupBy("customer_state", "purchase_year")
         .agg(F.count("order_item_id").alias("total_items"), F.sum("price").alias("total_revenue"))
     )
-    return sort_bounded(grouped, F.col("total_revenue").desc_nulls_last())
+    return grouped.orderBy(F.col("total_revenue").desc_nulls_last())
 
 
 def revenue_for_period(
@@ -494,16 +494,16 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 def duplicate_item_lines(items: DataFrame) -> DataFrame:
     """(order, line number) pairs reported by several rows, and whether those rows are identical.
 
-    Rows are identical exactly when the least and greatest whole-row values agree, which
-    needs only partial min/max aggregates rather than a distinct count.
+    Rows are counted by all their columns first and then by key: identical rows leave one count.
     """
-    row = F.struct(*[F.col(c) for c in items.columns])
     return (
         items.filter(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
+        .groupBy(*items.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("order_id", "order_item_id")
-        .agg(F.count(F.lit(1)).alias("repeat_count"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+        .agg(F.sum("copies").alias("repeat_count"), F.count(F.lit(1)).alias("versions"))
         .filter(F.col("repeat_count") > 1)
-        .select("order_id", "order_item_id", "repeat_count", F.col("lo").eqNullSafe(F.col("hi")).alias("identical_rows"))
+        .select("order_id", "order_item_id", "repeat_count", (F.col("versions") == 1).alias("identical_rows"))
     )
 
 

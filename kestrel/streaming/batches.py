@@ -22,4 +22,4 @@ def append_once(batch: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def replace_with(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     """Publish a micro-batch's rows as the whole table (for complete-mode results)."""
-    publish(batch.sparkSession, stage(batch.coalesce(1), table_dir), tag=f"batch-{batch_id}")
+    publish(batch.sparkSession, stage(batch.repartition(1), table_dir), tag=f"batch-{batch_id}")
