@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from kestrel.session import build_session
 
-    spark = build_session(args.master or "local[*]", f"kestrel-{args.job}") if args.master else build_session(app_name=f"kestrel-{args.job}")
+    spark = build_session(args.master, f"kestrel-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

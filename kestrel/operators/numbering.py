@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators.cleaning import sort_keys
+from kestrel.session import checkpoint_root
 
 _PID = "__part"
 _SEQ = "__seq"
@@ -133,6 +134,7 @@ def running_count_balanced(
         T.StructField(_LOCAL, T.LongType()),
         T.StructField(_FIRST, T.BooleanType()),
     ]
+    checkpoint_root(spark)
     local = ranged.mapInArrow(lambda it: _running_sums(key, it), T.StructType(ranged.schema.fields + extra)).checkpoint(eager=True)
 
     stats = (

@@ -41,9 +41,14 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 128 * 1024**2, min_part
     }
 
 
-def build_session(master: str = "local[*]", app_name: str = "kestrel", conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with adaptive execution and skew-join handling on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "kestrel", conf: dict | None = None) -> SparkSession:
+    """Create or reuse a session with adaptive execution and skew-join handling on.
+
+    Without ``master`` the one that the job was submitted with stays in force.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
