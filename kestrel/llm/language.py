@@ -113,7 +113,8 @@ def identify(
     top = F.array_max("evidence")
     share = 1 / F.aggregate("evidence", F.lit(0.0), lambda a, e: a + F.exp(e - top))
     names = F.array(*map(F.lit, languages))
-    return joined.select(*id_cols, F.element_at(names, F.array_position("evidence", top).cast("int")).alias("language"), share.alias("probability"))
+    likeliest = F.when(F.col("letters").isNotNull(), F.element_at(names, F.array_position("evidence", top).cast("int")))
+    return joined.select(*id_cols, likeliest.alias("language"), share.alias("probability"))
 
 
 def host_of(url: Column) -> Column:
