@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     node with very many edges is split like any other skewed join key. Loops and edges with
     a null end are ignored; an empty edge table gives an empty result.
     """
-    edges = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v")
+    edges = staged(edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u <> v"), "edges")
     before = None
     while True:
         edges = staged(_small_star(_large_star(edges)), "components")
