@@ -70,9 +70,14 @@ def _smoothed(counts: Column, parent: Column) -> Column:
 
 
 def identify(
-    texts: DataFrame, model: tuple[list[str], np.ndarray], id_cols: list[str], text_col: str = "text",
-    declared_col: str = "declared", host_col: str = "host", suffix_col: str = "suffix",
-) -> DataFrame:
+    texts: DataFrame,
+    model: tuple[list[str], np.ndarray],
+    id_cols: list[str],
+    text_col: str = "text",
+    declared_col: str = "declared",
+    host_col: str = "host",
+    suffix_col: str = "suffix",
+) -> DataFrame:
     """``id_cols``, ``language`` and its ``probability`` for every row of ``texts``.
 
     Null or unknown declarations, hosts and suffixes count as values of their own. A text that

@@ -90,7 +90,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         listed(F.col("base_labels")).alias("base_labels"), listed(F.concat("base_labels", detected)).alias("labels"), "score",
-    )
+    )
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Corpus operators against brute force on small made-up texts, odd rows included."""
 
-import hashlib
 import random
 import re
 from collections import Counter
