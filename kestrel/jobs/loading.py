@@ -74,15 +74,15 @@ def load_table(
     return staged.rows
 
 
-def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str) -> DataFrame:
+def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str, multi_line: bool = False) -> DataFrame:
     """Load the shop CSVs into typed tables under ``out_dir``; returns (table_name, row_count).
 
     Both primary keys and both foreign keys are checked on the parsed extracts before
     anything is written (the checks read only key columns). The three tables are then
-    staged -- a field that does not parse fails here -- and published together, so they
-    either all replace their earlier versions or none does.
+    staged -- a field that does not parse fails here -- and only then published, one after
+    the other. ``multi_line`` allows line breaks inside quoted fields.
     """
-    sources = {n: read_csv(spark, csv_paths[n], schemas.COMMERCE_TABLES[n].schema) for n in COMMERCE_ORDER}
+    sources = {n: read_csv(spark, csv_paths[n], schemas.COMMERCE_TABLES[n].schema, multi_line=multi_line) for n in COMMERCE_ORDER}
     for name in COMMERCE_ORDER:
         check_keys(schemas.COMMERCE_TABLES[name], sources[name], sources)
 
