@@ -59,21 +59,23 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/order_lines")
 
 
-def _listings_stream(spark: SparkSession, data_dir: str) -> str:
+def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings cleaned as records stream in; publishes the rejected records and the production table, which it returns."""
     raw = table_stream(spark, table_path(data_dir, "raw_listings"), schemas.RAW_LISTINGS)
     work = new_work_dir(spark, "streams")
-    _run(sl.start_clean_listings(raw, f"{work}/listings", f"{work}/checkpoint"))
-    return f"{work}/listings"
-
-
-def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings cleaned as records stream in; publishes and returns the current production table."""
-    return sl.publish_listings(spark, _listings_stream(spark, data_dir))
+    survivors = sl.start_clean_listings(raw, f"{work}/listings", f"{work}/checkpoint/survivors")
+    records = sl.start_record_log(raw, f"{work}/listings", f"{work}/checkpoint/records")
+    _run(survivors)
+    _run(records)
+    return sl.publish_listings(spark, f"{work}/listings")
 
 
 def stream_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of listing records per cleaning outcome while records stream in."""
-    return sl.current_quality_report(spark, _listings_stream(spark, data_dir))
+    raw = table_stream(spark, table_path(data_dir, "raw_listings"), schemas.RAW_LISTINGS)
+    work = new_work_dir(spark, "streams")
+    _run(sl.start_clean_listings(raw, f"{work}/listings", f"{work}/checkpoint"))
+    return sl.current_quality_report(spark, f"{work}/listings")
 
 
 def stream_daily_orders_late_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,16 +63,14 @@ def parse_listing_values(raw: DataFrame, corrections: Mapping[str, str] = REGION
 ROW_ID = "row_uid"
 
 
-def _with_parsed(raw: DataFrame, corrections: Mapping[str, str], row_ids: bool = True) -> DataFrame:
+def parsed_rows(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS) -> DataFrame:
     """Parsed columns next to the raw text they came from (``raw_*``) and the early outcome.
 
     ``row_uid`` identifies each raw row (input partition and position, stable for the same
-    input files), so a chosen survivor can be told apart from its identical copies. Streams,
-    which number nothing by position, leave it out.
+    input files), so a chosen survivor can be told apart from its identical copies.
     """
-    row_id = [F.monotonically_increasing_id().alias(ROW_ID)] if row_ids else []
     parsed = raw.select(
-        *row_id,
+        F.monotonically_increasing_id().alias(ROW_ID),
         F.col("id"),
         *[F.col(c).alias("raw_" + c) for c in RAW_KEEP],
         parse_money("price").alias("price"),
@@ -92,9 +90,7 @@ def _survivors(tagged: DataFrame) -> DataFrame:
     Raw text breaks ties between rows with equal parsed values, so the choice is repeatable.
     """
     remaining = drop_null_rows(tagged, ["price", "service_fee", "neighbourhood_group"])
-    order = survivor_order() + [F.col("raw_" + c) for c in RAW_KEEP]
-    if ROW_ID in tagged.columns:
-        order.append(F.col(ROW_ID))
+    order = survivor_order() + [F.col("raw_" + c) for c in RAW_KEEP] + [F.col(ROW_ID)]
     return dedup_by_key(remaining, ["id"], order)
 
 
@@ -103,12 +99,14 @@ def _is_future(cutoff_year: int) -> Column:
 
 
 class ListingsCleaning:
-    """The cleaning pipeline over one raw table, exposing each of its results lazily."""
+    """The cleaning pipeline over one raw table, exposing each of its results lazily.
+
+    Rows that ``parsed_rows`` has already made, and that were kept, are taken as they are.
+    """
 
     def __init__(self, raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS, cutoff_year: int = CUTOFF_YEAR):
-        self.raw = raw
         self.cutoff_year = cutoff_year
-        self.tagged = _with_parsed(raw, corrections)
+        self.tagged = raw if ROW_ID in raw.columns else parsed_rows(raw, corrections)
         self.survivors = _survivors(self.tagged)
 
     def materialize_rows(self, path: str) -> "ListingsCleaning":

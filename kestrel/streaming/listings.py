@@ -1,197 +1,111 @@
 """Listings cleaned continuously as scraped records arrive.
 
-Each record is parsed with the batch rules (money, date, region correction) by built-in
-expressions. Records that pass the early rules compete per id: the state of each id keeps
-its current survivor (least price, fee, date, region, NULLs last; raw text breaks ties).
-For every id touched by a micro-batch the operator emits the new survivor and how the
-outcome counts change, so that
-
-* the **listings table** is derived from an append-only change log of survivors per id by
-  keeping each id's newest change whose outcome is ``loaded`` (``publish_listings`` writes
-  it as a plain table); and
-* the **quality report** is the sum of all emitted count changes; and
-* the **rejected records** log holds every record the moment it is rejected, with its
-  outcome: early rejects on arrival, losing candidates, and survivors displaced later.
-
-A later record that beats the survivor turns the old survivor into a ``duplicate``; a
-survivor dated 2024 or later is ``future_date`` and absent from the table.
+Each record is parsed with the batch rules (money, date, region correction). Two streams over
+the same records, each with its own checkpoint, then keep everything current:
+
+* ``start_clean_listings`` keeps, for each id, the least record in the survivor order and how
+  many records had which outcome: one grouped aggregation with a small state per id. Every id
+  that a micro-batch touches is written to an append-only log of changes. An id's newest change
+  gives its row of the **listings table** and its share of the **quality report**.
+* ``start_record_log`` appends every parsed record to a log. The **rejected records** are settled
+  from it when asked for, since a later record can turn an earlier survivor into a duplicate.
+
+A survivor dated 2024 or later is ``future_date`` and absent from the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators.cleaning import dedup_by_key
-from kestrel.plans.listings import CUTOFF_YEAR, QUALITY_METRICS, RAW_KEEP, REGION_CORRECTIONS, _with_parsed
-from kestrel.sources.tables import read_table
+from kestrel.plans.listings import CUTOFF_YEAR, PARSED_COLUMNS, QUALITY_METRICS, ROW_ID, ListingsCleaning, parse_listing_values, parsed_rows
+from kestrel.sources.tables import read_table, write_table
 from kestrel.streaming.batches import append_once
 
-CANDIDATE_FIELDS = ["price", "service_fee", "last_review", "neighbourhood_group"] + ["raw_" + c for c in RAW_KEEP]
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("price", T.DecimalType(10, 2)),
-        T.StructField("service_fee", T.DecimalType(10, 2)),
-        T.StructField("last_review", T.DateType()),
-        T.StructField("neighbourhood_group", T.StringType()),
-    ]
-    + [T.StructField("raw_" + c, T.StringType()) for c in RAW_KEEP]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("kind", T.StringType())]
-    + list(STATE_SCHEMA.fields)
-    + [
-        T.StructField("outcome", T.StringType()),
-        T.StructField("changed", T.BooleanType()),
-    ]
-    + [T.StructField("d_" + m, T.LongType()) for m in QUALITY_METRICS]
-)
-
-
-def _sort_key(row: dict) -> tuple:
-    """Survivor order as a Python tuple: each value preceded by a NULL flag (NULLs last)."""
-    return tuple(x for f in CANDIDATE_FIELDS for x in (row[f] is None, row[f] if row[f] is not None else ""))
-
-
-def _outcome(row: dict | None, cutoff_year: int) -> str | None:
-    if row is None:
-        return None
-    d = row["last_review"]
-    return "future_date" if d is not None and d.year >= cutoff_year else "loaded"
-
-
-def _clean(value):
-    """pandas hands missing values over as None or NaN; the state wants None."""
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-
-
-def survivor_update(cutoff_year: int = CUTOFF_YEAR):
-    """The per-id state function: merge new records into the survivor, emit count changes.
-
-    Work per id is a few pandas operations on that id's new records (sorted once in the
-    survivor order) plus one comparison of the best new record with the stored survivor.
-    """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else None
-        before = _outcome(current, cutoff_year)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        early = pdf[pdf["early"].notna()]
-        candidates = pdf[pdf["early"].isna()]
-        counts = {m: 0 for m in QUALITY_METRICS}
-        for outcome, n in early["early"].value_counts().items():
-            counts[outcome] += int(n)
-        counts["duplicate"] += len(candidates)
-
-        rejected = [early[CANDIDATE_FIELDS].assign(outcome=early["early"])]
-        best = current
-        if len(candidates):
-            ordered = candidates.sort_values(CANDIDATE_FIELDS, na_position="last", kind="stable")
-            first = {f: _clean(v) for f, v in ordered.iloc[0][CANDIDATE_FIELDS].items()}
-            if current is None or _sort_key(first) < _sort_key(current):
-                rejected.append(ordered.iloc[1:][CANDIDATE_FIELDS].assign(outcome="duplicate"))
-                if current is not None:
-                    rejected.append(pd.DataFrame([{**current, "outcome": "duplicate"}]))
-                best = first
-            else:
-                rejected.append(ordered[CANDIDATE_FIELDS].assign(outcome="duplicate"))
-
-        after = _outcome(best, cutoff_year)
-        if before is None and after is not None:
-            counts["duplicate"] -= 1
-        for m in ("loaded", "future_date"):
-            counts[m] += int(after == m) - int(before == m)
-        changed = best is not current
-        if best is not None:
-            state.update(tuple(best[f] for f in STATE_SCHEMA.names))
-
-        survivor = {"id": key[0], "kind": "survivor", **{f: (best or {}).get(f) for f in STATE_SCHEMA.names}}
-        survivor.update(outcome=after, changed=changed, **{"d_" + m: counts[m] for m in QUALITY_METRICS})
-        rejects = pd.concat([r for r in rejected if len(r)], ignore_index=True) if any(len(r) for r in rejected) else None
-        out = pd.DataFrame([survivor], columns=OUTPUT_SCHEMA.names)
-        if rejects is not None:
-            rejects = rejects.assign(id=key[0], kind="rejected", changed=False, **{"d_" + m: 0 for m in QUALITY_METRICS})
-            out = pd.concat([out, rejects[OUTPUT_SCHEMA.names]], ignore_index=True)
-        yield out
-
-    return update
-
-
-def survivor_changes(raw_stream: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
-    """Per micro-batch and touched id: the survivor, its outcome and the outcome count changes."""
-    tagged = _with_parsed(raw_stream, REGION_CORRECTIONS, row_ids=False).select("id", "early", *CANDIDATE_FIELDS)
-    return tagged.groupBy("id").applyInPandasWithState(
-        survivor_update(cutoff_year), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+
+def survivor_changes(raw_stream: DataFrame) -> DataFrame:
+    """For each id: its survivor's parsed values (NULL without one) and its records per early outcome."""
+    amount_missing = F.col("price").isNull() | F.col("service_fee").isNull()
+    location_missing = ~amount_missing & F.col("neighbourhood_group").isNull()
+    remaining = ~amount_missing & ~location_missing
+    # structs compare field by field with NULL first, so a flag before each value puts NULLs last
+    values = PARSED_COLUMNS[1:]
+    candidate = F.struct(*[x for c in values for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    return (
+        parse_listing_values(raw_stream)
+        .groupBy("id")
+        .agg(
+            F.min(F.when(remaining, candidate)).alias("survivor"),
+            F.count_if(amount_missing).alias("null_amount"),
+            F.count_if(location_missing).alias("null_location"),
+            F.count_if(remaining).alias("remaining"),
+        )
+        .select("id", *[F.col(f"survivor.{c}").alias(c) for c in values], "null_amount", "null_location", "remaining")
     )
 
 
 def start_clean_listings(raw_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run the cleaning stream, appending survivor changes and outcome count changes under ``out_dir``."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        df.persist()
-        try:
-            survivors = df.filter(F.col("kind") == "survivor")
-            changes = survivors.filter("changed").select("id", *STATE_SCHEMA.names, "outcome", "batch_id")
-            append_once(changes, f"{out_dir}/survivor_changes", batch_id)
-            raw_cols = [F.col("raw_" + c).alias(c) for c in RAW_KEEP]
-            rejected = df.filter(F.col("kind") == "rejected").select("id", *raw_cols, "outcome", "batch_id")
-            append_once(rejected, f"{out_dir}/rejected", batch_id)
-            deltas = survivors.agg(*[F.sum("d_" + m).cast("bigint").alias(m) for m in QUALITY_METRICS])
-            append_once(deltas.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/outcome_counts", batch_id)
-        finally:
-            df.unpersist()
+    """Keep each id's survivor and outcome counts current in a log of changes under ``out_dir``."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        append_once(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/survivor_changes", batch_id)
 
     writer = survivor_changes(raw_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The production listings table: each id's newest survivor, when it is loaded."""
-    changes = read_table(spark, f"{out_dir}/survivor_changes")
-    newest = dedup_by_key(changes, ["id"], [-F.col("batch_id")])
-    return newest.filter(F.col("outcome") == "loaded").select(
-        F.col("id").try_cast("bigint").alias("id"), "price", "service_fee", "last_review", "neighbourhood_group"
-    )
+def start_record_log(raw_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every parsed record, numbered within its micro-batch, to a log under ``out_dir``."""
 
+    def write(records: DataFrame, batch_id: int) -> None:
+        numbered = parsed_rows(records).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        append_once(numbered, f"{out_dir}/records", batch_id)
 
-def current_quality_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Five (metric, value) rows: the outcome counts after every batch so far."""
-    deltas = read_table(spark, f"{out_dir}/outcome_counts")
-    totals = deltas.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
-    return totals.unpivot([], QUALITY_METRICS, "metric", "value")
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def rejected_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every record not loaded so far, as raw text, with its outcome.
+def _newest_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return dedup_by_key(read_table(spark, f"{out_dir}/survivor_changes"), ["id"], [-F.col("batch_id")])
 
-    Records rejected on arrival or as losing duplicates come from the rejected log; current
-    survivors dated 2024 or later are added as ``future_date``. The result matches the
-    batch quarantine of the same input.
-    """
-    raw_cols = ["id"] + RAW_KEEP
-    logged = read_table(spark, f"{out_dir}/rejected").select(*raw_cols, "outcome")
-    changes = read_table(spark, f"{out_dir}/survivor_changes")
-    newest = dedup_by_key(changes, ["id"], [-F.col("batch_id")])
-    future = newest.filter(F.col("outcome") == "future_date").select(
-        "id", *[F.col("raw_" + c).alias(c) for c in RAW_KEEP], "outcome"
-    )
-    return logged.unionByName(future)
 
+def _outcome(cutoff_year: int):
+    """The outcome of an id's survivor; NULL for an id without one."""
+    future = F.coalesce(F.year("last_review") >= cutoff_year, F.lit(False))
+    return F.when(F.col("remaining") > 0, F.when(future, "future_date").otherwise("loaded"))
 
-def publish_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Write the current listings (``current_listings``) as a new version of the table at
-    ``<out_dir>/listings``, so readers get a plain table without merging the change log."""
-    from kestrel.sources.tables import write_table
 
+def current_listings(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+    """The production listings table: each id's newest survivor, when it is loaded."""
+    loaded = _newest_changes(spark, out_dir).filter(_outcome(cutoff_year) == "loaded")
+    return loaded.select(F.col("id").try_cast("bigint").alias("id"), *PARSED_COLUMNS[1:])
+
+
+def current_quality_report(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+    """Five (metric, value) rows: the records per outcome after every batch so far."""
+    outcome = _outcome(cutoff_year)
+    counts = {
+        "null_amount": F.sum("null_amount"),
+        "null_location": F.sum("null_location"),
+        "duplicate": F.sum(F.greatest(F.col("remaining") - 1, F.lit(0))),
+        "future_date": F.count_if(outcome == "future_date"),
+        "loaded": F.count_if(outcome == "loaded"),
+    }
+    totals = _newest_changes(spark, out_dir).agg(*[F.coalesce(counts[m], F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
+    return totals.unpivot([], QUALITY_METRICS, "metric", "value")
+
+
+def rejected_records(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+    """Every logged record that is not loaded, as raw text, with its outcome: the batch quarantine of the same records."""
+    records = read_table(spark, f"{out_dir}/records").withColumn(ROW_ID, F.struct("batch_id", ROW_ID))
+    return ListingsCleaning(records, cutoff_year=cutoff_year).rejects()
+
+
+def publish_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write the current listings and rejected records as new versions of the tables ``listings`` and
+    ``listing_rejects`` under ``out_dir``, so readers get plain tables; returns the listings."""
+    write_table(rejected_records(spark, out_dir), f"{out_dir}/listing_rejects")
     write_table(current_listings(spark, out_dir), f"{out_dir}/listings")
     return read_table(spark, f"{out_dir}/listings")

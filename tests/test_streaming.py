@@ -75,11 +75,18 @@ def test_listings_stream_resumes_and_matches_batch(spark, scratch):
         feed(parts, inbox, upto)
         stream = file_stream(spark, inbox, schemas.RAW_LISTINGS, max_files_per_trigger=1)
         run(sl.start_clean_listings(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+        run(sl.start_record_log(stream, f"{scratch}/out", f"{scratch}/ckpt_log"))
     # rerunning with nothing new changes nothing
     run(sl.start_clean_listings(file_stream(spark, inbox, schemas.RAW_LISTINGS), f"{scratch}/out", f"{scratch}/ckpt"))
     cleaning = lp.ListingsCleaning(raw)
     assert rows(sl.current_listings(spark, f"{scratch}/out").collect()) == rows(cleaning.listings().collect())
     assert rows(sl.current_quality_report(spark, f"{scratch}/out").collect()) == rows(cleaning.quality_report().collect())
+    assert rows(sl.rejected_records(spark, f"{scratch}/out").collect()) == rows(cleaning.rejects().collect())
+
+
+def test_listings_stream_runs_no_python(spark, scratch):
+    raw = spark.read.schema(schemas.RAW_LISTINGS).parquet(f"{scale_dir('odd')}/raw_listings.parquet")
+    assert "Python" not in sl.survivor_changes(raw)._jdf.queryExecution().toString()
 
 
 def test_daily_orders_drop_rows_behind_the_watermark(spark, scratch):
@@ -106,6 +113,7 @@ def test_listings_stream_logs_every_rejected_record(spark, scratch):
     feed(parts, f"{scratch}/inbox", 3)
     stream = file_stream(spark, f"{scratch}/inbox", schemas.RAW_LISTINGS, max_files_per_trigger=1)
     run(sl.start_clean_listings(stream, f"{scratch}/out", f"{scratch}/ckpt"))
+    run(sl.start_record_log(stream, f"{scratch}/out", f"{scratch}/ckpt_log"))
     logged = sl.rejected_records(spark, f"{scratch}/out")
     batch = lp.ListingsCleaning(raw)
     assert rows(logged.collect()) == rows(batch.rejects().collect())
