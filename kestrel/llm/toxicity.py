@@ -1,13 +1,14 @@
 """Toxicity categories of documents by a chain of linear classifiers.
 
-Categories are predicted one after the other. Each logistic model sees which words a text has
-and the probabilities of the categories before it. For fitting, those earlier probabilities
+Categories are predicted one after the other. Each logistic model sees which words a text has,
+which beginnings several of its words share, and the probabilities of the categories before it. For fitting, those earlier probabilities
 come from models that had not seen the document (out-of-fold), as they will later on.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +25,18 @@ FOLDS = 4
 MODEL_WORDS, LEAST_DOCUMENTS = 400, 5
 STEPS, RATE, DECAY = 300, 1.0, 1e-4
 WORD = re.compile(r"\w+")
+#: lengths of word beginnings, and how many different words of a text must share one for it to count
+BEGINNINGS, SHARED_BY = (5, 7), (2, 3)
 
 
 def words_of(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The words of a text in lower case, and ``beginning-n`` for each beginning that ``n`` or more of them share.
+
+    Insults are inflected and compounded, so a text may hold forms that no labelled text has.
+    """
+    words = set(WORD.findall((text or "").lower()))
+    shared = Counter(w[:length] for length in BEGINNINGS for w in words if len(w) > length)
+    return words | {f"{beginning}-{n}" for beginning, count in shared.items() for n in SHARED_BY if count >= n}
 
 
 def _logistic(z):

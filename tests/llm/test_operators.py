@@ -226,3 +226,12 @@ def test_toxicity_on_documents_not_fitted_on(spark, nothing):
     assert np.mean([(x.insult >= 0.5) == ("idiot" in dict(rows)[x.doc_id]) for x in found if x.doc_id is not None]) > 0.98
     assert {x.score for x in toxicity.classify(documents, labels.limit(0), {}).collect()} == {None}
     assert toxicity.classify(nothing, labels, {}).collect() == []
+
+
+def test_toxicity_of_forms_that_no_labelled_text_has():
+    r = random.Random(4)
+    form = lambda: "dummkopf" + r.choice("abcdefghijklmnop") + r.choice("abcdefghijklmnop")  # made-up forms of one insult
+    make = lambda bad: toxicity.words_of(" ".join(r.choices(WORDS, k=40) + [form() for _ in range(3 if bad else 0)]))
+    (link,) = toxicity.fit_chain([make(i % 4 == 0) for i in range(400)], np.array([[int(i % 4 == 0)] for i in range(400)]))
+    found = [toxicity.chain_probabilities([link], make(i % 4 == 0))[0] >= 0.5 for i in range(400)]
+    assert np.mean([f == (i % 4 == 0) for i, f in enumerate(found)]) > 0.98
