@@ -8,6 +8,8 @@ calendar day; ``2/30/2020``, ``5/21/19`` and empty text are NULL.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,24 +17,33 @@ from pyspark.sql import functions as F
 from kestrel.functions._util import as_col
 
 # Accepted review-date shapes: month-first with 1-2 digit month and day, and ISO.
-MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+MONTH_FIRST, ISO_DATE = "M/d/yyyy", "yyyy-MM-dd"
+REVIEW_DATES = (MONTH_FIRST, ISO_DATE)
 
+# Digits that each part of a date format stands for.
+DATE_PARTS = {"yyyy": "([0-9]{4})", "MM": "([0-9]{2})", "M": "([0-9]{1,2})", "dd": "([0-9]{2})", "d": "([0-9]{1,2})"}
 
-def _ymd(text: Column) -> tuple[Column, Column, Column, Column, Column]:
-    """Return (is_month_first, is_iso, year, month, day) extracted from trimmed text."""
-    mf = text.rlike(MONTH_FIRST)
-    iso = text.rlike(ISO_DATE)
-    year = F.when(mf, F.regexp_extract(text, MONTH_FIRST, 3)).when(
-        iso, F.regexp_extract(text, ISO_DATE, 1)
-    )
-    month = F.when(mf, F.regexp_extract(text, MONTH_FIRST, 1)).when(
-        iso, F.regexp_extract(text, ISO_DATE, 2)
-    )
-    day = F.when(mf, F.regexp_extract(text, MONTH_FIRST, 2)).when(
-        iso, F.regexp_extract(text, ISO_DATE, 3)
-    )
-    return mf, iso, year.cast("int"), month.cast("int"), day.cast("int")
+
+def _shape(date_format: str) -> tuple[str, dict[str, int]]:
+    """The pattern of a date format such as ``M/d/yyyy``, and which group holds its y, M and d."""
+    parts = re.findall(r"yyyy|MM?|dd?|[^yMd]+", date_format)
+    groups = [p[0] for p in parts if p in DATE_PARTS]
+    if "".join(parts) != date_format or sorted(groups) != ["M", "d", "y"]:
+        raise ValueError(f"a date format has one yyyy, one M or MM and one d or dd, unlike {date_format!r}")
+    pattern = "".join(DATE_PARTS.get(p) or re.escape(p) for p in parts)
+    return rf"^{pattern}\z", {part: at for at, part in enumerate(groups, 1)}
+
+
+def _ymd(text: Column, formats: Sequence[str]) -> tuple[Column, Column, Column]:
+    """Year, month and day by the first of ``formats`` whose shape ``text`` has; NULL if it has none."""
+    found = []
+    for part in "yMd":
+        value = F.lit(None).cast("string")
+        for date_format in reversed(formats):
+            pattern, group = _shape(date_format)
+            value = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group[part])).otherwise(value)
+        found.append(value.cast("int"))
+    return tuple(found)
 
 
 def _real_day(y: Column, m: Column, d: Column) -> Column:
@@ -43,10 +54,10 @@ def _real_day(y: Column, m: Column, d: Column) -> Column:
     return month_ok & d.between(1, days_in_month)
 
 
-def parse_date(col: Column | str) -> Column:
-    """Parse review-date text (``M/D/YYYY`` or ``YYYY-MM-DD``) to a DATE, NULL when invalid."""
+def parse_date(col: Column | str, formats: Sequence[str] = REVIEW_DATES) -> Column:
+    """Parse text in one of ``formats`` to a DATE, NULL when invalid. ``M`` and ``d`` take one or two digits."""
     text = F.trim(as_col(col))
-    _, _, y, m, d = _ymd(text)
+    y, m, d = _ymd(text, formats)
     return F.when(_real_day(y, m, d), F.make_date(y, m, d))
 
 
@@ -54,7 +65,8 @@ def date_format_class(col: Column | str) -> Column:
     """Classify review-date text: null, empty, month_first, iso, invalid_day or other."""
     raw = as_col(col)
     text = F.trim(raw)
-    mf, iso, y, m, d = _ymd(text)
+    mf, iso = text.rlike(_shape(MONTH_FIRST)[0]), text.rlike(_shape(ISO_DATE)[0])
+    y, m, d = _ymd(text, REVIEW_DATES)
     real = _real_day(y, m, d)
     return (
         F.when(raw.isNull(), F.lit("null"))

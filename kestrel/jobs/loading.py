@@ -21,7 +21,7 @@ from kestrel import schemas
 from kestrel.operators.constraints import assert_no_rows, fk_violations, pk_violations
 from kestrel.session import run_concurrently
 from kestrel.sources.csv import read_csv, read_raw
-from kestrel.sources.tables import Staged, publish, read_table, stage, table_exists
+from kestrel.sources.tables import Staged, publish, publish_together, read_staged, read_table, stage, table_exists
 
 COMMERCE_ORDER = ["shop_customers", "shop_orders", "shop_items"]
 
@@ -35,12 +35,14 @@ def conform(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] |
 
 
 def unconvertible(df: DataFrame, spec: schemas.TableSpec, mapping: Mapping[str, str] | None = None) -> DataFrame:
-    """Source rows with a non-NULL value that does not convert to its declared type."""
+    """Source rows with a non-NULL value that does not convert to its declared type, or text longer than declared."""
     mapping = mapping or {}
     bad = F.lit(False)
     for f in spec.schema.fields:
         src = F.col(mapping.get(f.name, f.name))
         bad = bad | (src.isNotNull() & src.try_cast(f.dataType).isNull())
+        if f.name in spec.lengths:
+            bad = bad | F.coalesce(F.char_length(src.cast("string")) > spec.lengths[f.name], F.lit(False))
     return df.filter(bad)
 
 
@@ -79,8 +81,8 @@ def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: st
 
     Both primary keys and both foreign keys are checked on the parsed extracts before
     anything is written (the checks read only key columns). The three tables are then
-    staged -- a field that does not parse fails here -- and only then published, one after
-    the other. ``multi_line`` allows line breaks inside quoted fields.
+    staged -- a field that does not parse or is longer than declared fails here -- and only
+    then published, all in one commit. ``multi_line`` allows line breaks inside quoted fields.
     """
     sources = {n: read_csv(spark, csv_paths[n], schemas.COMMERCE_TABLES[n].schema, multi_line=multi_line) for n in COMMERCE_ORDER}
     for name in COMMERCE_ORDER:
@@ -91,7 +93,9 @@ def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: st
 
     staged: dict[str, Staged] = dict(zip(COMMERCE_ORDER, run_concurrently(*[stage_one(n) for n in COMMERCE_ORDER])))
     for name in COMMERCE_ORDER:
-        publish(spark, staged[name])
+        spec = schemas.COMMERCE_TABLES[name]
+        assert_no_rows(unconvertible(read_staged(spark, staged[name], spec.schema), spec), f"{name}: text longer than declared")
+    publish_together(spark, list(staged.values()))
     rows = [(name, staged[name].rows) for name in COMMERCE_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -7,6 +7,7 @@ Shop extracts are typed from the start; scraped listings land as text and become
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -95,23 +96,42 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's columns and keys, and the most characters that its text columns may hold."""
+
     name: str
     schema: T.StructType
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
+    lengths: Mapping[str, int] = field(default_factory=dict)
 
 
 COMMERCE_TABLES = {
-    "shop_customers": TableSpec("shop_customers", SHOP_CUSTOMERS, ("customer_id",)),
+    "shop_customers": TableSpec(
+        "shop_customers",
+        SHOP_CUSTOMERS,
+        ("customer_id",),
+        lengths={
+            "customer_id": 50,
+            "customer_unique_id": 50,
+            "customer_zip_code_prefix": 20,
+            "customer_city": 100,
+            "customer_state": 10,
+        },
+    ),
     "shop_orders": TableSpec(
         "shop_orders",
         SHOP_ORDERS,
         ("order_id",),
         (ForeignKey("customer_id", "shop_customers", "customer_id"),),
+        {"order_id": 100, "customer_id": 50, "order_status": 20},
     ),
     "shop_items": TableSpec(
-        "shop_items", SHOP_ITEMS, (), (ForeignKey("order_id", "shop_orders", "order_id"),)
+        "shop_items",
+        SHOP_ITEMS,
+        (),
+        (ForeignKey("order_id", "shop_orders", "order_id"),),
+        {"order_id": 100, "product_id": 50, "seller_id": 50},
     ),
 }
 
-LISTINGS_SPEC = TableSpec("listings", LISTINGS, ("id",))
+LISTINGS_SPEC = TableSpec("listings", LISTINGS, ("id",), lengths={"neighbourhood_group": 50})

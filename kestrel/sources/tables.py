@@ -9,7 +9,11 @@ plus small commit records:
     <table>/_commits/<version>.json            which data folders form the table
 
 A commit is written only after its data folder is complete, so readers, which take the
-newest commit, never see a half-written version. Old versions stay until an operator
+newest commit, never see a half-written version. Tables in one folder can be replaced together:
+their commits then count only once a record of the whole set exists beside the tables:
+
+    <folder>/_commits/<set version>.json
+ Old versions stay until an operator
 removes them.
 """
 
@@ -52,12 +56,20 @@ def latest_commit(spark: SparkSession, table_dir: str) -> dict | None:
         finally:
             stream.close()
         try:
-            return json.loads(text)
+            record = json.loads(text)
         except ValueError:
             continue  # a record cut short by a stopped writer is not a commit
+        together = record.get("together")
+        if together is None or fs.exists(_set_record(spark, table_dir, together)):
+            return record
     return None
 
 
+def _set_record(spark: SparkSession, table_dir: str, version: str):
+    """Where the record of tables replaced together lies: beside them."""
+    return _fs(spark, f"{_fs(spark, table_dir)[1].getParent().toString()}/_commits/{version}.json")[1]
+
+
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
     return latest_commit(spark, table_dir) is not None
 
@@ -72,12 +84,24 @@ def read_table(spark: SparkSession, table_dir: str, schema: T.StructType | None
 
 
 def _commit(
-    spark: SparkSession, table_dir: str, version: str, folders: list[str], rows: int, op: str, tags: list[str] | None = None
+    spark: SparkSession,
+    table_dir: str,
+    version: str,
+    folders: list[str],
+    rows: int,
+    op: str,
+    tags: list[str] | None = None,
+    together: str | None = None,
 ) -> None:
-    record = json.dumps(
-        {"version": version, "folders": folders, "rows_written": rows, "operation": op, "tags": tags or []}
-    )
-    fs, path = _fs(spark, f"{table_dir}/_commits/{version}.json")
+    record = {"version": version, "folders": folders, "rows_written": rows, "operation": op, "tags": tags or []}
+    if together is not None:
+        record["together"] = together
+    _write_record(spark, f"{table_dir}/_commits/{version}.json", record)
+
+
+def _write_record(spark: SparkSession, where: str, content: dict) -> None:
+    record = json.dumps(content)
+    fs, path = _fs(spark, where)
     out = fs.create(path, False)
     try:
         out.write(bytearray(record.encode("utf-8")))
@@ -134,6 +158,21 @@ def publish(spark: SparkSession, staged: Staged, append: bool = False, tag: str
     _commit(spark, staged.table_dir, new_version(), folders, staged.rows, "append" if append else "overwrite", tags)
 
 
+def publish_together(spark: SparkSession, staged: list[Staged]) -> None:
+    """Make staged folders the contents of their tables, all at once or, if the run stops, none.
+
+    The tables must lie in one folder. Readers keep the earlier tables until the last step,
+    which writes the record of the set.
+    """
+    parents = {_fs(spark, s.table_dir)[1].getParent().toString() for s in staged}
+    if len(parents) != 1:
+        raise ValueError(f"tables published together must lie in one folder, not {sorted(parents)}")
+    version = new_version()
+    for s in staged:
+        _commit(spark, s.table_dir, new_version(), [s.version], s.rows, "overwrite", together=version)
+    _write_record(spark, f"{parents.pop()}/_commits/{version}.json", {"tables": {s.table_dir.rstrip("/").rsplit("/", 1)[-1]: s.version for s in staged}})
+
+
 def committed_tags(spark: SparkSession, table_dir: str) -> set[str]:
     current = latest_commit(spark, table_dir)
     return set(current.get("tags", [])) if current else set()

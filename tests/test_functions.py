@@ -172,3 +172,10 @@ def test_period_bounds_ignore_time_zones(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [True, False]
+
+
+def test_parse_date_with_other_formats(spark):
+    days = [one_col(spark, [t]).select(parse_date("v", ["d.M.yyyy", "yyyyMMdd"]).alias("d")).first().d for t in ("3.12.2020", "20201203", "12/3/2020")]
+    assert days == [dt.date(2020, 12, 3), dt.date(2020, 12, 3), None]
+    with pytest.raises(ValueError):
+        parse_date(F.lit("x"), ["MMM yyyy"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kestrel import schemas
 from kestrel.jobs.loading import append_batch, land_raw, load_commerce
 from kestrel.operators.constraints import ConstraintViolation
+from kestrel.sources import tables
 from kestrel.sources.csv import read_csv, write_csv
 from kestrel.sources.tables import read_table
 from tests.fixtures import raw_listings, shop_tables
@@ -169,3 +170,34 @@ def test_quotes_can_be_data(spark, scratch):
     quoted = read_csv(spark, path, schemas.SHOP_CUSTOMERS).first()
     literal = read_csv(spark, path, schemas.SHOP_CUSTOMERS, quote="").first()
     assert quoted.customer_unique_id == "u1" and literal.customer_unique_id == '"u1"'
+
+
+def test_text_longer_than_declared_refuses_the_load(spark, scratch):
+    customers, orders, items = shop_tables(spark)
+    load_commerce(spark, write_shop_csv(spark, f"{scratch}/good", customers, orders, items), f"{scratch}/typed")
+    long_city = customers.withColumn("customer_city", F.repeat(F.lit("x"), 101))  # made up for the test
+    with pytest.raises(ConstraintViolation):
+        load_commerce(spark, write_shop_csv(spark, f"{scratch}/long", long_city, orders, items), f"{scratch}/typed")
+    assert rows(read_table(spark, f"{scratch}/typed/shop_customers")) == rows(customers)
+
+
+def test_a_stop_between_tables_leaves_the_old_set(spark, scratch, monkeypatch):
+    customers, orders, items = shop_tables(spark)
+    load_commerce(spark, write_shop_csv(spark, f"{scratch}/old", customers, orders, items), f"{scratch}/typed")
+    before = {name: rows(read_table(spark, f"{scratch}/typed/{name}")) for name in schemas.COMMERCE_TABLES}
+    fewer = write_shop_csv(spark, f"{scratch}/new", customers, orders, items.limit(2))
+    write, written = tables._write_record, []
+
+    def stop_at_third(spark, where, content):
+        written.append(where)
+        if len(written) == 3:
+            raise KeyboardInterrupt
+        write(spark, where, content)
+
+    monkeypatch.setattr(tables, "_write_record", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        load_commerce(spark, fewer, f"{scratch}/typed")
+    monkeypatch.undo()
+    assert {name: rows(read_table(spark, f"{scratch}/typed/{name}")) for name in schemas.COMMERCE_TABLES} == before
+    load_commerce(spark, fewer, f"{scratch}/typed")
+    assert read_table(spark, f"{scratch}/typed/shop_items").count() == 2
