@@ -109,6 +109,8 @@ def identify(
     overall = scored.agg(_tally(languages).alias("n")).first()["n"]
     everywhere = F.array(*[F.lit(((n or 0.0) + 1.0) / (sum(m or 0.0 for m in overall) + len(languages))) for n in overall])
     priors = hosts.join(suffixes, "suffix").select("suffix", "host", _smoothed(F.col("n_host"), _smoothed(F.col("n_suffix"), everywhere)).alias("prior"))
+    # as a table of its own it is broadcast if small, and else joined so that Spark can split a host with very many texts
+    priors = staged(priors, "host-priors")
     totals = F.array(*[F.lit((n or 0.0) + PARENT_WEIGHT) for n in overall])
     declared = scored.groupBy("declared").agg(_tally(languages).alias("n"))
     declared = declared.select("declared", F.zip_with("n", totals, lambda n, total: (n + 0.5) / total).alias("declares"))
