@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.jobs.common import read_source, shop
 from kestrel.operators.profiling import labelled_counts
 from kestrel.plans import commerce as plan
+from kestrel.plans import late_risk
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +176,31 @@ def seller_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase month: orders placed, approved, handed to the carrier and delivered."""
     return plan.monthly_order_funnel(read_source(spark, data_dir, "shop_orders"))
+
+
+def delivery_days_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile days from purchase to delivery per customer state."""
+    customers, orders, _ = shop(spark, data_dir)
+    return plan.delivery_days_quantiles_by_state(customers, orders)
+
+
+def orders_in_transit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that are with the carrier on each day per customer state, to plan delivery capacity."""
+    customers, orders, _ = shop(spark, data_dir)
+    return plan.orders_in_transit_by_day(customers, orders)
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons of each month's new buyers buy again in later months."""
+    customers, orders, _ = shop(spark, data_dir)
+    return plan.buyer_cohort_retention(customers, orders)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, and how much more often than chance."""
+    return plan.products_bought_together(read_source(spark, data_dir, "shop_items"))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order purchased from 2019 on is to arrive late, learned from earlier deliveries."""
+    return late_risk.late_delivery_risk(read_source(spark, data_dir, "shop_orders"))

@@ -18,12 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kestrel.functions.dates import in_period, ts_literal
 from kestrel.functions.numeric import div_half_up, half_up_sql, percent_change
 from kestrel.functions.text import normalise_city
+from kestrel.operators.numbering import running_count_balanced
 from kestrel.operators.profiling import pivot_count, value_counts
 from kestrel.operators.ranking import top_n
 
@@ -262,6 +264,26 @@ def top_products_by_revenue(orders: DataFrame, items: DataFrame, n: int = 20, st
     return ranked.select(F.col("rank").cast("int"), "product_id", "line_count", "revenue")
 
 
+def products_bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: shared orders, each one's orders, and lift over chance.
+
+    A product counts once per order. Pairs come from joining the orders with themselves, so
+    adaptive execution can split an order with very many products.
+    """
+    baskets = _lines(items, "product_id").filter(F.col("product_id").isNotNull()).distinct()
+    other = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id").filter("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (
+        together.join(sizes.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+        .join(sizes.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", (F.col("orders_together") * total.cast("double") / expected).alias("lift"))
+    )
+
+
 def heavy_sellers(items: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Sellers holding at least ``threshold`` of all lines, with exact counts and share.
 
@@ -347,24 +369,92 @@ def late_delivery_by_state_year(customers: DataFrame, orders: DataFrame, status:
     )
 
 
-def delivery_days_by_state(customers: DataFrame, orders: DataFrame, status: str = DELIVERED) -> DataFrame:
-    """Mean and worst purchase-to-delivery time in days per state (negative for bad stamps)."""
+def _delivery_micros(customers: DataFrame, orders: DataFrame, status: str) -> DataFrame:
+    """``(customer_state, micros)`` from purchase to delivery, one row per delivered order."""
     o = _orders(orders, status, need_ts=True).filter(F.col("order_delivered_customer_date").isNotNull())
     micros = F.timestamp_diff("MICROSECOND", F.col(TS), F.col("order_delivered_customer_date"))
-    days = micros.cast("double") / F.lit(86_400_000_000.0)
+    return o.select("customer_id", micros.alias("micros")).join(_customers(customers, "customer_state"), "customer_id").drop("customer_id")
+
+
+def _days(micros) -> Column:
+    return micros.cast("double") / F.lit(86_400_000_000.0)
+
+
+def delivery_days_by_state(customers: DataFrame, orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Mean and worst purchase-to-delivery time in days per state (negative for bad stamps)."""
     return (
-        o.select("customer_id", days.alias("days"))
-        .join(_customers(customers, "customer_state"), "customer_id")
+        _delivery_micros(customers, orders, status)
+        .select("customer_state", _days(F.col("micros")).alias("days"))
         .groupBy("customer_state")
         .agg(F.count(F.lit(1)).alias("orders"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days"))
     )
 
 
+def delivery_days_quantiles_by_state(customers: DataFrame, orders: DataFrame, status: str = DELIVERED) -> DataFrame:
+    """Exact median and 90th-percentile (nearest rank) purchase-to-delivery days per state.
+
+    Times are counted first and positions come from a running count over ranges of times, so
+    a state with a large share of the orders is spread over many tasks.
+    """
+    counts = _delivery_micros(customers, orders, status).groupBy("customer_state", "micros").agg(F.count(F.lit(1)).alias("c"))
+    covered = running_count_balanced(counts, "customer_state", ["micros"], "upto", weight="c")
+    sizes = covered.groupBy(F.col("customer_state").alias("state")).agg(F.max("upto").alias("orders"))
+    located = covered.join(sizes, F.col("customer_state").eqNullSafe(F.col("state")))
+    n = F.col("orders")
+
+    def at(position: Column) -> Column:
+        held = (F.col("upto") - F.col("c") < position) & (F.col("upto") >= position)
+        return F.max(F.when(held, _days(F.col("micros"))))
+
+    picked = located.groupBy("customer_state", "orders").agg(
+        at(F.floor((n + 1) / 2)).alias("lo"), at(F.floor(n / 2) + 1).alias("hi"), at(F.ceil(n * 9 / 10)).alias("p90_days")
+    )
+    return picked.select("customer_state", "orders", ((F.col("lo") + F.col("hi")) / 2).alias("median_days"), "p90_days")
+
+
+def orders_in_transit_by_day(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders with the carrier per customer state and day, from the hand-over day to the day before delivery.
+
+    Each order adds one on its first day and takes one away on its delivery day. Summed per
+    state and day, these changes give the counts as a running sum, which also fills days
+    without a change; no order is copied for every day that it travels.
+    """
+    begin, end = F.to_date("order_delivered_carrier_date"), F.to_date("order_delivered_customer_date")
+    o = orders.filter(F.col("customer_id").isNotNull() & (begin < end)).select("customer_id", begin.alias("begin"), end.alias("end"))
+    spans = o.join(_customers(customers, "customer_state"), "customer_id").groupBy("customer_state", "begin", "end").agg(F.count(F.lit(1)).alias("n"))
+    changes = spans.select(
+        "customer_state", F.explode(F.array(*[F.struct(F.col(d).alias("day"), n.alias("change")) for d, n in (("begin", F.col("n")), ("end", -F.col("n")))])).alias("at")
+    ).select("customer_state", "at.*")
+    by_day = Window.partitionBy("customer_state").orderBy("day")
+    counted = changes.groupBy("customer_state", "day").agg(F.sum("change").alias("change"))
+    counted = counted.select("customer_state", "day", F.sum("change").over(by_day).alias("in_transit"), F.lead("day").over(by_day).alias("until"))
+    days = F.explode(F.sequence("day", F.date_sub("until", 1)))
+    return counted.filter("in_transit > 0").select("customer_state", days.alias("day"), "in_transit")
+
+
 # ---------------------------------------------------------------------------------------
 # buyers and customers
 # ---------------------------------------------------------------------------------------
 
 
+def buyer_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per month of first purchase: how many of its persons buy again 0, 1, 2 ... months later.
+
+    Persons fold to the set of months in which they bought, so even a person with very many
+    orders costs one small row per partition.
+    """
+    month = F.trunc(F.to_date(TS), "month")
+    o = orders.filter(F.col("customer_id").isNotNull() & F.col(TS).isNotNull()).select("customer_id", month.alias("month"))
+    c = _customers(customers, "customer_unique_id").filter(F.col("customer_unique_id").isNotNull())
+    persons = o.join(c, "customer_id").groupBy("customer_unique_id").agg(F.collect_set("month").alias("months"))
+    active = persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    number = lambda d: F.year(d) * 12 + F.month(d)
+    later = (number("month") - number("cohort_month")).alias("months_later")
+    counted = active.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("buyers"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn("retention_pct", div_half_up(F.col("buyers") * F.lit(100), F.col("cohort_size"), 2, 5))
+
+
 def repeat_buyers(customers: DataFrame, orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Persons (customer_unique_id) with at least ``min_orders`` distinct orders, any status."""
     o = orders.select("order_id", "customer_id", TS).filter(F.col("customer_id").isNotNull())
@@ -833,3 +923,47 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_m
 FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL
 GROUP BY 1
 """
+
+DELIVERY_DAYS_QUANTILES_BY_STATE_SQL = """
+WITH d AS (
+  SELECT c.customer_state, (epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0 AS days
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+)
+SELECT customer_state, count(*) AS orders, quantile_cont(days, 0.5) AS median_days,
+       list_sort(list(days))[(count(*) * 9 + 9) // 10] AS p90_days
+FROM d GROUP BY 1
+"""
+
+ORDERS_IN_TRANSIT_BY_DAY_SQL = """
+WITH o AS (
+  SELECT c.customer_state, CAST(order_delivered_carrier_date AS DATE) AS a, CAST(order_delivered_customer_date AS DATE) AS b
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+),
+d AS (SELECT customer_state, unnest(range(a, b, INTERVAL 1 DAY)) AS day FROM o WHERE a < b)
+SELECT customer_state, CAST(day AS DATE) AS day, count(*) AS in_transit FROM d GROUP BY ALL
+"""
+
+BUYER_COHORT_RETENTION_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT c.customer_unique_id AS person, date_trunc('month', o.order_purchase_timestamp) AS month
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
+),
+f AS (SELECT person, min(month) AS cohort FROM p GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT f.cohort, date_diff('month', f.cohort, p.month) AS later, count(*) AS buyers FROM p JOIN f USING (person) GROUP BY 1, 2)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(later AS INTEGER) AS months_later, buyers, cohort_size,
+       CAST({half_up_sql("buyers * 100", "cohort_size", 2)} AS DECIMAL(5,2)) AS retention_pct
+FROM g JOIN s USING (cohort)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM shop_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+t AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, p.orders AS orders_a, q.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(p.orders AS DOUBLE) * q.orders) AS lift
+FROM t JOIN n p ON p.product_id = product_a JOIN n q ON q.product_id = product_b
+"""

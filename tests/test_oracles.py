@@ -24,6 +24,10 @@ CASES = [
     (cj.avg_order_value_by_state_year, cp.AVG_ORDER_VALUE_BY_STATE_YEAR_SQL),
     (cj.revenue_by_status_year, cp.REVENUE_BY_STATUS_YEAR_SQL),
     (cj.order_lines, cp.ORDER_LINES_SQL),
+    (cj.delivery_days_quantiles_by_state, cp.DELIVERY_DAYS_QUANTILES_BY_STATE_SQL),
+    (cj.orders_in_transit_by_day, cp.ORDERS_IN_TRANSIT_BY_DAY_SQL),
+    (cj.buyer_cohort_retention, cp.BUYER_COHORT_RETENTION_SQL),
+    (cj.products_bought_together, cp.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (cj.repeat_buyers, cp.REPEAT_BUYERS_SQL),
     (cj.buyer_lifetime_value, cp.BUYER_LIFETIME_VALUE_SQL),
     (cj.items_per_order_histogram, cp.ITEMS_PER_ORDER_HISTOGRAM_SQL),
