@@ -3,8 +3,9 @@
 Parsing cuts a page into blocks at block-level tags. Text in menus, page headers and footers,
 sidebars, forms, scripts, adverts, notices and reader comments (by tag, or by a word in an
 element's class, id or role) is left out. The first pass decides the remaining blocks by
-length, link density and density of function words. Blocks that this leaves open, mostly
-short ones, take the label of the nearest decided neighbour in the second pass.
+length, link density and density of function words; where a text is in none of the languages
+whose function words are listed, length and link density decide. Blocks that this leaves open,
+mostly short ones, take the label of the nearest decided neighbour in the second pass.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ LONG_BLOCK = 140
 SHORT_BLOCK = 70
 MOST_LINKED = 0.5
 FEW_FUNCTION_WORDS, MANY_FUNCTION_WORDS = 0.08, 0.15
+#: characters of scripts that no listed function word is written in, and those of which one says as much as three letters
+OTHER_SCRIPTS = re.compile(r"[\u0370-\u1dff\u2e80-\ud7ff]")
+WIDE = re.compile(r"[\u2e80-\ud7ff]")
 
 
 class _Blocks(HTMLParser):
@@ -109,17 +113,37 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _decided(text: str, linked: int, in_article: bool) -> bool | None:
-    """Whether a block is main text; None where its own measures leave it open."""
+def _length(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
+
+
+def _density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) / len(words)
+
+
+def _decided(text: str, linked: int, in_article: bool, density: float, listed: bool) -> bool | None:
+    """Whether a block is main text; None where its own measures leave it open.
+
+    ``listed`` tells whether the page is in a language with listed function words.
+    """
     if linked > MOST_LINKED * len(text):
         return False
-    words = text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) / len(words)
-    if len(text) >= LONG_BLOCK and density >= FEW_FUNCTION_WORDS or len(text) >= SHORT_BLOCK and density >= MANY_FUNCTION_WORDS:
+    length = _length(text)
+    if length >= LONG_BLOCK and density >= FEW_FUNCTION_WORDS or length >= SHORT_BLOCK and density >= MANY_FUNCTION_WORDS:
         return True
-    if len(text) < SHORT_BLOCK or in_article or density >= FEW_FUNCTION_WORDS:
+    if length < SHORT_BLOCK:
         return None
-    return False
+    if not listed or 2 * len(OTHER_SCRIPTS.findall(text)) > len(text.replace(" ", "")):
+        return True
+    return None if in_article or density >= FEW_FUNCTION_WORDS else False
+
+
+def _labels(blocks: list[tuple[str, int, bool]]) -> list[bool | None]:
+    densities = [_density(text) for text, _, _ in blocks]
+    prose = [(len(text), d) for (text, linked, _), d in zip(blocks, densities) if linked <= MOST_LINKED * len(text) and len(text) >= SHORT_BLOCK]
+    listed = sum(n * d for n, d in prose) >= MANY_FUNCTION_WORDS * sum(n for n, _ in prose)
+    return [_decided(*b, d, listed) for b, d in zip(blocks, densities)]
 
 
 def main_text(html: str | None) -> str:
@@ -134,7 +158,7 @@ def main_text(html: str | None) -> str:
     blocks = parser.blocks
     if any(inside for _, _, inside in blocks):
         blocks = [b for b in blocks if b[2]]
-    first = [_decided(*b) for b in blocks]
+    first = _labels(blocks)
     before: list[tuple[int, bool] | None] = []
     near = None
     for at, label in enumerate(first):

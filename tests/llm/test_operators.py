@@ -202,6 +202,22 @@ def test_main_text_of_untidy_pages():
     assert [html_text.main_text(h) for h in (None, "", "<p", "<article>Hi</article>")][::3] == ["", "Hi"]
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "Старая мельница стоит у реки, и никто в деревне уже не помнит, кто её построил и когда она остановилась.",
+        "Ο παλιός μύλος στέκεται δίπλα στο ποτάμι και κανείς στο χωριό δεν θυμάται πια ποιος τον έχτισε.",
+        "老磨坊矗立在河边，村里已经没有人记得是谁建造了它，也没有人记得它是什么时候停下来的。",
+        "Vanha mylly seisoo joen rannalla, eikä kukaan kylässä enää muista, kuka sen rakensi ja milloin se pysähtyi.",
+    ],
+)
+def test_main_text_in_languages_without_listed_function_words(story):
+    page = f"<body><div><a href=/>{story}</a></div><div><p>{story}</p><p>{story}</p></div><footer>{story}</footer></body>"
+    assert html_text.main_text(page) == f"{story}\n\n{story}"
+    quoted = "The old mill stands by the river and it has been there for as long as anyone in the village can remember."
+    assert "mylly" in story or story in html_text.main_text(f"<p>{quoted}</p><p>{story}</p><p>{quoted}</p>")
+
+
 def test_language_evidence_is_combined(spark, nothing):
     samples = {"en": "the house and the garden of the king", "de": "das haus und der garten des königs"}
     labelled = spark.createDataFrame([(t, k) for k, t in samples.items() for _ in range(20)], "text string, lang string")
