@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from kestrel.session import new_work_dir
 
 #: rows turned into Python objects at a time; bounds memory when texts are long
 SLICE_ROWS = 256
+#: ideographs, kana and Hangul syllables, of which one says about as much as three letters
+WIDE = re.compile(r"[\u2e80-\ud7ff]")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

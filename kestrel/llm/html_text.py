@@ -11,12 +11,13 @@ mostly short ones, take the label of the nearest decided neighbour in the second
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kestrel.llm.common import map_slices
+from kestrel.llm.common import WIDE, map_slices
 
 #: frequent function words of English, German, French and Spanish
 FUNCTION_WORDS = frozenset(
@@ -44,10 +45,18 @@ LEFT_OUT_TAGS = frozenset(
 CONTAINERS = LEFT_OUT_TAGS | frozenset(
     "article blockquote details div dl fieldset figure header main ol section span table td tr ul".split()
 )
+_NAMES = """ads? advert[a-z]* banner breadcrumbs? comments? complementary contentinfo cookies? disclaimer disqus footer menu nav
+    navbar navigation newsletter notices? pagination popup promo[a-z]* related replies share sharing sidebar social
+    sponsor[a-z]* subscribe toolbar widget"""
+_BEFORE = """[a-z] article blog bottom dfp div email entry gdpr global google gpt js left legal main mobile page post primary privacy
+    reader right secondary site sticky sub text top user"""
+_AFTER = """[0-9]+[a-z0-9]* area articles? bar block body bottom box buttons? consent container content form icons? info inner items? label
+    law left links? list message overlay policy posts? primary right secondary section signup slot stories text this thread title
+    top unit widgets wrap wrapper"""
+#: a whole class, id or role that names such a part, alone or with words that only say where or what it is:
+#: ``post-comments`` and ``sidebar-left``, but not ``no-sidebar`` or ``comments-open``
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disclaimer|disqus|footer|menu|nav"
-    r"|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?<!\S)(?:(?:{1})[_-]+)*(?:{0})(?:[_-]+(?:{0}|{2}))*(?!\S)".format(*("|".join(part.split()) for part in (_NAMES, _BEFORE, _AFTER))),
     re.IGNORECASE,
 )
 
@@ -55,25 +64,35 @@ LONG_BLOCK = 140
 SHORT_BLOCK = 70
 MOST_LINKED = 0.5
 FEW_FUNCTION_WORDS, MANY_FUNCTION_WORDS = 0.08, 0.15
-#: characters of scripts that no listed function word is written in, and those of which one says as much as three letters
+#: characters of scripts that no listed function word is written in
 OTHER_SCRIPTS = re.compile(r"[\u0370-\u1dff\u2e80-\ud7ff]")
-WIDE = re.compile(r"[\u2e80-\ud7ff]")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, linked characters, inside an article)`` for each block not left out."""
+    """Collects ``(text, linked characters, inside an article)`` for each block not left out.
+
+    Blocks of an article that stands in an element to leave out are kept apart, by article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, article
+        self.enclosed: dict[int, list[tuple[str, int, bool]]] = defaultdict(list)
+        self.open: list[tuple[str, bool, int]] = []  # tag, left out, number of the article it begins or 0
+        self.articles = 0
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
 
+    def _article(self) -> int | None:
+        """Where the outermost open article stands in ``open``."""
+        return next((at for at, (_, _, article) in enumerate(self.open) if article), None)
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, any(article for _, _, article in self.open)))
+            at = self._article()
+            enclosed = at is not None and any(left_out for _, left_out, _ in self.open[:at])
+            (self.enclosed[self.open[at][2]] if enclosed else self.blocks).append((text, self.linked, at is not None))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -85,10 +104,11 @@ class _Blocks(HTMLParser):
             self.in_link = True
         if tag in CONTAINERS:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            inside = any(article for _, _, article in self.open)
-            article = tag in ("article", "main")
+            inside = self._article() is not None
             named = bool(names and LEFT_OUT_NAMES.search(names)) and tag != "main"
-            self.open.append((tag, tag in LEFT_OUT_TAGS or named or (tag == "header" and not inside), article and not named))
+            article = tag in ("article", "main") and not named
+            self.articles += article
+            self.open.append((tag, tag in LEFT_OUT_TAGS or named or (tag == "header" and not inside), self.articles if article else 0))
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
@@ -102,7 +122,7 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if any(left_out for _, left_out, _ in self.open):
+        if any(left_out for _, left_out, _ in self.open[self._article() :]):
             return
         self.parts.append(data)
         if self.in_link:
@@ -149,15 +169,24 @@ def _labels(blocks: list[tuple[str, int, bool]]) -> list[bool | None]:
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by an empty line.
 
-    Where a page marks its article with ``<article>`` or ``<main>``, only that part counts. A
-    block left open with no decided neighbour is kept if it stands in such an element.
+    Where a page marks its article with ``<article>`` or ``<main>``, only that part counts. If all
+    such parts stand in elements to leave out, the longest is the article, unless the rest of the
+    page has a longer text: teasers and reader comments are often marked in the same way.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.blocks
-    if any(inside for _, _, inside in blocks):
-        blocks = [b for b in blocks if b[2]]
+    inside = [b for b in parser.blocks if b[2]]
+    if inside:
+        return _joined(inside)
+    return max([_joined(parser.blocks), *map(_joined, parser.enclosed.values())], key=len)
+
+
+def _joined(blocks: list[tuple[str, int, bool]]) -> str:
+    """The blocks that are main text.
+
+    One left open with no decided neighbour is kept if it stands in an article.
+    """
     first = _labels(blocks)
     before: list[tuple[int, bool] | None] = []
     near = None

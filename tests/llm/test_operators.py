@@ -218,6 +218,18 @@ def test_main_text_in_languages_without_listed_function_words(story):
     assert "mylly" in story or story in html_text.main_text(f"<p>{quoted}</p><p>{story}</p><p>{quoted}</p>")
 
 
+def test_main_text_in_elements_named_after_parts_they_lack_or_hold():
+    story = "The old mill stands by the river and it has been there for as long as anyone in the village can remember."
+    for names in ("content no-sidebar", "has-sidebar", "post comments-open", "content-sidebar-wrap", "with_ads"):
+        assert html_text.main_text(f"<div class='{names}'><p>{story}</p></div>") == story
+        assert html_text.main_text(f"<article class='{names}'><p>{story}</p></article>") == story
+    for names in ("sidebar", "post-comments", "x site-footer__inner", "cookie-law-info", "ad-300x250", "Sidebar-Left"):
+        assert html_text.main_text(f"<p>{story}</p><div class='{names}'><p>{story}</p></div>") == story
+        assert html_text.main_text(f"<div class='{names}'><p>Menu</p><article><p>{story}</p><div class=ad>{story}</div></article></div>") == story
+    comments = f"<div id=comments><article><p>{story}</p></article><article><p>{story}</p></article></div>"
+    assert html_text.main_text(f"<p>{story}</p><p>{story}</p>{comments}") == f"{story}\n\n{story}"
+
+
 def test_language_evidence_is_combined(spark, nothing):
     samples = {"en": "the house and the garden of the king", "de": "das haus und der garten des königs"}
     labelled = spark.createDataFrame([(t, k) for k, t in samples.items() for _ in range(20)], "text string, lang string")
