@@ -37,9 +37,14 @@ def _joined(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without letters, or with no likely language."""
-    docs = _identified(docs)
+    """Drop documents whose language can't be told: those without letters, or with no likely language.
+
+    If no text is labelled with a language, only those without letters are dropped.
+    """
     model = language.fit_letters(docs, "text", "lang")
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    docs = _identified(docs)
     texts = docs.select("row", "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"))
     found = language.identify(texts, model, ["row"])
     rejected = found.where(F.coalesce(F.col("probability"), F.lit(0.0)) < LEAST_PROBABILITY).select("row").distinct()

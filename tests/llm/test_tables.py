@@ -54,6 +54,14 @@ def test_pipeline_keeps_one_of_each_group_and_no_leaks(spark, scale):
         assert len({groups[i] for i in kept}) == len(kept)
 
 
+@pytest.mark.parametrize("label", [None, ""])
+def test_documents_without_any_language_label_are_kept(spark, label):
+    rows = [(1, "the old mill"), (2, "старая мельница"), (3, "12 + 3"), (4, ""), (5, None), (5, "漢字")]
+    docs = spark.createDataFrame([(i, t, label, "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "the old mill"), (2, "старая мельница"), (5, "漢字")]
+
+
 def test_pipeline_stages_take_empty_tables(spark):
     folder = scale_dir("sf0.001")
     docs = read_table(spark, folder, "documents").limit(0)
