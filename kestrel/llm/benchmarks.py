@@ -4,29 +4,46 @@ Texts are compared in lower case with runs of white space as one space. An item
 from a document's passage by ``error_rate`` of its length. It is cut into one piece more than
 that many edits, so at least one piece of any match is unchanged (the pigeonhole principle).
 An Aho-Corasick automaton finds all pieces of all items in one reading of a document, and
-Myers' bit-parallel algorithm measures the distance around the hits.
+Myers' bit-parallel algorithm measures the distance around the hits. Short items are found only
+as they are, between word boundaries.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from kestrel.llm.common import map_slices
+from kestrel.llm.common import WIDE, map_slices
 
 #: characters of benchmark text held in one automaton; a larger benchmark is searched in several passes
 BLOCK_CHARS = 4_000_000
-#: shorter items occur in unrelated texts by chance and are not searched for
-LEAST_WORDS = 8
+#: words or letters from which on an item may differ from a passage; shorter ones must stand there as they are
+EDITED_WORDS, EDITED_LETTERS = 8, 30
+#: items with fewer words and fewer letters, such as single words, occur in unrelated texts by chance and are not searched for
+LEAST_WORDS, LEAST_LETTERS = 5, 15
+#: letters of scripts that put no spaces between words, so that a word may begin or end at any of them
+UNSPACED = re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def normalise(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _reaches(text: str, words: int, letters: int) -> bool:
+    """Whether a normalised text has so many words or letters; an ideograph or syllable counts as three letters."""
+    return text.count(" ") + 1 >= words or sum(map(str.isalnum, text)) + 2 * len(WIDE.findall(text)) >= letters
+
+
+def _between_words(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither begins nor ends within a word."""
+    sides = [text[at - 1 : at + 1] for at in (start, end) if 0 < at < len(text)]
+    return not any(side[0].isalnum() and side[1].isalnum() and not UNSPACED.search(side) for side in sides)
+
+
 def masks(pattern: str) -> dict[str, int]:
     """For each character, the bits of its places in ``pattern``."""
     places: dict[str, int] = defaultdict(int)
@@ -57,7 +74,8 @@ class Searcher:
     """Searches texts for a block of ``(item id, normalised text)``."""
 
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        self.items = [(key, text, int(len(text) * error_rate), masks(text), masks(text[::-1])) for key, text in items]
+        edited = [_reaches(text, EDITED_WORDS, EDITED_LETTERS) for _, text in items]
+        self.items = [(key, text, int(len(text) * error_rate) if e else 0, e, masks(text), masks(text[::-1])) for (key, text), e in zip(items, edited)]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget, *_) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -76,7 +94,11 @@ class Searcher:
                 begins[number].add(end + 1 - length - offset)
         found = []
         for number, starts in sorted(begins.items()):
-            key, item, budget, forward, backward = self.items[number]
+            key, item, budget, edited, forward, backward = self.items[number]
+            if not edited:
+                if any(_between_words(text, at, at + len(item)) for at in starts):
+                    found.append((key, 0, item))
+                continue
             if (at := text.find(item)) >= 0:
                 found.append((key, 0, text[at : at + len(item)]))
                 continue
@@ -107,7 +129,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
     block, size = [], 0
     for key, text in benchmark.select(item_col, text_col).toLocalIterator():
         text = normalise(text)
-        if text.count(" ") + 1 < LEAST_WORDS:
+        if not text or not _reaches(text, LEAST_WORDS, LEAST_LETTERS):
             continue
         block.append((key, text))
         size += len(text)
@@ -130,8 +152,8 @@ def find_benchmark_passages(
 
     ``passage`` is the closest passage as compared (lower case, single spaces). The benchmark is
     a query set: it is read in blocks of bounded size and all documents are searched for each.
-    Null texts match nothing, items of fewer than ``LEAST_WORDS`` words are passed over, and
-    repeated documents or items give repeated rows. Without documents or items the result is empty.
+    Null texts match nothing, items below both ``LEAST_WORDS`` and ``LEAST_LETTERS`` are passed over,
+    and repeated documents or items give repeated rows. Without documents or items the result is empty.
     """
     schema = StructType(
         [

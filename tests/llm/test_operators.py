@@ -192,6 +192,16 @@ def test_benchmark_items_with_edits(spark, nothing):
     assert benchmarks.find_benchmark_passages(documents, items.limit(0)).collect() == []
 
 
+def test_benchmark_items_that_are_short_or_without_spaces(spark):
+    long = "老磨坊矗立在河边，村里已经没有人记得是谁建造了它，也没有人记得它是什么时候停下来的"
+    items = [(1, long), (2, "中国的首都是哪里"), (3, "Who wrote the old book?"), (4, "เมืองหลวงของประเทศไทยคืออะไร"), (5, "art of the new age"), (6, "河边")]
+    rows = [(1, f"他说{long.replace('谁', '何')}。"), (2, "请问中国的首都是哪里呢"), (3, "Q: who wrote  the old book? A: me"), (4, "ถามว่าเมืองหลวงของประเทศไทยคืออะไรครับ")]
+    rows += [(5, "part of the new age"), (6, "art of the new ages"), (7, "part of the new age, art of the new age"), (8, "who wrote the odd book?")]
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = benchmarks.find_benchmark_passages(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (7, 5, 0)]
+
+
 def test_main_text_of_untidy_pages():
     story = "The old mill stands by the river and it has been there for as long as anyone in the village can remember."
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
