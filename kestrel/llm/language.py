@@ -18,8 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stri
 
 from kestrel.llm.common import map_slices, staged
 
-#: labelled texts that the letter model is fitted on, and languages that it tells apart, most frequent first
-SAMPLE_ROWS, MOST_LANGUAGES = 10_000, 64
+#: labelled texts that the letter model is fitted on, shared out evenly among the languages, and how many each has at least
+SAMPLE_ROWS, LANGUAGE_ROWS = 10_000, 200
 CODES = 1 << 16
 #: triples of one text overlap and repeat, so they count as fewer independent observations, up to a limit
 TRIPLE_WEIGHT, MOST_TRIPLES = 0.2, 500
@@ -37,31 +37,42 @@ def _codes(text: str | None) -> np.ndarray:
 
 
 def fit_letters(labelled: DataFrame, text_col: str, language_col: str) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-probability of each hashed triple in each of them (``CODES`` rows)."""
+    """All languages that texts are labelled with, and the log-probability of each hashed triple in each (``CODES`` rows).
+
+    Every language is fitted on a sample of its own, so a rare one is known as well as a frequent one.
+    The table takes 256 KB per language.
+    """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).where("text <> '' and language <> ''")
-    rows = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES).collect()
-    languages = sorted(r["language"] for r in rows)
+    rows = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n")).collect()}
+    languages = sorted(rows)
     if not languages:
         return [], np.zeros((CODES, 0), np.float32)
-    sample = labelled.where(F.col("language").isin(languages)).sample(min(1.0, SAMPLE_ROWS / sum(r["n"] for r in rows)), seed=7)
+    each = max(SAMPLE_ROWS // len(languages), LANGUAGE_ROWS)
+    sample = labelled.sampleBy("language", {name: min(1.0, each / n) for name, n in rows.items()}, seed=7)
+    place = {name: i for i, name in enumerate(languages)}
 
     def count(texts, labels):
         totals = {}
         for t, label in zip(texts, labels):
             totals[label] = totals.get(label, 0) + np.bincount(_codes(t), minlength=CODES)
-        found = [(label, code, int(n[code])) for label, n in totals.items() for code in np.flatnonzero(n).tolist()]
+        found = [(place[label], code, int(n[code])) for label, n in totals.items() for code in np.flatnonzero(n).tolist()]
         return zip(*found) if found else ([], [], [])
 
-    schema = StructType([StructField("language", StringType()), StructField("code", IntegerType()), StructField("n", LongType())])
-    counts = np.full((CODES, len(languages)), 0.1)
+    schema = StructType([StructField("language", IntegerType()), StructField("code", IntegerType()), StructField("n", LongType())])
+    letters = np.full((CODES, len(languages)), 0.1, np.float32)
     summed = map_slices(sample, lambda: count, schema).groupBy("language", "code").agg(F.sum("n").alias("n")).toPandas()
-    counts[summed["code"], np.searchsorted(languages, summed["language"].astype(str))] += summed["n"]
-    return languages, np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    letters[summed["code"], summed["language"]] += summed["n"]
+    letters /= letters.sum(axis=0, dtype=np.float64).astype(np.float32)
+    return languages, np.log(letters, out=letters)
 
 
-def _tally(languages: list[str]) -> Column:
-    """An aggregate: how many texts look most like each language."""
-    return F.array(*[F.sum(F.when(F.col("best") == i, 1.0).otherwise(0.0)) for i in range(len(languages))])
+def _tally(scored: DataFrame, keys: list[str], languages: list[str], name: str) -> DataFrame:
+    """``keys`` and, as an array called ``name``, how many of their texts look most like each language."""
+    counts = scored.groupBy(*keys, "best").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    found = counts.groupBy(*keys).agg(F.collect_list(F.when(F.col("best").isNotNull(), F.struct("best", "n"))).alias("found"))
+    by_place = F.map_from_entries("found")
+    every = F.sequence(F.lit(0), F.lit(len(languages) - 1))
+    return found.select(*keys, F.transform(every, lambda i: F.coalesce(F.try_element_at(by_place, i), F.lit(0.0))).alias(name))
 
 
 def _smoothed(counts: Column, parent: Column) -> Column:
@@ -104,22 +115,23 @@ def identify(
     schema = StructType([*given.schema.fields[:-1], StructField("letters", ArrayType(DoubleType(), False)), StructField("best", IntegerType())])
     scored = staged(map_slices(given, lambda: likelihoods, schema), "language-likelihoods")
 
-    hosts = scored.groupBy("suffix", "host").agg(_tally(languages).alias("n_host"))
-    suffixes = scored.groupBy("suffix").agg(_tally(languages).alias("n_suffix"))
-    overall = scored.agg(_tally(languages).alias("n")).first()["n"]
-    everywhere = F.array(*[F.lit(((n or 0.0) + 1.0) / (sum(m or 0.0 for m in overall) + len(languages))) for n in overall])
+    hosts = _tally(scored, ["suffix", "host"], languages, "n_host")
+    suffixes = _tally(scored, ["suffix"], languages, "n_suffix")
+    found = {r["best"]: r["n"] for r in scored.where("best is not null").groupBy("best").agg(F.count(F.lit(1)).alias("n")).collect()}
+    overall = [float(found.get(i, 0)) for i in range(len(languages))]
+    everywhere = F.lit([(n + 1.0) / (sum(overall) + len(languages)) for n in overall])
     priors = hosts.join(suffixes, "suffix").select("suffix", "host", _smoothed(F.col("n_host"), _smoothed(F.col("n_suffix"), everywhere)).alias("prior"))
     # as a table of its own it is broadcast if small, and else joined so that Spark can split a host with very many texts
     priors = staged(priors, "host-priors")
-    totals = F.array(*[F.lit((n or 0.0) + PARENT_WEIGHT) for n in overall])
-    declared = scored.groupBy("declared").agg(_tally(languages).alias("n"))
+    totals = F.lit([n + PARENT_WEIGHT for n in overall])
+    declared = _tally(scored, ["declared"], languages, "n")
     declared = declared.select("declared", F.zip_with("n", totals, lambda n, total: (n + 0.5) / total).alias("declares"))
 
     summed = F.zip_with(F.zip_with("letters", "prior", lambda a, p: a + F.log(p)), "declares", lambda a, p: a + F.log(p))
     joined = scored.join(priors, ["suffix", "host"]).join(declared, "declared").withColumn("evidence", summed)
     top = F.array_max("evidence")
     share = 1 / F.aggregate("evidence", F.lit(0.0), lambda a, e: a + F.exp(e - top))
-    names = F.array(*map(F.lit, languages))
+    names = F.lit(languages)
     likeliest = F.when(F.col("letters").isNotNull(), F.element_at(names, F.array_position("evidence", top).cast("int")))
     return joined.select(*id_cols, likeliest.alias("language"), share.alias("probability"))
 

@@ -252,6 +252,17 @@ def test_language_evidence_is_combined(spark, nothing):
     assert language.fit_letters(nothing, "text", "spans")[0] == []
 
 
+def test_every_labelled_language_is_told_however_rare(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 100)
+    r = random.Random(6)
+    words = {f"l{i:02}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for i in range(80)}  # made-up languages
+    rows = [(" ".join(r.choices(w, k=12)), name) for name, w in words.items() for _ in range(4000 if name == "l00" else 2)]
+    languages, letters = language.fit_letters(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    assert languages == sorted(words) and letters.shape[1] == 80
+    texts = spark.createDataFrame([(name, " ".join(w), None, None, None) for name, w in words.items()], "doc_id string, text string, declared string, host string, suffix string")
+    assert all(row.doc_id == row.language for row in language.identify(texts, (languages, letters), ["doc_id"]).collect())
+
+
 def test_toxicity_on_documents_not_fitted_on(spark, nothing):
     r = random.Random(2)
     make = lambda bad: " ".join(r.choices(WORDS, k=40) + (r.choices(["idiot", "stupid", "vile"], k=3) if bad else []))
