@@ -8,17 +8,19 @@ most ``max_bits`` bits, and groups are the connected components of these links.
 The join walks pairs of trie nodes together from the root, adds up the bits in which they
 differ and drops a pair once that sum exceeds ``max_bits``. The top of the trie is walked on
 the driver over a histogram of fingerprint prefixes (at most 2**TOP_BITS counts), which gives
-the node pairs that tasks then join; a crowded prefix is split into deeper nodes first.
+the node pairs that tasks then join; a crowded prefix is split into deeper nodes first, for which
+its next bits are counted.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,7 +29,9 @@ from kestrel.llm.components import connected_components
 
 SEED = 42
 TOP_BITS = 16
-#: fingerprints under one trie node handed to a task: least and most, the latter while its prefix can be split
+#: further bits counted at a time under crowded prefixes, and the depth where that ends: a node there has 256 fingerprints at most
+NEXT_BITS, LAST_BITS = 8, 56
+#: least and most fingerprints under one trie node handed to a task
 NODE_ROWS = (2_000, 100_000)
 #: trie node pairs, or links, handled at once within a task
 CHUNK = 1 << 19
@@ -64,21 +68,56 @@ def fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle_words
     )
 
 
-def _top_nodes(counts: dict[int, int], most: int) -> list[tuple[int, int]]:
-    """Trie nodes ``(depth, prefix)`` covering all counted prefixes, each split until it has ``most`` rows or fewer."""
-    nodes, stack = [], [(0, 0, counts)]
+def _top_nodes(counts: dict[int, int], most: int, bits: int = TOP_BITS, top: tuple[int, int] = (0, 0)) -> list[tuple[int, int]]:
+    """Trie nodes ``(depth, prefix)`` covering all counted prefixes, each split until it has ``most`` rows or fewer.
+
+    The prefixes have ``bits`` bits and lie under the node ``top``. One that is crowded itself stays whole.
+    """
+    nodes, stack = [], [(*top, counts)]
     while stack:
         depth, prefix, under = stack.pop()
-        if depth == TOP_BITS or sum(under.values()) <= most:
+        if depth == bits or sum(under.values()) <= most:
             nodes.append((depth, prefix))
             continue
         halves = defaultdict(dict)
         for p, n in under.items():
-            halves[p >> (TOP_BITS - depth - 1)][p] = n
+            halves[p >> (bits - depth - 1)][p] = n
         stack += [(depth + 1, half, rest) for half, rest in halves.items()]
     return nodes
 
 
+def _prefix(bits: int) -> Column:
+    return F.shiftrightunsigned("bits", 64 - bits)
+
+
+def _split_nodes(distinct: DataFrame) -> dict[int, dict[int, tuple[int, int]]]:
+    """For each length of prefix that was counted, the trie node that each prefix belongs to.
+
+    Every fingerprint has a node under exactly one of these lengths.
+    """
+    spark, bits, most = distinct.sparkSession, TOP_BITS, None
+    nodes, crowded, rows = {}, [(0, 0)], distinct
+    while crowded:
+        under = defaultdict(dict)
+        for r in rows.groupBy(_prefix(bits).alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect():
+            under[r["prefix"] >> (bits - crowded[0][0])][r["prefix"]] = r["n"]
+        most = most or int(np.clip(sum(sum(counts.values()) for counts in under.values()) // 32, *NODE_ROWS))
+        nodes[bits], deeper = {}, []
+        for top, counts in under.items():
+            for depth, prefix in _top_nodes(counts, most, bits, (crowded[0][0], top)):
+                if depth == bits < LAST_BITS and counts[prefix] > most:
+                    deeper.append((depth, prefix))
+                    continue
+                below = range(prefix << (bits - depth), (prefix + 1) << (bits - depth))
+                nodes[bits].update((p, (depth, prefix)) for p in below if p in counts)
+        crowded = deeper
+        if crowded:
+            listed = spark.createDataFrame([(prefix,) for _, prefix in crowded], "prefix long")
+            rows = distinct.withColumn("prefix", _prefix(bits)).join(F.broadcast(listed), "prefix", "left_semi").select("bits")
+            bits += NEXT_BITS
+    return {length: found for length, found in nodes.items() if found}
+
+
 def _node_pairs(nodes: list[tuple[int, int]], max_bits: int) -> list[tuple[tuple[int, int], tuple[int, int]]]:
     """Pairs of nodes (a node with itself included) whose common prefix bits differ in at most ``max_bits``."""
     leaves = set(nodes)
@@ -191,20 +230,19 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     ``distinct`` has one column ``bits`` of distinct fingerprints.
     """
     spark = distinct.sparkSession
-    prefix = F.shiftrightunsigned("bits", 64 - TOP_BITS).cast("int")
-    counts = {r["prefix"]: r["n"] for r in distinct.groupBy(prefix.alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    most = int(np.clip(sum(counts.values()) // 32, *NODE_ROWS))
-    nodes = _top_nodes(counts, most)
+    nodes = _split_nodes(distinct) or {TOP_BITS: {}}
     pairs_of = defaultdict(list)
-    for number, (x, y) in enumerate(_node_pairs(nodes, max_bits)):
+    for number, (x, y) in enumerate(_node_pairs(list({n for found in nodes.values() for n in found.values()}), max_bits)):
         pairs_of[x].append((number, False))
         if x != y:
             pairs_of[y].append((number, True))
-    node_of = {p: n for n in nodes for p in range(n[1] << (TOP_BITS - n[0]), (n[1] + 1) << (TOP_BITS - n[0])) if p in counts}
-    visits = spark.createDataFrame(
-        [(p, [(number, second) for number, second in pairs_of[node]]) for p, node in node_of.items()],
-        "prefix int, visits array<struct<pair:int,second:boolean>>",
-    )
+
+    def visited(bits: int) -> DataFrame:
+        visits = spark.createDataFrame(
+            [(p, pairs_of[node]) for p, node in nodes[bits].items()], "prefix long, visits array<struct<pair:int,second:boolean>>"
+        )
+        # one row per counted prefix, however many fingerprints it has
+        return distinct.withColumn("prefix", _prefix(bits)).join(F.broadcast(visits), "prefix").select("bits", F.explode("visits").alias("visit"))
 
     def join_pair(rows: pd.DataFrame) -> pd.DataFrame:
         bits = rows["bits"].to_numpy().view(np.uint64)
@@ -214,9 +252,7 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (
-        distinct.withColumn("prefix", prefix)
-        .join(F.broadcast(visits), "prefix")  # at most 2**TOP_BITS rows, however large the corpus
-        .select("bits", F.explode("visits").alias("visit"))
+        reduce(DataFrame.unionByName, map(visited, nodes))
         .select("bits", "visit.pair", "visit.second")
         .groupBy("pair")
         .applyInPandas(join_pair, "a long, b long")

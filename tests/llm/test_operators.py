@@ -99,6 +99,22 @@ def test_a_crowded_prefix_is_split_and_no_pair_of_nodes_is_lost():
     assert all(frozenset((node_of[a], node_of[b])) in pairs for a in sample for b in sample if (a ^ b).bit_count() <= 2)
 
 
+def test_prefixes_crowded_beyond_the_first_bits_are_split(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "NODE_ROWS", (40, 40))
+    r = np.random.default_rng(8)
+    near = [0xABCD << 48 | int(x) << 30 for x in r.integers(0, 1 << 18, 400)] + [int(x) for x in r.integers(0, 1 << 62, 100)]
+    bits = np.unique(np.array(near, np.uint64))
+    distinct = spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
+    nodes = simhash._split_nodes(distinct)
+    sizes = Counter(found[b >> (64 - n)] for b in map(int, bits) for n, found in nodes.items() if b >> (64 - n) in found)
+    assert sum(sizes.values()) == len(bits) and max(sizes.values()) <= 40 and len(nodes) > 1
+    linked = lambda a, b: components.connected_components(spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long"), "a", "b").collect()
+    close = [(a, b) for a in bits for b in bits[np.bitwise_count(bits ^ a) <= 2] if a != b]
+    found = [(x.a, x.b) for x in simhash.near_links(distinct, 2).collect()]
+    want, got = (Counter(map(tuple, linked(*(np.array(side, dtype).view(np.int64) for side in zip(*pairs))))) for pairs, dtype in ((close, np.uint64), (found, np.int64)))
+    assert want and got == want
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 300)] + [(500, 500), (None, 3)]
     found = dict(map(tuple, components.connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()))
