@@ -104,22 +104,24 @@ BASE_SCORE = 0.6
 def rules() -> list[tuple[int, str, list[str], float, str]]:
     """All rules in order: ``(priority, label, keywords, score, regular expression)``.
 
-    Each license gives one rule for a machine-readable tag, one for its name with each version,
-    and one for its name alone.
+    Each license gives one rule for a machine-readable tag with each version, one for a tag with
+    another version or none, one for its name with each version, and one for its name alone.
     """
-    tags, versions, names, wordings = [], [], [], []
+    version_tags, tags, versions, names, wordings = [], [], [], [], []
     for line in LICENSES.strip().splitlines():
         label, keywords, name, numbers = (part.strip() for part in line.split(";"))
         keywords = keywords.split()
-        tags.append((label, ["spdx"], 1.0, rf"spdx license identifier {label.replace('-', ' ')}(?: [0-9]+(?: [0-9]+)?)?(?: clause)?"))
+        tag = f"spdx license identifier {label.replace('-', ' ')}"
+        tags.append((label, ["spdx"], 1.0, rf"{tag}(?: [0-9]+(?: [0-9]+)?)?(?: clause)?"))
         for number in filter(None, numbers.split(",")):
             full = f"{label}-{number.replace(' clause', '-clause').replace(' ', '.')}"
+            version_tags.append((full, ["spdx"], 1.0, f"{tag} {number}"))
             versions.append((full, keywords, 0.95, rf"(?:{name})(?: license)?(?: version| v)? v?{number}(?: (?:international|unported))?"))
         names.append((label, keywords, 0.8, rf"(?:{name})"))
     for line in WORDINGS.strip().splitlines():
         label, keyword, wording = (part.strip() for part in line.split(";"))
         wordings.append((label, [keyword], 0.4 if label in ("copyright", "reserved") else 0.9, wording))
-    return [(order, *rule) for order, rule in enumerate([*tags, *versions, *wordings, *names])]
+    return [(order, *rule) for order, rule in enumerate([*version_tags, *tags, *versions, *wordings, *names])]
 
 
 def _words(text: Column) -> Column:

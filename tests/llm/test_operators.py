@@ -164,7 +164,7 @@ def test_license_phrases_and_rules(spark, nothing):
         (1, "CC-BY 4.0; ALL rights\nreserved. cc  by", 3, ["cc-by", "reserved"], "cc-by-4.0"),
         (2, "GNU Lesser General Public License v2.1", 1, ["gpl"], "lgpl-2.1"),
         (3, "all rights all rights reserved", 1, ["reserved"], None),
-        (4, "SPDX-License-Identifier: Apache-2.0", 0, [], "apache"),
+        (4, "SPDX-License-Identifier: Apache-2.0", 0, [], "apache-2.0"),
         (5, None, 0, [], None),
         (6, "...", 0, [], None),
         (7, "mit license " * 500, 0, [], "mit"),
@@ -180,6 +180,12 @@ def test_license_phrases_and_rules(spark, nothing):
     assert licenses.scan_licenses(nothing).collect() == []
 
 
+def test_license_tags_name_the_version(spark):
+    tags = {"GPL-2.0": "gpl-2.0", "GPL-2.0-only": "gpl-2.0", "BSD-3-Clause": "bsd-3-clause", "LGPL-2.1-or-later": "lgpl-2.1", "GPL-9.5": "gpl", "MIT": "mit"}
+    rows = spark.createDataFrame([(t, f"x SPDX-License-Identifier: {t} */") for t in tags], "doc_id string, text string")
+    assert {r.doc_id: [d.label for d in r.detections] for r in licenses.scan_licenses(rows).collect()} == {t: [label] for t, label in tags.items()}
+
+
 def test_credentials_with_and_without_valid_checksums(spark, nothing):
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"  # made up for the test, as are all values here
     import zlib
