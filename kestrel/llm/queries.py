@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import benchmarks, credentials, html_text, language, licenses, pieces, simhash, sketches, substrings, toxicity
+from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, simhash, sketches, substrings, toxicity
 from kestrel.llm.common import map_slices, read_table
 
 #: English words that tell in what way a document known to be toxic is so
@@ -111,6 +111,20 @@ def piece_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
+def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as ids of a byte-level BPE vocabulary, and decoded again.
+
+    ``tokenizer_dir`` holds the rank file; by default it is the folder named by ``TOKENIZER_DIR``.
+    """
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, overall and in each category; ``toxic`` from one half on."""
     found = toxicity.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), TOXIC_WORDS)
