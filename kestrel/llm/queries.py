@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, simhash, sketches, substrings, toxicity
+from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, search, simhash, sketches, substrings, toxicity
 from kestrel.llm.common import map_slices, read_table
 
 #: English words that tell in what way a document known to be toxic is so
@@ -137,3 +137,8 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(_spans(base), 256).alias("base_sha256"), _spans(F.col("spans")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by their words."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
