@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, search, simhash, sketches, substrings, toxicity
+from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, prefix_trie, search, simhash, sketches, substrings, toxicity
 from kestrel.llm.common import map_slices, read_table
 
 #: English words that tell in what way a document known to be toxic is so
@@ -142,3 +142,17 @@ def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that best match each benchmark item by their words."""
     return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of conversations, and what its subtree saves if shared turns are read once.
+
+    ``turns`` has the columns of the table ``conversations``. A beginning is told by the least
+    conversation that has it and its number of turns.
+    """
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    found = nodes.join(prefix_trie.ends_digests(ends), "node", "left")
+    return found.select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
