@@ -8,11 +8,13 @@ rerun writes the same tables again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel import schemas
+from kestrel.functions.dates import REVIEW_DATES
 from kestrel.jobs.common import raw_listings
 from kestrel.operators.constraints import assert_no_rows, pk_violations
 from kestrel.plans import listings as plan
@@ -28,7 +30,9 @@ class ListingsOutput:
     quality_dir: str
 
 
-def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with_quality: bool = True) -> ListingsOutput:
+def write_listings(
+    raw: DataFrame, out_dir: str, with_rejects: bool = True, with_quality: bool = True, date_formats: Sequence[str] = REVIEW_DATES
+) -> ListingsOutput:
     """Clean ``raw`` and publish ``listings`` (and, unless turned off, ``listing_rejects`` and
     ``quality_report``) under ``out_dir``.
 
@@ -36,9 +40,10 @@ def write_listings(raw: DataFrame, out_dir: str, with_rejects: bool = True, with
     per-id survivors are computed once and kept as Parquet in ``out_dir/_survivors``;
     the ids of the rows to load are checked there (non-NULL integers, one row each) before
     any output is written, and every output is then derived from the same survivors.
+    ``date_formats`` are the forms in which this scrape writes review dates.
     """
     spark = raw.sparkSession
-    cleaning = plan.ListingsCleaning(raw)
+    cleaning = plan.ListingsCleaning(raw, date_formats=date_formats)
     if with_rejects or with_quality:
         cleaning.materialize_rows(f"{out_dir}/_rows")
     cleaning.materialize_survivors(f"{out_dir}/_survivors")

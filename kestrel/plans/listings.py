@@ -18,12 +18,12 @@ contributions (``duplicate = remaining rows - survivors``).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import parse_date
+from kestrel.functions.dates import REVIEW_DATES, parse_date
 from kestrel.functions.money import money_outcome, parse_money
 from kestrel.functions.numeric import div_half_up, half_up_sql, money_mean, percent_change, percent_loss
 from kestrel.operators.cleaning import dedup_by_key, delete_where, drop_null_rows, recode_expr
@@ -63,7 +63,9 @@ def parse_listing_values(raw: DataFrame, corrections: Mapping[str, str] = REGION
 ROW_ID = "row_uid"
 
 
-def parsed_rows(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS) -> DataFrame:
+def parsed_rows(
+    raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS, date_formats: Sequence[str] = REVIEW_DATES
+) -> DataFrame:
     """Parsed columns next to the raw text they came from (``raw_*``) and the early outcome.
 
     ``row_uid`` identifies each raw row (input partition and position, stable for the same
@@ -75,7 +77,7 @@ def parsed_rows(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTI
         *[F.col(c).alias("raw_" + c) for c in RAW_KEEP],
         parse_money("price").alias("price"),
         parse_money("service_fee").alias("service_fee"),
-        parse_date("last_review").alias("last_review"),
+        parse_date("last_review", date_formats).alias("last_review"),
         recode_expr("neighbourhood_group", corrections).alias("neighbourhood_group"),
     )
     early = F.when(F.col("price").isNull() | F.col("service_fee").isNull(), F.lit("null_amount")).when(
@@ -104,9 +106,15 @@ class ListingsCleaning:
     Rows that ``parsed_rows`` has already made, and that were kept, are taken as they are.
     """
 
-    def __init__(self, raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS, cutoff_year: int = CUTOFF_YEAR):
+    def __init__(
+        self,
+        raw: DataFrame,
+        corrections: Mapping[str, str] = REGION_CORRECTIONS,
+        cutoff_year: int = CUTOFF_YEAR,
+        date_formats: Sequence[str] = REVIEW_DATES,
+    ):
         self.cutoff_year = cutoff_year
-        self.tagged = raw if ROW_ID in raw.columns else parsed_rows(raw, corrections)
+        self.tagged = raw if ROW_ID in raw.columns else parsed_rows(raw, corrections, date_formats)
         self.survivors = _survivors(self.tagged)
 
     def materialize_rows(self, path: str) -> "ListingsCleaning":

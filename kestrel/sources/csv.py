@@ -21,6 +21,9 @@ _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding"
 # character never occurs in these extracts, so it keeps the two apart.
 _READ_NULL_MARKER = "\u0000"
 
+#: column of ``read_tolerant`` with the text of rows that don't have the right number of fields
+UNREADABLE = "unreadable"
+
 
 def read_csv(
     spark: SparkSession,
@@ -80,6 +83,29 @@ def read_raw(
     return reader.csv(path)
 
 
+def read_tolerant(
+    spark: SparkSession, path: str | list[str], columns: list[str], sep: str = ",", encoding: str = "UTF-8", multi_line: bool = False
+) -> DataFrame:
+    """Every row of a CSV as text, those with too few or too many fields included.
+
+    The line of such a row is kept in a further column, ``unreadable``, which is NULL for all others.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, UNREADABLE]])
+    return (
+        spark.read.options(**{**_COMMON, "sep": sep, "encoding": encoding})
+        .option("nullValue", _READ_NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("enforceSchema", "true")
+        .option("multiLine", str(multi_line).lower())
+        .option("lineSep", "\n")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", UNREADABLE)
+        .schema(schema)
+        .csv(path)
+    )
+
+
 def write_csv(df: DataFrame, path: str, timestamp_format: str = TIMESTAMP_FORMAT) -> None:
     """Write a header CSV that ``read_csv`` / ``read_raw`` read back value for value."""
     (

@@ -13,8 +13,8 @@ newest commit, never see a half-written version. Tables in one folder can be rep
 their commits then count only once a record of the whole set exists beside the tables:
 
     <folder>/_commits/<set version>.json
- Old versions stay until an operator
-removes them.
+
+Old versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -41,8 +41,11 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def latest_commit(spark: SparkSession, table_dir: str) -> dict | None:
-    """The newest complete commit record of a table, or None when the table has none."""
+def latest_commit(spark: SparkSession, table_dir: str, without_tag: str | None = None) -> dict | None:
+    """The newest complete commit record of a table, or None when the table has none.
+
+    With ``without_tag``, the newest one that doesn't carry this tag.
+    """
     fs, commits = _fs(spark, f"{table_dir}/_commits")
     if not fs.exists(commits):
         return None
@@ -59,6 +62,8 @@ def latest_commit(spark: SparkSession, table_dir: str) -> dict | None:
             record = json.loads(text)
         except ValueError:
             continue  # a record cut short by a stopped writer is not a commit
+        if without_tag is not None and without_tag in record.get("tags", []):
+            continue
         together = record.get("together")
         if together is None or fs.exists(_set_record(spark, table_dir, together)):
             return record
@@ -173,6 +178,11 @@ def publish_together(spark: SparkSession, staged: list[Staged]) -> None:
     _write_record(spark, f"{parents.pop()}/_commits/{version}.json", {"tables": {s.table_dir.rstrip("/").rsplit("/", 1)[-1]: s.version for s in staged}})
 
 
+def publish_folders(spark: SparkSession, table_dir: str, folders: list[str], rows: int, tag: str) -> None:
+    """Make exactly these data folders, kept and newly staged ones, the table's contents."""
+    _commit(spark, table_dir, new_version(), folders, rows, "overwrite", [tag])
+
+
 def committed_tags(spark: SparkSession, table_dir: str) -> set[str]:
     current = latest_commit(spark, table_dir)
     return set(current.get("tags", [])) if current else set()
