@@ -16,6 +16,7 @@ from kestrel.sources.tables import read_table
 from kestrel.streaming import commerce as sc
 from kestrel.streaming import listings as sl
 from kestrel.streaming.sources import table_stream
+from kestrel.streaming.two_streams import start_orders_and_lines
 
 
 def _table_name(work_dir: str, what: str) -> str:
@@ -84,3 +85,13 @@ def stream_daily_orders_late_data(spark: SparkSession, data_dir: str) -> DataFra
     work = new_work_dir(spark, "streams")
     _run(sc.start_daily_orders(orders, f"{work}/daily_orders", f"{work}/checkpoint"))
     return sc.current_daily_orders(spark, f"{work}/daily_orders")
+
+
+def stream_orders_and_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines joined to their orders while both stream in, whichever comes first."""
+    customers, _, _ = shop(spark, data_dir)
+    orders = table_stream(spark, table_path(data_dir, "shop_orders"), schemas.SHOP_ORDERS)
+    lines = table_stream(spark, table_path(data_dir, "shop_items"), schemas.SHOP_ITEMS)
+    work = new_work_dir(spark, "streams")
+    _run(start_orders_and_lines(customers, orders, lines, f"{work}/order_lines", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/order_lines")
