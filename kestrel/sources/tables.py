@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -163,19 +164,25 @@ def publish(spark: SparkSession, staged: Staged, append: bool = False, tag: str
     _commit(spark, staged.table_dir, new_version(), folders, staged.rows, "append" if append else "overwrite", tags)
 
 
-def publish_together(spark: SparkSession, staged: list[Staged]) -> None:
+def publish_together(spark: SparkSession, staged: list[Staged], append: Sequence[Staged] = (), tag: str | None = None) -> None:
     """Make staged folders the contents of their tables, all at once or, if the run stops, none.
 
-    The tables must lie in one folder. Readers keep the earlier tables until the last step,
-    which writes the record of the set.
+    Those in ``append`` are added to what their tables hold. The tables must lie in one folder.
+    Readers keep the earlier tables until the last step, which writes the record of the set. With
+    ``tag``, every table keeps its earlier tags and gets this one, as with ``publish``.
     """
-    parents = {_fs(spark, s.table_dir)[1].getParent().toString() for s in staged}
+    every = [*staged, *append]
+    parents = {_fs(spark, s.table_dir)[1].getParent().toString() for s in every}
     if len(parents) != 1:
         raise ValueError(f"tables published together must lie in one folder, not {sorted(parents)}")
     version = new_version()
-    for s in staged:
-        _commit(spark, s.table_dir, new_version(), [s.version], s.rows, "overwrite", together=version)
-    _write_record(spark, f"{parents.pop()}/_commits/{version}.json", {"tables": {s.table_dir.rstrip("/").rsplit("/", 1)[-1]: s.version for s in staged}})
+    for s in every:
+        current = latest_commit(spark, s.table_dir) if tag is not None or s in append else None
+        folders = current["folders"] if current and s in append else []
+        tags = (current["tags"] if current else []) + ([tag] if tag is not None else [])
+        operation = "append" if s in append else "overwrite"
+        _commit(spark, s.table_dir, new_version(), [*folders, s.version], s.rows, operation, tags, together=version)
+    _write_record(spark, f"{parents.pop()}/_commits/{version}.json", {"tables": {s.table_dir.rstrip("/").rsplit("/", 1)[-1]: s.version for s in every}})
 
 
 def publish_folders(spark: SparkSession, table_dir: str, folders: list[str], rows: int, tag: str) -> None:
