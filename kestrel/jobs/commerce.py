@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.jobs.common import read_source, shop
+from kestrel.jobs.buyer_summaries import add_buyers, buyers_in_periods
+from kestrel.jobs.common import raw_listings, read_source, shop
 from kestrel.operators.profiling import labelled_counts
 from kestrel.plans import commerce as plan
-from kestrel.plans import late_risk
+from kestrel.plans import delivery_times, late_risk, product_prices, spelling
+from kestrel.session import new_work_dir
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +209,30 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order purchased from 2019 on is to arrive late, learned from earlier deliveries."""
     return late_risk.late_delivery_risk(read_source(spark, data_dir, "shop_orders"))
+
+
+def price_since_previous_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line against the price at which its product was sold the time before."""
+    _, orders, items = shop(spark, data_dir)
+    return product_prices.price_since_previous_sale(orders, items)
+
+
+def delivery_time_curve_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long deliveries take per state, orders still under way included."""
+    customers, orders, _ = shop(spark, data_dir)
+    return delivery_times.delivery_time_curve_by_state(customers, orders)
+
+
+def buyers_in_two_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated buyers at the end of 2018, in spring 2019 and in both, from daily summaries."""
+    customers, orders, _ = shop(spark, data_dir)
+    table_dir = f"{new_work_dir(spark, 'buyers')}/daily_buyers"
+    add_buyers(customers, orders, table_dir)
+    return buyers_in_periods(spark, table_dir, (dt.date(2018, 11, 1), dt.date(2018, 12, 31)), (dt.date(2019, 5, 1), dt.date(2019, 6, 30)))
+
+
+def misspelled_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare misspellings of frequent regions and cities, each with the name that is probably meant."""
+    regions = raw_listings(spark, data_dir).select(F.lit("region").alias("source"), F.col("neighbourhood_group").alias("name"))
+    cities = read_source(spark, data_dir, "shop_customers").select(F.lit("city").alias("source"), F.col("customer_city").alias("name"))
+    return spelling.misspelled_names(regions.unionByName(cities))
