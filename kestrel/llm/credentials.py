@@ -45,12 +45,17 @@ def _json_header(match: re.Match) -> bool:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of credential: where to look (``hints``, lower case), what to match there, what must hold."""
+    """A kind of credential: where to look (``hints``, lower case), what to match there, what must hold.
+
+    Where a match fails, none can begin within what ``reach`` matches there, so that a long text
+    is not read again from each of its hints.
+    """
 
     name: str
     hints: tuple[str, ...]
     pattern: re.Pattern
     holds: Callable[[re.Match], bool] = lambda match: True
+    reach: re.Pattern | None = None
 
 
 #: in the order in which spans with the same start are listed
@@ -65,13 +70,13 @@ KINDS = (
     Kind("hex", (), re.compile(r"[0-9a-f]{24,}")),
     Kind("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"gh[pousr]_([0-9A-Za-z]{36})(?![0-9A-Za-z])"), _crc_holds),
     Kind("npm", ("npm_",), re.compile(r"npm_([0-9A-Za-z]{36})(?![0-9A-Za-z])"), _crc_holds),
-    Kind("jwt", ("eyj",), re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", re.ASCII), _json_header),
+    Kind("jwt", ("eyj",), re.compile(r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]+", re.ASCII), _json_header, re.compile(r"[\w-]+", re.ASCII)),
     Kind(
         "private_key",
         ("-----begin",),
-        re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----[A-Za-z0-9+/=\s:,-]*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"),
+        re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:(?!-----BEGIN )[A-Za-z0-9+/=\s:,-])*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"),
     ),
-    Kind("slack", ("xox",), re.compile(r"xox[abprs]-(?:[0-9A-Za-z]+-)+[0-9A-Za-z]{16,}")),
+    Kind("slack", ("xox",), re.compile(r"xox[abprs]-(?:[0-9A-Za-z]++-)+[0-9A-Za-z]{16,}"), reach=re.compile(r"(?:[0-9A-Za-z]++-?)+")),
     Kind("google", ("aiza",), re.compile(r"AIza[\w-]{35}(?![\w-])", re.ASCII)),
     Kind("stripe", ("sk_live_", "rk_live_"), re.compile(r"[sr]k_live_[0-9A-Za-z]{24,}")),
 )
@@ -99,10 +104,14 @@ def finder(kinds: tuple[Kind, ...] = KINDS) -> Callable[[str | None], list[tuple
             kind, free = kinds[order], 0
             for start in sorted(places):
                 # a match takes its characters, also when it is then dropped
-                if start >= free and (match := kind.pattern.match(text, start)):
+                if start < free:
+                    continue
+                if match := kind.pattern.match(text, start):
                     free = match.end()
                     if kind.holds(match):
                         found.append((start, order, free))
+                elif kind.reach:
+                    free = kind.reach.match(text, start).end()
         for order, kind in plain:
             found += [(m.start(), order, m.end()) for m in kind.pattern.finditer(text) if kind.holds(m)]
         return [(kinds[order].name, start, end) for start, order, end in sorted(found)]

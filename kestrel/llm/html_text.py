@@ -11,8 +11,9 @@ mostly short ones, take the label of the nearest decided neighbour in the second
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
@@ -45,7 +46,10 @@ LEFT_OUT_TAGS = frozenset(
 CONTAINERS = LEFT_OUT_TAGS | frozenset(
     "article blockquote details div dl fieldset figure header main ol section span table td tr ul".split()
 )
-_NAMES = """ads? advert[a-z]* banner breadcrumbs? comments? complementary contentinfo cookies? disclaimer disqus footer menu nav
+#: elements without content, and lists, which an item never closes
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+LISTS = frozenset("dl menu ol ul".split())
+_NAMES = """ads? adsby[a-z]+ advert[a-z]* banner breadcrumbs? comments? complementary contentinfo cookies? disclaimer disqus footer menu nav
     navbar navigation newsletter notices? pagination popup promo[a-z]* related replies share sharing sidebar social
     sponsor[a-z]* subscribe toolbar widget"""
 _BEFORE = """[a-z] article blog bottom dfp div email entry gdpr global google gpt js left legal main mobile page post primary privacy
@@ -68,6 +72,15 @@ FEW_FUNCTION_WORDS, MANY_FUNCTION_WORDS = 0.08, 0.15
 OTHER_SCRIPTS = re.compile(r"[\u0370-\u1dff\u2e80-\ud7ff]")
 
 
+class _Open(NamedTuple):
+    """An open element and what holds for text in it, so that no text looks at all elements around it."""
+
+    tag: str
+    article: int  # number of the outermost article around it, or 0
+    enclosed: bool  # whether that article stands in an element to leave out
+    left_out: bool  # whether the text is, judged from that article on
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, linked characters, inside an article)`` for each block not left out.
 
@@ -78,51 +91,68 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, bool]] = []
         self.enclosed: dict[int, list[tuple[str, int, bool]]] = defaultdict(list)
-        self.open: list[tuple[str, bool, int]] = []  # tag, left out, number of the article it begins or 0
+        self.open: list[_Open] = []
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.articles = 0
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
 
-    def _article(self) -> int | None:
-        """Where the outermost open article stands in ``open``."""
-        return next((at for at, (_, _, article) in enumerate(self.open) if article), None)
+    @property
+    def at(self) -> _Open:
+        return self.open[-1] if self.open else _Open("", 0, False, False)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            at = self._article()
-            enclosed = at is not None and any(left_out for _, left_out, _ in self.open[:at])
-            (self.enclosed[self.open[at][2]] if enclosed else self.blocks).append((text, self.linked, at is not None))
+            (self.enclosed[self.at.article] if self.at.enclosed else self.blocks).append((text, self.linked, self.at.article > 0))
         self.parts, self.linked = [], 0
 
+    def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        """Close the innermost ``tag`` and all in it, unless it is beyond an element of ``within``."""
+        if self.tags[tag]:
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at].tag == tag:
+                    self.tags.subtract(o.tag for o in self.open[at:])
+                    del self.open[at:]
+                    break
+                if self.open[at].tag in within:
+                    break
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
             self._end_block()
+            if self.at.tag == "p":  # ends where the next block begins
+                self._close("p")
+            if tag in ("li", "dt", "dd"):
+                self._close(tag, LISTS)
         elif tag == "br":
             self.parts.append(" ")
         if tag == "a":
             self.in_link = True
-        if tag in CONTAINERS:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            inside = self._article() is not None
-            named = bool(names and LEFT_OUT_NAMES.search(names)) and tag != "main"
-            article = tag in ("article", "main") and not named
-            self.articles += article
-            self.open.append((tag, tag in LEFT_OUT_TAGS or named or (tag == "header" and not inside), self.articles if article else 0))
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        named = bool(names and LEFT_OUT_NAMES.search(names)) and tag not in ("main", "body", "html")
+        if tag in CONTAINERS or named and tag not in VOID_TAGS:
+            around = self.at
+            left_out = tag in LEFT_OUT_TAGS or named or (tag == "header" and not around.article)
+            begins = tag in ("article", "main") and not named
+            self.articles += begins
+            if begins and not around.article:  # what it stands in no longer counts
+                self.open.append(_Open(tag, self.articles, around.left_out, False))
+            else:
+                self.open.append(_Open(tag, around.article, around.enclosed, around.left_out or left_out))
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self._end_block()
         if tag == "a":
             self.in_link = False
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                self.in_link = False
-                break
+        if self.tags[tag]:
+            self._close(tag)
+            self.in_link = False
 
     def handle_data(self, data):
-        if any(left_out for _, left_out, _ in self.open[self._article() :]):
+        if self.at.left_out:
             return
         self.parts.append(data)
         if self.in_link:
@@ -148,7 +178,7 @@ def _decided(text: str, linked: int, in_article: bool, density: float, listed: b
     ``listed`` tells whether the page is in a language with listed function words.
     """
     if linked > MOST_LINKED * len(text):
-        return False
+        return None if in_article else False
     length = _length(text)
     if length >= LONG_BLOCK and density >= FEW_FUNCTION_WORDS or length >= SHORT_BLOCK and density >= MANY_FUNCTION_WORDS:
         return True

@@ -8,6 +8,7 @@ within another is dropped, and of two with the same place the rule that comes fi
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,35 @@ def _spaces(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` worked out once however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), lambda v: then(v)), 1)
+
+
+def _before(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's whole numbers, the total of 0 and all earlier ones.
+
+    An array can only grow by being copied, so totals are made in blocks, about as many as each
+    has numbers, and a text with very many places takes no long time.
+    """
+    zero = F.lit(0)
+
+    def totals(block: Column, first: Column) -> Column:
+        start = F.struct(first.alias("total"), F.array().cast("array<int>").alias("before"))
+        step = lambda done, v: F.struct(add(done["total"], v).alias("total"), F.concat(done["before"], F.array(done["total"])).alias("before"))
+        return F.aggregate(block, start, step, lambda done: done["before"])
+
+    def split(values: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values)))).cast("int")
+        return _once(size, lambda size: F.transform(F.sequence(zero, F.floor(F.size(values) / size).cast("int")), lambda b: F.slice(values, b * size + 1, size)))
+
+    def joined(blocks: Column) -> Column:
+        starts = totals(F.transform(blocks, lambda b: F.aggregate(b, zero, lambda x, y: add(x, y))), zero)
+        return F.flatten(F.zip_with(blocks, starts, lambda block, first: totals(block, first)))
+
+    return _once(_once(values, split), joined)
+
+
 def _detections(words: Column, found: Column) -> Column:
     """All places of all rules whose keyword is among ``found``, in order of start, longest and first rule first.
 
@@ -149,38 +179,27 @@ def _detections(words: Column, found: Column) -> Column:
     ]
     schema = "array<struct<priority:int,label:string,score:double,keywords:array<string>,pattern:string>>"
     table = F.from_json(F.lit(json.dumps(listed)), schema)
-    empty = "array<struct<start:int,back:int,priority:int,label:string,score:double>>"
 
     def places(rule: Column) -> Column:
-        gaps, hits = (F.regexp_extract_all(words, rule["pattern"], F.lit(group)) for group in (1, 2))
+        gaps, hits = (F.transform(F.regexp_extract_all(words, rule["pattern"], F.lit(group)), lambda part: F.char_length(part)) for group in (1, 2))
+        lengths = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
-        def step(done, pair):
-            start = done["at"] + F.char_length(pair["gap"])
-            end = start + F.char_length(pair["hit"])
-            place = F.struct(
-                start.alias("start"), (-end).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["score"].alias("score")
+        def place(at: Column, n: Column) -> Column:
+            start = at + n["gap"]
+            return F.struct(
+                start.alias("start"), (-start - n["hit"]).alias("back"), rule["priority"].alias("priority"), rule["label"].alias("label"), rule["score"].alias("score")
             )
-            return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
 
-        first = F.struct(F.lit(0).alias("at"), F.array().cast(empty).alias("places"))
-        pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-        return F.aggregate(pairs, first, step, lambda done: done["places"])
+        return _once(lengths, lambda n: F.zip_with(_before(F.transform(n, lambda x: x["gap"] + x["hit"]), lambda a, b: a + b), n, place))
 
     return F.sort_array(F.flatten(F.transform(F.filter(table, lambda r: F.arrays_overlap(r["keywords"], found)), places)))
 
 
 def _outermost(detections: Column) -> Column:
     """Those that do not lie within another. In order of start, such a place ends no later than an earlier one."""
-    empty = "array<struct<label:string,start:int,end:int,score:double>>"
-
-    def step(done, d):
-        kept = F.struct(d["label"].alias("label"), d["start"].alias("start"), (-d["back"]).alias("end"), d["score"].alias("score"))
-        return F.when(-d["back"] <= done["reach"], done).otherwise(
-            F.struct((-d["back"]).alias("reach"), F.concat(done["kept"], F.array(kept)).alias("kept"))
-        )
-
-    first = F.struct(F.lit(-1).alias("reach"), F.array().cast(empty).alias("kept"))
-    return F.aggregate(detections, first, step, lambda done: done["kept"])
+    beyond = lambda d, before: F.when(-d["back"] > before, F.struct(d["label"].alias("label"), d["start"].alias("start"), (-d["back"]).alias("end"), d["score"].alias("score")))
+    reach = lambda found: _before(F.transform(found, lambda d: -d["back"]), lambda a, b: F.greatest(a, b))
+    return _once(detections, lambda found: F.array_compact(F.zip_with(found, reach(found), beyond)))
 
 
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
