@@ -5,22 +5,19 @@ A document's words (ASCII letters in lower case, split at ASCII white space) giv
 of the shingles' XXH64 hashes. Two documents are linked when their fingerprints differ in at
 most ``max_bits`` bits, and groups are the connected components of these links.
 
-The join walks pairs of trie nodes together from the root, adds up the bits in which they
-differ and drops a pair once that sum exceeds ``max_bits``. The top of the trie is walked on
-the driver over a histogram of fingerprint prefixes (at most 2**TOP_BITS counts), which gives
-the node pairs that tasks then join; a crowded prefix is split into deeper nodes first, for which
-its next bits are counted.
+Fingerprints that differ in at most ``max_bits`` bits agree in one of ``max_bits + 1`` blocks of
+bits. Each fingerprint is therefore sent to one group per block, and a group that is crowded is
+split again by blocks of its remaining bits. Within a group the join walks pairs of trie nodes
+together from the root, adds up the bits in which they differ and drops a pair once that sum
+exceeds ``max_bits``. Nothing on Spark's driver grows with the number of fingerprints.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,11 +25,10 @@ from kestrel.llm.common import map_slices, staged
 from kestrel.llm.components import connected_components
 
 SEED = 42
-TOP_BITS = 16
-#: further bits counted at a time under crowded prefixes, and the depth where that ends: a node there has 256 fingerprints at most
-NEXT_BITS, LAST_BITS = 8, 56
-#: least and most fingerprints under one trie node handed to a task
-NODE_ROWS = (2_000, 100_000)
+#: least and most fingerprints joined in one call, and in one group before it is split
+TASK_ROWS = (2_000, 100_000)
+#: how often a crowded group is split; with three blocks, 18 or 19 bits are then left, so a group has half a million fingerprints at most
+SPLITS = 3
 #: trie node pairs, or links, handled at once within a task
 CHUNK = 1 << 19
 #: node pairs with no more fingerprint pairs than this are compared directly
@@ -68,80 +64,46 @@ def fingerprints(documents: DataFrame, id_col: str, text_col: str, shingle_words
     )
 
 
-def _top_nodes(counts: dict[int, int], most: int, bits: int = TOP_BITS, top: tuple[int, int] = (0, 0)) -> list[tuple[int, int]]:
-    """Trie nodes ``(depth, prefix)`` covering all counted prefixes, each split until it has ``most`` rows or fewer.
-
-    The prefixes have ``bits`` bits and lie under the node ``top``. One that is crowded itself stays whole.
-    """
-    nodes, stack = [], [(*top, counts)]
-    while stack:
-        depth, prefix, under = stack.pop()
-        if depth == bits or sum(under.values()) <= most:
-            nodes.append((depth, prefix))
-            continue
-        halves = defaultdict(dict)
-        for p, n in under.items():
-            halves[p >> (bits - depth - 1)][p] = n
-        stack += [(depth + 1, half, rest) for half, rest in halves.items()]
-    return nodes
-
-
-def _prefix(bits: int) -> Column:
-    return F.shiftrightunsigned("bits", 64 - bits)
+def _blocks(free: list[int], parts: int) -> list[list[int]]:
+    """The bit positions ``free`` cut into ``parts`` blocks of nearly equal length."""
+    cuts = [len(free) * i // parts for i in range(parts + 1)]
+    return [free[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def _split_nodes(distinct: DataFrame) -> dict[int, dict[int, tuple[int, int]]]:
-    """For each length of prefix that was counted, the trie node that each prefix belongs to.
+def _masks(max_bits: int) -> dict[int, list[int]]:
+    """Masks of the bits that a group's fingerprints have in common, each with the masks that split its group.
 
-    Every fingerprint has a node under exactly one of these lengths.
+    The first masks are under 0. Masks are signed, as Spark's integers are.
     """
-    spark, bits, most = distinct.sparkSession, TOP_BITS, None
-    nodes, crowded, rows = {}, [(0, 0)], distinct
-    while crowded:
-        under = defaultdict(dict)
-        for r in rows.groupBy(_prefix(bits).alias("prefix")).agg(F.count(F.lit(1)).alias("n")).collect():
-            under[r["prefix"] >> (bits - crowded[0][0])][r["prefix"]] = r["n"]
-        most = most or int(np.clip(sum(sum(counts.values()) for counts in under.values()) // 32, *NODE_ROWS))
-        nodes[bits], deeper = {}, []
-        for top, counts in under.items():
-            for depth, prefix in _top_nodes(counts, most, bits, (crowded[0][0], top)):
-                if depth == bits < LAST_BITS and counts[prefix] > most:
-                    deeper.append((depth, prefix))
-                    continue
-                below = range(prefix << (bits - depth), (prefix + 1) << (bits - depth))
-                nodes[bits].update((p, (depth, prefix)) for p in below if p in counts)
-        crowded = deeper
-        if crowded:
-            listed = spark.createDataFrame([(prefix,) for _, prefix in crowded], "prefix long")
-            rows = distinct.withColumn("prefix", _prefix(bits)).join(F.broadcast(listed), "prefix", "left_semi").select("bits")
-            bits += NEXT_BITS
-    return {length: found for length, found in nodes.items() if found}
-
-
-def _node_pairs(nodes: list[tuple[int, int]], max_bits: int) -> list[tuple[tuple[int, int], tuple[int, int]]]:
-    """Pairs of nodes (a node with itself included) whose common prefix bits differ in at most ``max_bits``."""
-    leaves = set(nodes)
-    inner = {(d, p >> (depth - d)) for depth, p in nodes for d in range(depth)}
-    known = leaves | inner
-
-    def below(node):
-        if node in leaves:
-            return [node]
-        return [c for c in ((node[0] + 1, node[1] * 2), (node[0] + 1, node[1] * 2 + 1)) if c in known]
-
-    pairs, stack = [], [((0, 0), (0, 0))]
-    while stack:
-        a, b = stack.pop()
-        if a in leaves and b in leaves:
-            pairs.append((a, b))
-            continue
-        for x in below(a):
-            for y in below(b):
-                depth = min(x[0], y[0])
-                differing = (x[1] >> (x[0] - depth)) ^ (y[1] >> (y[0] - depth))
-                if (a != b or x <= y) and differing.bit_count() <= max_bits:
-                    stack.append((x, y))
-    return pairs
+    signed = lambda mask: mask - (mask >> 63 << 64)
+    found, level = {}, [0]
+    for _ in range(SPLITS + 1):
+        below = []
+        for mask in level:
+            free = [b for b in range(64) if not mask >> b & 1]
+            finer = [mask | sum(1 << b for b in block) for block in _blocks(free, max_bits + 1)]
+            found[signed(mask)] = [signed(m) for m in finer]
+            below += finer
+        level = below
+    return found
+
+
+def _grouped(distinct: DataFrame, max_bits: int, most: int) -> DataFrame:
+    """``(bits, mask)``: each fingerprint once per group it belongs to; a group shares ``bits & mask``.
+
+    Any two fingerprints within ``max_bits`` bits meet in a group. Groups of more than ``most`` are split, up to ``SPLITS`` times.
+    """
+    masks = _masks(max_bits)
+    finer = F.create_map(*(x for mask, below in masks.items() for x in (F.lit(mask).cast("long"), F.array(*(F.lit(m).cast("long") for m in below)))))
+    value = F.col("bits").bitwiseAND(F.col("mask")).alias("value")
+    visits = distinct.select("bits", F.explode(F.array(*(F.lit(m).cast("long") for m in masks[0]))).alias("mask"))
+    for _ in range(SPLITS):
+        crowded = staged(visits.groupBy("mask", value).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("mask", "value", F.lit(True).alias("split")), "crowded-groups")
+        if crowded.isEmpty():
+            break
+        marked = visits.select("bits", "mask", value).join(crowded, ["mask", "value"], "left")
+        visits = marked.select("bits", F.explode(F.when(F.col("split"), finer[F.col("mask")]).otherwise(F.array("mask"))).alias("mask"))
+    return visits
 
 
 class _Groups:
@@ -162,26 +124,21 @@ class _Groups:
                 self.root = further
 
 
-def join_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between sorted distinct fingerprints ``a`` and ``b`` (or within ``a``) as a spanning forest.
+def join_tries(bits: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints of the same group, as a spanning forest.
 
-    Returns two arrays: a fingerprint, and the least-placed one of its group. Groups are
-    the same as if every close pair were returned, with fewer rows than fingerprints.
+    ``bits`` holds one group after the other, each sorted and without repeats; ``starts`` says where
+    they begin. Returns two arrays: a fingerprint, and the first-placed one of those it is linked with. The
+    connected components are the same as if every close pair were returned, with fewer rows than fingerprints.
     """
-    alone = b is None
-    b = a if alone else b
-    both = a if alone else np.concatenate([a, b])
-    shift = 0 if alone else len(a)
-    groups = _Groups(len(both))
-    ones: dict[tuple[int, int], np.ndarray] = {}
-
-    def middle(side: int, lo: np.ndarray, hi: np.ndarray, depth: int) -> np.ndarray:
+    groups = _Groups(len(bits))
+    ones: dict[int, np.ndarray] = {}
+
+    def middle(lo: np.ndarray, hi: np.ndarray, depth: int) -> np.ndarray:
         """Where the ones begin in each range that shares its first ``depth`` bits."""
-        side = 0 if alone else side
-        if (side, depth) not in ones:
-            bit = ((a, b)[side] >> np.uint64(63 - depth)) & np.uint64(1)
-            ones[side, depth] = np.concatenate(([0], np.cumsum(bit, dtype=np.int64)))
-        return hi - (ones[side, depth][hi] - ones[side, depth][lo])
+        if depth not in ones:
+            ones[depth] = np.concatenate(([0], np.cumsum((bits >> np.uint64(63 - depth)) & np.uint64(1), dtype=np.int64)))
+        return hi - (ones[depth][hi] - ones[depth][lo])
 
     def compare(alo, ahi, blo, bhi):
         width = bhi - blo
@@ -189,12 +146,13 @@ def join_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> tuple[np.n
         pair = np.repeat(np.arange(len(sizes)), sizes)
         at = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         i, j = alo[pair] + at // width[pair], blo[pair] + at % width[pair]
-        near = np.bitwise_count(a[i] ^ b[j]) <= max_bits
-        if alone:
-            near &= i < j
-        groups.link(i[near], j[near] + shift)
+        near = (np.bitwise_count(bits[i] ^ bits[j]) <= max_bits) & (i < j)
+        groups.link(i[near], j[near])
 
-    stack = [(0, *(np.array([x]) for x in (0, len(a), 0, len(b), 0)))]
+    ends = np.append(starts[1:], len(bits))
+    several = ends - starts > 1
+    lo, hi = starts[several], ends[several]
+    stack = [(0, lo, hi, lo, hi, np.zeros(len(lo), np.int64))]
     while stack:
         depth, alo, ahi, blo, bhi, spent = stack.pop()
         if len(alo) > CHUNK:
@@ -206,8 +164,8 @@ def join_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> tuple[np.n
         alo, ahi, blo, bhi, spent = (x[~small] for x in (alo, ahi, blo, bhi, spent))
         if not len(alo):
             continue
-        amid, bmid = middle(0, alo, ahi, depth), middle(1, blo, bhi, depth)
-        same = (alo == blo) & alone  # a node with itself: its halves meet once
+        amid, bmid = middle(alo, ahi, depth), middle(blo, bhi, depth)
+        same = alo == blo  # a node with itself: its halves meet once
         children = []
         for (x, y), (u, v), cost in (
             ((alo, amid), (blo, bmid), 0),
@@ -220,8 +178,8 @@ def join_tries(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> tuple[np.n
                 keep &= ~same
             children.append([z[keep] for z in (x, y, u, v, spent + cost)])
         stack.append((depth + 1, *(np.concatenate(z) for z in zip(*children))))
-    linked = groups.root != np.arange(len(both))
-    return both[linked], both[groups.root[linked]]
+    linked = groups.root != np.arange(len(bits))
+    return bits[linked], bits[groups.root[linked]]
 
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -229,34 +187,21 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     ``distinct`` has one column ``bits`` of distinct fingerprints.
     """
-    spark = distinct.sparkSession
-    nodes = _split_nodes(distinct) or {TOP_BITS: {}}
-    pairs_of = defaultdict(list)
-    for number, (x, y) in enumerate(_node_pairs(list({n for found in nodes.values() for n in found.values()}), max_bits)):
-        pairs_of[x].append((number, False))
-        if x != y:
-            pairs_of[y].append((number, True))
-
-    def visited(bits: int) -> DataFrame:
-        visits = spark.createDataFrame(
-            [(p, pairs_of[node]) for p, node in nodes[bits].items()], "prefix long, visits array<struct<pair:int,second:boolean>>"
-        )
-        # one row per counted prefix, however many fingerprints it has
-        return distinct.withColumn("prefix", _prefix(bits)).join(F.broadcast(visits), "prefix").select("bits", F.explode("visits").alias("visit"))
-
-    def join_pair(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = rows["bits"].to_numpy().view(np.uint64)
-        second = rows["second"].to_numpy()
-        left, right = np.sort(bits[~second]), np.sort(bits[second])
-        a, b = join_tries(left, right if len(right) else None, max_bits)
+    rows = distinct.count() * (max_bits + 1)
+    most = int(np.clip(rows // 32, *TASK_ROWS))
+
+    def join_groups(part: pd.DataFrame) -> pd.DataFrame:
+        bits, mask = part["bits"].to_numpy(), part["mask"].to_numpy()
+        value = bits & mask
+        order = np.lexsort((bits.view(np.uint64), value, mask))
+        bits, value, mask = bits[order], value[order], mask[order]
+        new = np.append(True, (value[1:] != value[:-1]) | (mask[1:] != mask[:-1]))
+        a, b = join_tries(bits.view(np.uint64), np.flatnonzero(new), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return (
-        reduce(DataFrame.unionByName, map(visited, nodes))
-        .select("bits", "visit.pair", "visit.second")
-        .groupBy("pair")
-        .applyInPandas(join_pair, "a long, b long")
-    )
+    # whole groups are put together at random, so that each call has about as many fingerprints
+    call = F.pmod(F.xxhash64("mask", F.col("bits").bitwiseAND(F.col("mask"))), F.lit(rows // most + 1))
+    return _grouped(distinct, max_bits, most).groupBy(call.alias("call")).applyInPandas(join_groups, "a long, b long")
 
 
 def near_duplicates(

@@ -82,32 +82,33 @@ def test_trie_join_finds_the_groups_of_all_close_pairs():
         return {frozenset(v) for v in together.values()}
 
     want = groups((a, b) for a in bits for b in bits[np.bitwise_count(bits ^ a) <= 2])
-    found = list(zip(*simhash.join_tries(bits, None, 2)))
+    found = list(zip(*simhash.join_tries(bits, np.array([0]), 2)))
     assert groups(found) == want and len(found) < len(bits)
-    half = len(bits) // 2
-    parts = [*zip(*simhash.join_tries(bits[:half], bits[half:], 2)), *zip(*simhash.join_tries(bits[:half], None, 2)), *zip(*simhash.join_tries(bits[half:], None, 2))]
-    assert groups(parts) == want
+    # two groups in one call are joined apart, though each fingerprint has its like in both
+    twice = list(zip(*simhash.join_tries(np.concatenate([bits, bits[::2]]), np.array([0, len(bits)]), 2)))
+    assert groups(twice) == want
 
 
-def test_a_crowded_prefix_is_split_and_no_pair_of_nodes_is_lost():
-    counts = {p: 1000 if p < 64 else 1 for p in range(0, 65536, 7)}
-    nodes = simhash._top_nodes(counts, 3000)
-    pairs = {frozenset(p) for p in simhash._node_pairs(nodes, 2)}
-    assert len({d for d, _ in nodes}) > 3
-    node_of = {p: n for n in nodes for p in counts if p >> (16 - n[0]) == n[1]}
-    sample = random.Random(1).sample(sorted(counts), 150)
-    assert all(frozenset((node_of[a], node_of[b])) in pairs for a in sample for b in sample if (a ^ b).bit_count() <= 2)
+def test_fingerprints_two_bits_apart_meet_in_a_group_at_every_split():
+    masks = simhash._masks(2)
+    sample = random.Random(1)
+    for _ in range(300):
+        apart = (1 << sample.randrange(64)) | (1 << sample.randrange(64))
+        level = [0]
+        for _ in range(simhash.SPLITS + 1):
+            level = [m for mask in level for m in masks[mask] if not m & apart]
+            assert level
 
 
-def test_prefixes_crowded_beyond_the_first_bits_are_split(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "NODE_ROWS", (40, 40))
+def test_crowded_groups_are_split_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TASK_ROWS", (40, 40))
     r = np.random.default_rng(8)
     near = [0xABCD << 48 | int(x) << 30 for x in r.integers(0, 1 << 18, 400)] + [int(x) for x in r.integers(0, 1 << 62, 100)]
     bits = np.unique(np.array(near, np.uint64))
     distinct = spark.createDataFrame([(int(b),) for b in bits.view(np.int64)], "bits long")
-    nodes = simhash._split_nodes(distinct)
-    sizes = Counter(found[b >> (64 - n)] for b in map(int, bits) for n, found in nodes.items() if b >> (64 - n) in found)
-    assert sum(sizes.values()) == len(bits) and max(sizes.values()) <= 40 and len(nodes) > 1
+    sizes = lambda rows: Counter((x.mask, x.bits & x.mask) for x in rows.collect())
+    whole, split = sizes(simhash._grouped(distinct, 2, 10_000)), sizes(simhash._grouped(distinct, 2, 40))
+    assert max(whole.values()) >= 400 and max(split.values()) <= 40
     linked = lambda a, b: components.connected_components(spark.createDataFrame([(int(x), int(y)) for x, y in zip(a, b)], "a long, b long"), "a", "b").collect()
     close = [(a, b) for a in bits for b in bits[np.bitwise_count(bits ^ a) <= 2] if a != b]
     found = [(x.a, x.b) for x in simhash.near_links(distinct, 2).collect()]
