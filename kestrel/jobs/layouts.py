@@ -17,8 +17,9 @@ from kestrel.jobs.common import read_source, shop
 from kestrel.operators.amplify import amplify, restore_originals
 from kestrel.plans import commerce as plan
 from kestrel.session import new_work_dir, run_concurrently
+from kestrel.sources.curve import write_curve_layout
 from kestrel.sources.layout import read_date_layout, write_date_layout, write_key_layout
-from kestrel.sources.tables import publish, read_table, stage
+from kestrel.sources.tables import publish, read_staged, read_table, stage
 
 COPIES = 5
 STEP_DAYS = 15
@@ -145,6 +146,26 @@ def revenue_for_period_on_layouts(spark: SparkSession, data_dir: str) -> DataFra
     return plan.revenue_for_period(customers, laid_orders, laid_lines, start, end)
 
 
+#: the columns that readers of the order lines filter on
+LINE_FILTERS = {"purchase": plan.TS, "seller": "seller_id", "product": "product_id"}
+
+
+def write_lines_for_any_filter(items: DataFrame, orders: DataFrame, out_dir: str, files: int = 64) -> DataFrame:
+    """Write order lines with their order's purchase time, laid out for filters on time, seller or product.
+
+    Returns the index of the written files. ``read_curve_layout`` reads the lines with ``LINE_FILTERS``.
+    """
+    times = orders.where(F.col("order_id").isNotNull()).select("order_id", plan.TS)
+    timed = stage(items.join(times, "order_id", "left").select(*items.columns, plan.TS), f"{out_dir}/_timed")
+    return write_curve_layout(read_staged(items.sparkSession, timed), out_dir, LINE_FILTERS, files)
+
+
+def layout_lines_for_any_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out all order lines for filters on time, seller or product, and return the index of the files."""
+    _, orders, items = shop(spark, data_dir)
+    return write_lines_for_any_filter(items, orders, new_work_dir(spark, "layouts"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the growth and layout jobs, over views named after the tables.
 # ---------------------------------------------------------------------------------------

@@ -18,6 +18,7 @@ from kestrel.functions.dates import REVIEW_DATES
 from kestrel.jobs.common import raw_listings
 from kestrel.operators.constraints import assert_no_rows, pk_violations
 from kestrel.plans import listings as plan
+from kestrel.plans import same_flats
 from kestrel.session import new_work_dir, run_concurrently
 from kestrel.sources.tables import publish, read_table, stage
 from kestrel.sources.views import publish_views, view_row_counts
@@ -229,3 +230,8 @@ def host_region_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned listings priced outside 1.5 interquartile ranges of their region, for review."""
     return plan.listing_price_outliers(listings_table(spark, data_dir))
+
+
+def flats_under_several_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listing ids that seem to be the same flat, by position and name."""
+    return same_flats.flats_under_several_ids(raw_listings(spark, data_dir))
