@@ -11,7 +11,7 @@ from kestrel.jobs.buyer_summaries import add_buyers, buyers_in_periods
 from kestrel.jobs.common import raw_listings, read_source, shop
 from kestrel.operators.profiling import labelled_counts
 from kestrel.plans import commerce as plan
-from kestrel.plans import delivery_times, late_risk, product_prices, spelling
+from kestrel.plans import delivery_times, late_risk, order_forecast, product_prices, spelling
 from kestrel.session import new_work_dir
 
 
@@ -223,6 +223,12 @@ def delivery_time_curve_by_state(spark: SparkSession, data_dir: str) -> DataFram
     return delivery_times.delivery_time_curve_by_state(customers, orders)
 
 
+def forecast_orders_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected per state on each day of the second quarter of 2019."""
+    customers, orders, _ = shop(spark, data_dir)
+    return order_forecast.forecast_orders_by_state(customers, orders)
+
+
 def buyers_in_two_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers at the end of 2018, in spring 2019 and in both, from daily summaries."""
     customers, orders, _ = shop(spark, data_dir)

@@ -85,7 +85,7 @@ def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing rows removed per reason and rows loaded; the five values sum to the raw count."""
-    return plan.ListingsCleaning(raw_listings(spark, data_dir)).quality_report()
+    return plan.quality_report(raw_listings(spark, data_dir))
 
 
 def quality_report_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

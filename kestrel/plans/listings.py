@@ -204,9 +204,52 @@ def clean_listings(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRE
     return ListingsCleaning(raw, corrections, cutoff_year).listings()
 
 
+def outcomes_by_id(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS) -> DataFrame:
+    """For each id: its survivor's parsed values (NULL without one) and its rows per early outcome.
+
+    One grouped aggregation, so ``raw`` may be a stream, and is read only once.
+    """
+    amount_missing = F.col("price").isNull() | F.col("service_fee").isNull()
+    location_missing = ~amount_missing & F.col("neighbourhood_group").isNull()
+    remaining = ~amount_missing & ~location_missing
+    # structs compare field by field with NULL first, so a flag before each value puts NULLs last
+    values = PARSED_COLUMNS[1:]
+    candidate = F.struct(*[x for c in values for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    return (
+        parse_listing_values(raw, corrections)
+        .groupBy("id")
+        .agg(
+            F.min(F.when(remaining, candidate)).alias("survivor"),
+            F.count_if(amount_missing).alias("null_amount"),
+            F.count_if(location_missing).alias("null_location"),
+            F.count_if(remaining).alias("remaining"),
+        )
+        .select("id", *[F.col(f"survivor.{c}").alias(c) for c in values], "null_amount", "null_location", "remaining")
+    )
+
+
+def survivor_outcome(cutoff_year: int = CUTOFF_YEAR) -> Column:
+    """The outcome of an id's survivor; NULL for an id without one."""
+    return F.when(F.col("remaining") > 0, F.when(_is_future(cutoff_year), "future_date").otherwise("loaded"))
+
+
+def outcome_totals(outcomes: DataFrame, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
+    """Five (metric, value) rows: the rows per outcome over the ids of ``outcomes_by_id``."""
+    outcome = survivor_outcome(cutoff_year)
+    counts = {
+        "null_amount": F.sum("null_amount"),
+        "null_location": F.sum("null_location"),
+        "duplicate": F.sum(F.greatest(F.col("remaining") - 1, F.lit(0))),
+        "future_date": F.count_if(outcome == "future_date"),
+        "loaded": F.count_if(outcome == "loaded"),
+    }
+    totals = outcomes.agg(*[F.coalesce(counts[m], F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
+    return totals.unpivot([], QUALITY_METRICS, "metric", "value")
+
+
 def quality_report(raw: DataFrame, corrections: Mapping[str, str] = REGION_CORRECTIONS, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """Rows removed per reason and rows loaded; the values sum to the raw row count."""
-    return ListingsCleaning(raw, corrections, cutoff_year).quality_report()
+    return outcome_totals(outcomes_by_id(raw, corrections), cutoff_year)
 
 
 # ---------------------------------------------------------------------------------------

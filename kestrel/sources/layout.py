@@ -138,21 +138,18 @@ def write_key_layout(
 ) -> str:
     """Write ``columns`` of ``df`` bucketed and sorted by ``key`` as catalog table ``table_name``.
 
-    Each version goes to a new folder under ``table_dir``; the catalog entry is re-pointed
-    to it (an external table, so re-pointing never deletes data). Rows are hashed into
-    buckets with the same function Spark uses for joins, one writer task per bucket. Rows
-    without a key share a bucket, but are written by as many tasks as their size needs.
-    ``partition_by`` adds folder columns (for example the year of the parent row), so a
-    filtered reader lists only the folders it needs and still joins bucket by bucket.
+    Each version goes to a new folder under ``table_dir`` as an external table of its own, which takes
+    over the name once it is complete: a failed write leaves the old version in place, and no data is
+    deleted. Rows are hashed into buckets with the same function Spark uses for joins. A bucket is
+    written by one task, or by several into files of their own if a frequent key, or rows without
+    one, make it large. ``partition_by`` adds folder columns (for example the year of the parent
+    row), so a filtered reader lists only the folders it needs and still joins bucket by bucket.
     """
     spark = df.sparkSession
     n = buckets or min(_partitions_for(df), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    path = f"{table_dir}/data/{new_version()}"
-    if spark.catalog.tableExists(table_name):
-        spark.sql(f"DROP TABLE {table_name}")
-    rows = df.select(*columns, *(partition_by or []))
-    keyless = rows.where(F.col(key).isNull()).hint("rebalance")
-    writer = rows.where(F.col(key).isNotNull()).repartition(n, key).unionByName(keyless).write
+    version = new_version()
+    path, new_table = f"{table_dir}/data/{version}", f"{table_name}_{version.replace('-', '_')}"
+    writer = df.select(*columns, *(partition_by or [])).hint("rebalance", n, key).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     (
@@ -160,6 +157,8 @@ def write_key_layout(
         .sortBy(key)
         .option("path", path)
         .mode("errorifexists")
-        .saveAsTable(table_name)
+        .saveAsTable(new_table)
     )
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.sql(f"ALTER TABLE {new_table} RENAME TO {table_name}")
     return path

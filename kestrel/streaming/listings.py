@@ -20,39 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators.cleaning import dedup_by_key
-from kestrel.plans.listings import CUTOFF_YEAR, PARSED_COLUMNS, QUALITY_METRICS, ROW_ID, ListingsCleaning, parse_listing_values, parsed_rows
+from kestrel.plans.listings import CUTOFF_YEAR, PARSED_COLUMNS, ROW_ID, ListingsCleaning, outcome_totals, outcomes_by_id, parsed_rows, survivor_outcome
 from kestrel.sources.tables import read_table, write_table
 from kestrel.streaming.batches import append_once
 
 
-def survivor_changes(raw_stream: DataFrame) -> DataFrame:
-    """For each id: its survivor's parsed values (NULL without one) and its records per early outcome."""
-    amount_missing = F.col("price").isNull() | F.col("service_fee").isNull()
-    location_missing = ~amount_missing & F.col("neighbourhood_group").isNull()
-    remaining = ~amount_missing & ~location_missing
-    # structs compare field by field with NULL first, so a flag before each value puts NULLs last
-    values = PARSED_COLUMNS[1:]
-    candidate = F.struct(*[x for c in values for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
-    return (
-        parse_listing_values(raw_stream)
-        .groupBy("id")
-        .agg(
-            F.min(F.when(remaining, candidate)).alias("survivor"),
-            F.count_if(amount_missing).alias("null_amount"),
-            F.count_if(location_missing).alias("null_location"),
-            F.count_if(remaining).alias("remaining"),
-        )
-        .select("id", *[F.col(f"survivor.{c}").alias(c) for c in values], "null_amount", "null_location", "remaining")
-    )
-
-
 def start_clean_listings(raw_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each id's survivor and outcome counts current in a log of changes under ``out_dir``."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
         append_once(changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/survivor_changes", batch_id)
 
-    writer = survivor_changes(raw_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = outcomes_by_id(raw_stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -71,30 +50,15 @@ def _newest_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     return dedup_by_key(read_table(spark, f"{out_dir}/survivor_changes"), ["id"], [-F.col("batch_id")])
 
 
-def _outcome(cutoff_year: int):
-    """The outcome of an id's survivor; NULL for an id without one."""
-    future = F.coalesce(F.year("last_review") >= cutoff_year, F.lit(False))
-    return F.when(F.col("remaining") > 0, F.when(future, "future_date").otherwise("loaded"))
-
-
 def current_listings(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """The production listings table: each id's newest survivor, when it is loaded."""
-    loaded = _newest_changes(spark, out_dir).filter(_outcome(cutoff_year) == "loaded")
+    loaded = _newest_changes(spark, out_dir).filter(survivor_outcome(cutoff_year) == "loaded")
     return loaded.select(F.col("id").try_cast("bigint").alias("id"), *PARSED_COLUMNS[1:])
 
 
 def current_quality_report(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:
     """Five (metric, value) rows: the records per outcome after every batch so far."""
-    outcome = _outcome(cutoff_year)
-    counts = {
-        "null_amount": F.sum("null_amount"),
-        "null_location": F.sum("null_location"),
-        "duplicate": F.sum(F.greatest(F.col("remaining") - 1, F.lit(0))),
-        "future_date": F.count_if(outcome == "future_date"),
-        "loaded": F.count_if(outcome == "loaded"),
-    }
-    totals = _newest_changes(spark, out_dir).agg(*[F.coalesce(counts[m], F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS])
-    return totals.unpivot([], QUALITY_METRICS, "metric", "value")
+    return outcome_totals(_newest_changes(spark, out_dir), cutoff_year)
 
 
 def rejected_records(spark: SparkSession, out_dir: str, cutoff_year: int = CUTOFF_YEAR) -> DataFrame:

@@ -75,6 +75,40 @@ def test_key_layout_keeps_keyless_rows_and_bounds_buckets(spark, scratch):
     assert rows(map(tuple, spark.table("bounded_lines").collect())) == rows(map(tuple, lines.collect()))
 
 
+def test_key_layout_spreads_a_frequent_key_over_files_of_its_bucket(spark, scratch):
+    key = F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 3 == 0, F.col("id").cast("string"))
+    lines = spark.range(0, 60_000, 1, 8).select(key.alias("k"), "id")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "32k")
+    try:
+        write_key_layout(lines, "spread_lines", f"{scratch}/lines", "k", ["k", "id"], buckets=4)
+    finally:
+        spark.conf.set(setting, usual)
+    table = spark.table("spread_lines")
+    files = table.where("k = 'hot'").groupBy(F.col("_metadata.file_name").alias("file")).count().collect()
+    assert len(files) > 1 and max(f["count"] for f in files) < 30_000
+    assert len({f.file.split("_")[1] for f in files}) == 1  # the bucket's number
+    assert rows(map(tuple, table.collect())) == rows(map(tuple, lines.collect()))
+
+
+def test_key_layout_keeps_the_old_version_if_a_write_fails(spark, scratch):
+    write_key_layout(spark.range(10), "kept_lines", f"{scratch}/lines", "id", ["id"])
+    broken = spark.range(10).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error(F.lit("made up for the test"))).alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_key_layout(broken, "kept_lines", f"{scratch}/lines", "id", ["id"])
+    assert spark.table("kept_lines").count() == 10
+    write_key_layout(spark.range(20), "kept_lines", f"{scratch}/lines", "id", ["id"])
+    assert spark.table("kept_lines").count() == 20
+
+
+def test_quality_report_reads_the_raw_table_once(spark):
+    from kestrel.jobs.listings import quality_report
+
+    plan_text = quality_report(spark, scale_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan_text.count("Relation [") == 1
+
+
 def test_layout_report_runs_twice_at_once(spark):
     folder = scale_dir("sf0.001")
     with ThreadPoolExecutor(2) as pool:

@@ -86,7 +86,7 @@ def test_listings_stream_resumes_and_matches_batch(spark, scratch):
 
 def test_listings_stream_runs_no_python(spark, scratch):
     raw = spark.read.schema(schemas.RAW_LISTINGS).parquet(f"{scale_dir('odd')}/raw_listings.parquet")
-    assert "Python" not in sl.survivor_changes(raw)._jdf.queryExecution().toString()
+    assert "Python" not in sl.outcomes_by_id(raw)._jdf.queryExecution().toString()
 
 
 def test_daily_orders_drop_rows_behind_the_watermark(spark, scratch):
