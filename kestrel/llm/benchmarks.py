@@ -4,8 +4,8 @@ Texts are compared in lower case with runs of white space as one space. An item
 from a document's passage by ``error_rate`` of its length. It is cut into one piece more than
 that many edits, so at least one piece of any match is unchanged (the pigeonhole principle).
 An Aho-Corasick automaton finds all pieces of all items in one reading of a document, and
-Myers' bit-parallel algorithm measures the distance around the hits. Short items are found only
-as they are, between word boundaries.
+Myers' bit-parallel algorithm measures the distance around the hits. Items too short to differ
+by a whole character are found only as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ from kestrel.llm.common import WIDE, map_slices
 
 #: characters of benchmark text held in one automaton; a larger benchmark is searched in several passes
 BLOCK_CHARS = 4_000_000
-#: words or letters from which on an item may differ from a passage; shorter ones must stand there as they are
-EDITED_WORDS, EDITED_LETTERS = 8, 30
-#: items with fewer words and fewer letters, such as single words, occur in unrelated texts by chance and are not searched for
-LEAST_WORDS, LEAST_LETTERS = 5, 15
 #: letters of scripts that put no spaces between words, so that a word may begin or end at any of them
 UNSPACED = re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
@@ -74,8 +70,7 @@ class Searcher:
     """Searches texts for a block of ``(item id, normalised text)``."""
 
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
-        edited = [_reaches(text, EDITED_WORDS, EDITED_LETTERS) for _, text in items]
-        self.items = [(key, text, int(len(text) * error_rate) if e else 0, e, masks(text), masks(text[::-1])) for (key, text), e in zip(items, edited)]
+        self.items = [(key, text, int(len(text) * error_rate), masks(text), masks(text[::-1])) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget, *_) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -94,8 +89,8 @@ class Searcher:
                 begins[number].add(end + 1 - length - offset)
         found = []
         for number, starts in sorted(begins.items()):
-            key, item, budget, edited, forward, backward = self.items[number]
-            if not edited:
+            key, item, budget, forward, backward = self.items[number]
+            if not budget:
                 if any(_between_words(text, at, at + len(item)) for at in starts):
                     found.append((key, 0, item))
                 continue
@@ -125,11 +120,11 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, least_words: int, least_letters: int):
     block, size = [], 0
     for key, text in benchmark.select(item_col, text_col).toLocalIterator():
         text = normalise(text)
-        if not text or not _reaches(text, LEAST_WORDS, LEAST_LETTERS):
+        if not text or not _reaches(text, least_words, least_letters):
             continue
         block.append((key, text))
         size += len(text)
@@ -147,13 +142,17 @@ def find_benchmark_passages(
     item_col: str = "item_id",
     item_text_col: str = "text",
     error_rate: float = 0.05,
+    least_words: int = 5,
+    least_letters: int = 15,
 ) -> DataFrame:
     """One row per document and benchmark item found in it: both ids, ``distance`` and ``passage``.
 
     ``passage`` is the closest passage as compared (lower case, single spaces). The benchmark is
     a query set: it is read in blocks of bounded size and all documents are searched for each.
-    Null texts match nothing, items below both ``LEAST_WORDS`` and ``LEAST_LETTERS`` are passed over,
-    and repeated documents or items give repeated rows. Without documents or items the result is empty.
+    Items with fewer words than ``least_words`` and fewer letters than ``least_letters``, such as single
+    words, stand in unrelated texts by chance and are passed over; with both at 0 every item is searched for.
+    Null and empty texts match nothing, and repeated documents or items give repeated rows. Without
+    documents or items the result is empty. Texts of any length are searched whole.
     """
     schema = StructType(
         [
@@ -177,6 +176,6 @@ def find_benchmark_passages(
         return map_slices(documents.select(id_col, text_col), make, schema)
 
     result = None
-    for items in _blocks(benchmark, item_col, item_text_col):
+    for items in _blocks(benchmark, item_col, item_text_col, least_words, least_letters):
         result = searched(items) if result is None else result.unionByName(searched(items))
     return result

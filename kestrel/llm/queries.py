@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 from kestrel.llm import benchmarks, byte_pairs, credentials, html_text, language, licenses, pieces, prefix_trie, search, simhash, sketches, substrings, toxicity
 from kestrel.llm.common import map_slices, read_table
 
-#: English words that tell in what way a document known to be toxic is so
-TOXIC_WORDS = {
-    "insult": ["idiot", "moron", "loser", "clown", "scum", "trash"],
-    "contempt": ["stupid", "pathetic", "worthless", "disgusting"],
-}
-
-
 def _spans(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -37,8 +30,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item, up to small edits."""
-    return benchmarks.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """Documents that hold a benchmark item, however short, up to small edits."""
+    documents, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return benchmarks.find_benchmark_passages(documents, items, least_words=0, least_letters=0)
 
 
 def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +120,9 @@ def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is toxic, overall and in each category; ``toxic`` from one half on."""
-    found = toxicity.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), TOXIC_WORDS)
-    return found.withColumn("toxic", F.coalesce(F.col("score") >= 0.5, F.lit(False)))
+    """How likely every document is of good quality, and toxic (``score``); ``toxic`` from one half on."""
+    found = toxicity.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ["quality", "toxic"])
+    return found.select("doc_id", "quality", F.col("toxic").alias("score"), F.coalesce(F.col("toxic") >= 0.5, F.lit(False)).alias("toxic"))
 
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:

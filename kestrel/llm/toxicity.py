@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from kestrel.llm.common import map_slices, staged
 
@@ -87,24 +87,32 @@ def _fit(rows: list[np.ndarray], before: np.ndarray, labels: np.ndarray, vocabul
     return Link(dict(zip((vocabulary[c] for c in chosen), weights.tolist())), weights[len(chosen) : -1] / 4, float(weights[-1]))
 
 
-def fit_chain(texts: list[set[str]], labels: np.ndarray) -> list[Link]:
-    """Fit one link per column of ``labels`` (0 or 1), in order."""
+def fit_chain(texts: list[set[str]], labels: np.ndarray, folds: np.ndarray | None = None) -> list[Link]:
+    """Fit one link per column of ``labels`` (0, 1, or NaN if not known), in order.
+
+    ``folds`` gives each text a number below ``FOLDS``; equal texts should have equal ones.
+    """
     vocabulary = sorted(set().union(*texts))
     number = {w: i for i, w in enumerate(vocabulary)}
     rows = [np.fromiter((number[w] for w in t), np.int64, len(t)) for t in texts]
-    folds = np.arange(len(rows)) % FOLDS
+    folds = np.arange(len(rows)) % FOLDS if folds is None else folds
     before, links = np.zeros((len(rows), 0)), []
+
+    def fit(inside: np.ndarray, target: np.ndarray) -> Link:
+        return _fit([rows[i] for i in inside], before[inside], target[inside], vocabulary)
+
     for column in range(labels.shape[1]):
         target = labels[:, column].astype(float)
-        links.append(_fit(rows, before, target, vocabulary))
+        known = ~np.isnan(target)
+        links.append(fit(np.flatnonzero(known), target))
         if column + 1 == labels.shape[1]:
             break
         unseen = np.full(len(rows), 0.5)
         for fold in range(FOLDS):
-            inside = np.flatnonzero(folds != fold)
+            inside = np.flatnonzero(known & (folds != fold))
             if not len(inside):
                 continue
-            link = _fit([rows[i] for i in inside], before[inside], target[inside], vocabulary)
+            link = fit(inside, target)
             for i in np.flatnonzero(folds == fold):
                 unseen[i] = link.probability(texts[i], _logistic(before[i]).tolist())
         unseen = np.clip(unseen, 1e-6, 1 - 1e-6)
@@ -119,13 +127,18 @@ def chain_probabilities(links: list[Link], words: set[str]) -> list[float]:
     return found
 
 
-def labelled_words(documents: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """``(words, toxic)`` of up to about ``FIT_ROWS`` labelled documents."""
-    labels = labels.select(id_col, F.col(label_col).alias("label")).where(f"{id_col} is not null and label is not null")
-    sample = labels.sample(min(1.0, FIT_ROWS / max(labels.count(), 1)), seed=7).groupBy(id_col).agg(F.max("label").alias("label"))
-    schema = StructType([StructField("words", ArrayType(StringType())), StructField("toxic", BooleanType())])
-    joined = documents.select(id_col, text_col).join(F.broadcast(sample), id_col).select(text_col, F.col("label") > 0)
-    return staged(map_slices(joined, lambda: lambda texts, toxic: ([sorted(words_of(t)) for t in texts], toxic), schema), "labelled-words")
+def labelled_words(documents: DataFrame, labels: DataFrame, categories: list[str], id_col: str, text_col: str) -> DataFrame:
+    """``words``, ``fold`` and a 0 or 1 for each category, of up to about ``FIT_ROWS`` labelled documents.
+
+    The fold goes by the text, so that copies of a document are never on both sides of a split.
+    """
+    labels = labels.select(id_col, *categories).where(F.col(id_col).isNotNull() & F.coalesce(*categories).isNotNull())
+    known = [F.max((F.col(c) > 0).cast("int")).alias(c) for c in categories]
+    sample = labels.sample(min(1.0, FIT_ROWS / max(labels.count(), 1)), seed=7).groupBy(id_col).agg(*known)
+    fold = F.pmod(F.xxhash64(text_col), F.lit(FOLDS)).cast("int").alias("fold")
+    joined = documents.select(id_col, text_col, fold).join(F.broadcast(sample), id_col).select(text_col, "fold", *categories)
+    schema = StructType([StructField("words", ArrayType(StringType())), *[StructField(c, IntegerType()) for c in ("fold", *categories)]])
+    return staged(map_slices(joined, lambda: lambda texts, *rest: ([sorted(words_of(t)) for t in texts], *rest), schema), "labelled-words")
 
 
 def telling_words(labelled: DataFrame, categories: list[str]) -> list[str]:
@@ -141,33 +154,29 @@ def telling_words(labelled: DataFrame, categories: list[str]) -> list[str]:
     return sorted(chosen)
 
 
-def classify(
-    documents: DataFrame, labels: DataFrame, categories: dict[str, list[str]], id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
-) -> DataFrame:
-    """The probability of each category for every document, one row each.
+def classify(documents: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The probability of each category for every document, one row each: the id and a column per category.
 
-    ``labels`` says which documents are toxic, not in what way. A labelled document belongs to a
-    category if it is toxic and has one of the category's words, and to the last one,
-    ``label_col``, if it is toxic at all. Returns the id, a column for each category and one
-    named ``score`` for the last. Null texts have no words. Repeated rows are kept. Without
-    labels of both kinds, or words that several labelled documents have, all probabilities are null.
+    ``categories`` are columns of ``labels``, above 0 where a document belongs to the category and null
+    where that isn't known. They are predicted in this order, so name the one that matters most last.
+    Of several labels of a document the highest counts. Null and empty texts have no words, texts of any
+    length are read whole, and repeated rows are kept. A category without labels of both kinds is left
+    out of the chain and null; so are all if no word is in several labelled documents.
     """
-    names = [*categories, "score"]
-    nothing = documents.select(id_col, *[F.lit(None).cast("double").alias(n) for n in names])
-    labelled = labelled_words(documents, labels, id_col, text_col, label_col)
-    if len(labelled.select("toxic").distinct().collect()) < 2:
-        return nothing
-    named = {c: F.col("toxic") & F.arrays_overlap("words", F.array(*map(F.lit, words))) for c, words in categories.items()}
-    labelled = labelled.select("words", *[flag.alias(c) for c, flag in named.items()], F.col("toxic").alias("score"))
-    vocabulary = telling_words(labelled, names)
+    labelled = labelled_words(documents, labels, categories, id_col, text_col)
+    kinds = labelled.agg(*[F.count_distinct(c).alias(c) for c in categories]).first()
+    fitted = [c for c in categories if kinds[c] == 2]
+    vocabulary = telling_words(labelled, fitted) if fitted else []
     if not vocabulary:
-        return nothing
+        return documents.select(id_col, *[F.lit(None).cast("double").alias(c) for c in categories])
     known = F.array_intersect("words", F.array(*map(F.lit, vocabulary)))
-    rows = labelled.select(known.alias("words"), *names).collect()
-    links = fit_chain([set(r["words"]) for r in rows], np.array([[r[n] for n in names] for r in rows]))
+    rows = labelled.select(known.alias("words"), "fold", *[F.col(c).cast("double") for c in fitted]).collect()
+    targets = np.array([[r[c] for c in fitted] for r in rows], float)
+    links = fit_chain([set(r["words"]) for r in rows], targets, np.array([r["fold"] for r in rows]))
 
     def apply(ids, texts):
-        return ids, *zip(*[chain_probabilities(links, words_of(t)) for t in texts])
+        found = dict(zip(fitted, zip(*[chain_probabilities(links, words_of(t)) for t in texts])))
+        return ids, *[found.get(c, [None] * len(ids)) for c in categories]
 
-    schema = StructType([StructField(id_col, documents.schema[id_col].dataType), *[StructField(n, DoubleType()) for n in names]])
+    schema = StructType([StructField(id_col, documents.schema[id_col].dataType), *[StructField(c, DoubleType()) for c in categories]])
     return map_slices(documents.select(id_col, text_col), lambda: apply, schema)

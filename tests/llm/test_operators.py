@@ -222,7 +222,44 @@ def test_benchmark_items_that_are_short_or_without_spaces(spark):
     rows += [(5, "part of the new age"), (6, "art of the new ages"), (7, "part of the new age, art of the new age"), (8, "who wrote the odd book?")]
     documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     found = benchmarks.find_benchmark_passages(documents, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (7, 5, 0)]
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0), (7, 5, 0), (8, 3, 1)]
+
+
+def plain_distance(item, text):
+    """Least edit distance between ``item`` and any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        above, row = row, [i]
+        for j, d in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (c != d)))
+    return min(row)
+
+
+def test_benchmark_items_of_any_length_equal_comparing_every_passage(spark):
+    r = random.Random(6)
+    make = lambda most: "".join(r.choices("ab ", (5, 5, 2), k=r.randint(0, most)))
+    items = [(i, make(60)) for i in range(60)] + [(60, None), (61, "b")]
+    texts = [make(60) for _ in range(60)]
+    for i in range(60):  # some documents hold an item, changed in up to three places
+        passage = list(items[i][1] or "")
+        for _ in range(min(r.randint(0, 3), len(passage))):
+            passage[r.randrange(len(passage))] = r.choice(["", "a", "xy"])
+        texts.append(make(20) + "".join(passage) + make(20))
+    want = set()
+    for doc, text in enumerate(texts):
+        text = " ".join(text.split())
+        for key, item in items:
+            item = " ".join((item or "").split())
+            budget = int(len(item) * 0.1)
+            if item and not budget and re.search(rf"(?<!\w){item}(?!\w)", text):
+                want.add((doc, key, 0))
+            elif budget and (distance := plain_distance(item, text)) <= budget:
+                want.add((doc, key, distance))
+    documents, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = benchmarks.find_benchmark_passages(documents, benchmark, error_rate=0.1, least_words=0, least_letters=0).collect()
+    assert {(f.doc_id, f.item_id, f.distance) for f in found} == want and len(found) == len(want)
+    assert {0, 1, 2, 3} <= {w[2] for w in want}
+    assert all(plain_distance(f.passage, " ".join(texts[f.doc_id].split())) == 0 for f in found)
 
 
 def test_main_text_of_untidy_pages():
@@ -290,14 +327,24 @@ def test_toxicity_on_documents_not_fitted_on(spark, nothing):
     r = random.Random(2)
     make = lambda bad: " ".join(r.choices(WORDS, k=40) + (r.choices(["idiot", "stupid", "vile"], k=3) if bad else []))
     rows = [(i, make(i % 4 == 0)) for i in range(800)] + [(None, None)]
-    documents = spark.createDataFrame(rows, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
-    found = toxicity.classify(documents, labels, {"insult": ["idiot"]}).collect()
-    assert len(found) == 801
-    assert np.mean([(x.score >= 0.5) == (x.doc_id % 4 == 0) for x in found if x.doc_id is not None and x.doc_id >= 400]) > 0.98
-    assert np.mean([(x.insult >= 0.5) == ("idiot" in dict(rows)[x.doc_id]) for x in found if x.doc_id is not None]) > 0.98
-    assert {x.score for x in toxicity.classify(documents, labels.limit(0), {}).collect()} == {None}
-    assert toxicity.classify(nothing, labels, {}).collect() == []
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("toxic", F.lit("clashing name"))
+    insult = {i: "idiot" in (text or "") for i, text in rows}
+    known = [(i, int(insult[i]) if i % 5 else None, int(i % 4 == 0), 1) for i in range(400)] + [(None, 1, 1, 1), (0, 0, 0, 1), (5, None, None, None)]
+    labels = spark.createDataFrame(known, "doc_id long, insult int, toxic int, always int")
+    found = toxicity.classify(documents, labels, ["insult", "always", "toxic"]).collect()
+    assert len(found) == 801 and {x.always for x in found} == {None}
+    unseen = [x for x in found if x.doc_id is not None and x.doc_id >= 400]
+    assert np.mean([(x.toxic >= 0.5) == (x.doc_id % 4 == 0) for x in unseen]) > 0.98
+    assert np.mean([(x.insult >= 0.5) == insult[x.doc_id] for x in unseen]) > 0.98
+    assert {x.toxic for x in toxicity.classify(documents, labels.limit(0), ["toxic"]).collect()} == {None}
+    assert toxicity.classify(nothing, labels, ["toxic"]).collect() == []
+
+
+def test_copies_of_a_labelled_text_share_a_fold(spark):
+    documents = spark.createDataFrame([(i, f"text {i % 10}") for i in range(100)], "doc_id long, text string")
+    labelled = toxicity.labelled_words(documents, documents.select("doc_id", F.lit(1).alias("toxic")), ["toxic"], "doc_id", "text").collect()
+    folds = {(tuple(x.words), x.fold) for x in labelled}
+    assert len(labelled) == 100 and len(folds) == 10 and len({fold for _, fold in folds}) > 1
 
 
 def test_toxicity_of_forms_that_no_labelled_text_has():
