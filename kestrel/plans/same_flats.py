@@ -7,6 +7,8 @@ one of those. So a crowded cell is split by words, and a frequent word by cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,31 +30,50 @@ def name_words(name: str) -> Column:
 
 
 def _rarest_words(flats: DataFrame, share: float) -> DataFrame:
-    """Adds ``keys``, so many of a name's rarest words that any name with enough words in common has one of them."""
-    each = flats.withColumn("word", F.explode("words"))
-    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Distinct ``flats`` with ``keys``, so many of a name's rarest words that any name with enough words in common has one of them.
+
+    ``spare`` is how many words such a name may lack, and ``bits`` has a bit set for each word.
+    """
+    # repeated rows count here: any order of the words will do, and so nothing but words is moved to count them
+    counts = flats.select(F.explode(_split("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    each = flats.distinct().withColumn("word", F.explode(_split("words")))
     by_rarity = F.array_sort(F.collect_list(F.struct("n", "word")))["word"]
     # the small difference keeps a product such as 0.6 * 5 from being rounded up past a whole number
-    needed = F.ceil(F.size("words") * F.lit(share) - 1e-9).cast("int")
-    ranked = each.join(counts, "word").groupBy(*flats.columns).agg(by_rarity.alias("ranked"))
-    return ranked.select(*flats.columns, F.slice("ranked", F.lit(1), F.size("words") - needed + 1).alias("keys"))
+    needed = F.ceil(F.size("ranked") * F.lit(share) - 1e-9).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("word"), F.lit(64)).cast("int"))
+    ranked = each.join(counts, "word").groupBy(*flats.columns).agg(by_rarity.alias("ranked"), F.bit_or(bit).alias("bits"))
+    found = ranked.select(*flats.columns, "bits", "ranked", (F.size("ranked") - needed).alias("spare"))
+    return found.withColumn("keys", F.slice("ranked", F.lit(1), F.col("spare") + 1)).drop("ranked")
+
+
+def _split(words: str) -> Column:
+    return F.split(words, " ")
 
 
 def _in_cells(flats: DataFrame, metres: float) -> DataFrame:
-    """One row per flat, key word and cell. Two flats within ``metres`` have the cell of the point midway in common."""
+    """One row per flat, key word and cell. Two flats within ``metres`` have the cell of the point midway in common.
+
+    A cell is four times as wide as that: a flat is in or next to two cells on average, and in more if they are narrower.
+    """
     lat, long = F.radians("lat"), F.radians("long")
     found = flats.withColumn("key", F.explode("keys")).drop("keys")
     for axis, at in (("x", F.cos(lat) * F.cos(long)), ("y", F.cos(lat) * F.sin(long)), ("z", F.sin(lat))):
         reach = metres / 2 + 0.01
-        ends = [F.floor((at * EARTH_RADIUS_M + side) / (2 * metres + 1)) for side in (-reach, reach)]
+        ends = [F.floor((at * EARTH_RADIUS_M + side) / (4 * metres + 1)) for side in (-reach, reach)]
         found = found.withColumn(axis, F.explode(F.array_distinct(F.array(*ends))))
     return found.withColumn("cell", F.xxhash64("x", "y", "z", "key")).drop("x", "y", "z", "key")
 
 
-def _distance_m() -> Column:
+def _may_share_words() -> Column:
+    """False only if one name lacks too many words of the other: a quick test before the words are compared."""
+    lacks = lambda one, other: F.bit_count(F.col(f"{one}.bits").bitwiseAND(F.bitwise_not(f"{other}.bits"))) <= F.col(f"{one}.spare")
+    return lacks("a", "b") & lacks("b", "a")
+
+
+def _across() -> Column:
+    """The haversine of the angle between two flats."""
     half = lambda column: F.sin(F.radians(F.col(f"b.{column}") - F.col(f"a.{column}")) / 2)
-    across = half("lat") ** 2 + F.cos(F.radians("a.lat")) * F.cos(F.radians("b.lat")) * half("long") ** 2
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(across)))
+    return half("lat") * half("lat") + F.cos(F.radians("a.lat")) * F.cos(F.radians("b.lat")) * half("long") * half("long")
 
 
 def flats_under_several_ids(raw: DataFrame, metres: float = 300.0, share: float = 0.6) -> DataFrame:
@@ -63,16 +84,24 @@ def flats_under_several_ids(raw: DataFrame, metres: float = 300.0, share: float
     greatest share among them. Rows without a valid position or without words are ignored, and
     repeated rows change nothing.
     """
-    flats = raw.select("id", degrees("lat", 90.0).alias("lat"), degrees("long", 180.0).alias("long"), name_words("name").alias("words"))
-    flats = flats.where(F.col("lat").isNotNull() & F.col("long").isNotNull() & (F.size("words") > 0)).distinct()
+    # words go as one text, which takes less room than an array
+    flats = raw.select("id", degrees("lat", 90.0).alias("lat"), degrees("long", 180.0).alias("long"), F.array_join(name_words("name"), " ").alias("words"))
+    flats = flats.where(F.col("lat").isNotNull() & F.col("long").isNotNull() & (F.col("words") != ""))
     placed = _in_cells(_rarest_words(flats, share), metres)
-    near = placed.alias("a").join(placed.alias("b"), (F.col("a.cell") == F.col("b.cell")) & (F.col("a.id") < F.col("b.id")) & (_distance_m() <= metres))
-    common = F.size(F.array_intersect("a.words", "b.words"))
+    angle = min(metres / EARTH_RADIUS_M, math.pi)
+    close = (F.abs(F.col("a.lat") - F.col("b.lat")) <= math.degrees(angle) + 1e-9) & (_across() <= math.sin(angle / 2) ** 2)
+    # placed rows take far more room than the table's size suggests, so they are never sent whole to every executor
+    near = placed.alias("a").hint("merge").join(placed.alias("b"), (F.col("a.cell") == F.col("b.cell")) & _may_share_words() & close & (F.col("a.id") < F.col("b.id")))
+    common = F.size(F.array_intersect(_split("a.words"), _split("b.words")))
     pairs = near.select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), _distance_m().alias("distance_m"),
-        (common / (F.size("a.words") + F.size("b.words") - common)).alias("word_share"),
+        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
+        (2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(_across())))).alias("distance_m"),
+        (common / (F.size(_split("a.words")) + F.size(_split("b.words")) - common)).alias("word_share"),
     )
-    return pairs.where(F.col("word_share") >= share).groupBy("id_a", "id_b").agg(F.min("distance_m").alias("distance_m"), F.max("word_share").alias("word_share"))
+    # too little in common is sorted out last: that test within the join makes each comparison many times slower
+    least = F.min(F.when(F.col("word_share") >= share, F.col("distance_m")))
+    found = pairs.groupBy("id_a", "id_b").agg(least.alias("distance_m"), F.max("word_share").alias("word_share"))
+    return found.where(F.col("word_share") >= share)
 
 
 #: Reference SQL (DuckDB): compares every row with every other.

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kestrel.jobs import listings as job
-from kestrel.plans.same_flats import FLATS_UNDER_SEVERAL_IDS_SQL, flats_under_several_ids
+from kestrel.plans.same_flats import FLATS_UNDER_SEVERAL_IDS_SQL, _in_cells, flats_under_several_ids
 from tests.compare import assert_same_rows, duck
 from tests.conftest import scale_dir
 
@@ -44,3 +44,22 @@ def test_odd_positions_and_names(spark):
     assert set(found) == {("date line a", "date line b"), ("pole a", "pole b")}
     assert found["date line a", "date line b"].word_share == 1.0
     assert flats_under_several_ids(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_distance_is_that_of_rows_with_enough_words_in_common(spark):
+    rows = [("a", "5", "5", "Red Hut"), ("a", "5.001", "5", "Old Barn"), ("b", "5.001", "5", "red hut"), ("b", "5.002", "5", "Red Hut by Lake")]
+    (found,) = flats_under_several_ids(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert (found.id_a, found.id_b, found.word_share) == ("a", "b", 1.0)
+    assert found.distance_m == pytest.approx(111.19, abs=0.01)
+
+
+def test_flats_are_sent_to_about_two_cells(spark):
+    r = random.Random(5)
+    flats = spark.createDataFrame([(40.5 + r.random() / 2, -74.0 + r.random() / 2, ["loft"]) for _ in range(2000)], "lat double, long double, keys array<string>")
+    assert 2000 <= _in_cells(flats, 300.0).count() < 2.2 * 2000
+
+
+def test_placed_rows_are_not_sent_whole_to_every_executor(spark):
+    df = spark.createDataFrame([("a", "5", "5", "Red Hut"), ("b", "5", "5", "Red Hut")], COLUMNS)
+    plan = flats_under_several_ids(df)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [cell" in plan
