load_dirty_commerce: find rejected rows with fewer scans

Symptom: the load with bad rows read each landed table four to six times to find and set aside its rejected rows.
Evidence: load_dirty_commerce read 14,236,149 rows at 0.09 GB of input, with 9 joins and 18 exchanges in its plan; every scan also tested all columns again for faults.
Fix: faults are written down once as rows land. Landed rows then meet their parents and the first row of each key in one pass, by row number, so a key that many rows share still burdens no single task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 681 s, shuffle 3.62 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 7.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 306 -> 235 MB; at 6 GB of input CPU 3006 -> 2684 s, shuffle 30.92 -> 30.36 GB, spill 0.00 -> 0.00 GB, read 71.90 -> 45.63 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 255 -> 235 MB; with hot keys, at 1 GB of input CPU 791 -> 666 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 11.53 -> 7.38 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 306 -> 235 MB.

@@ -20,7 +20,6 @@ from kestrel.sources.csv import UNREADABLE, read_tolerant
 from kestrel.sources.tables import Staged, publish_together, read_staged, stage
 
 ROW = "row_uid"
-OUTCOMES = ["unreadable", "too_long", "bad_key", "missing_parent"]
 
 
 def _fault(spec: schemas.TableSpec) -> Column:
@@ -37,29 +36,23 @@ def _fault(spec: schemas.TableSpec) -> Column:
 
 
 def rejected_rows(landed: DataFrame, spec: schemas.TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """``landed`` rows that can't be loaded, with their ``outcome``.
+    """``landed`` rows that can't be loaded, with their ``outcome``; landed rows have that of ``_fault`` in it.
 
-    Of several rows with one key the first is taken. Only keys and row numbers are grouped or
-    joined, so a key that many rows share is no burden to one task, and only rejected rows are
-    looked up again. ``parents`` holds the loaded rows of the tables that ``spec`` refers to.
+    Of several rows with one key the first is taken. Rows meet these by number and not by key, so a
+    key that many rows share is no burden to one task. ``parents`` holds the loaded rows of the
+    tables that ``spec`` refers to, in which no key comes twice.
     """
-    judged = landed.select(ROW, *spec.primary_key, *(fk.column for fk in spec.foreign_keys), _fault(spec).alias("outcome"))
-    found = [judged.where("outcome IS NOT NULL").select(ROW, "outcome")]
-    rest = judged.where("outcome IS NULL")
-    if spec.primary_key:
-        keys = list(spec.primary_key)
-        taken = rest.groupBy(*keys).agg(F.min(ROW).alias("first"), F.count(F.lit(1)).alias("held")).where("held > 1")
-        found.append(rest.join(taken, keys).where(F.col(ROW) != F.col("first")).select(ROW, F.lit("bad_key").alias("outcome")))
+    judged, found = landed, F.lit(True).alias("found")
     for fk in spec.foreign_keys:
-        parent = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column))
-        orphans = rest.where(F.col(fk.column).isNotNull()).join(parent, fk.column, "left_anti")
-        found.append(orphans.select(ROW, F.lit("missing_parent").alias("outcome")))
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    order = F.array_position(F.array(*map(F.lit, OUTCOMES)), F.col("outcome"))
-    first = every.groupBy(ROW).agg(F.min_by("outcome", order).alias("outcome"))
-    return landed.join(first, ROW)
+        parent = parents[fk.parent].select(F.col(fk.parent_column).alias(fk.column), found)
+        orphan = F.col("outcome").isNull() & F.col(fk.column).isNotNull() & F.col("found").isNull()
+        judged = judged.join(parent, fk.column, "left").withColumn("outcome", F.when(orphan, "missing_parent").otherwise(F.col("outcome"))).drop("found")
+    if spec.primary_key:
+        first = landed.where("outcome IS NULL").groupBy(*spec.primary_key).agg(F.min(ROW).alias(ROW)).select(ROW, found)
+        later = (F.col("outcome").isNull() | (F.col("outcome") == "missing_parent")) & F.col("found").isNull()
+        # every key has a first row: these are never sent whole to every executor
+        judged = judged.join(first.hint("merge"), ROW, "left").withColumn("outcome", F.when(later, "bad_key").otherwise(F.col("outcome")))
+    return judged.where("outcome IS NOT NULL").select(ROW, *(c for c in landed.columns if c not in (ROW, "outcome")), "outcome")
 
 
 def load_sound_rows(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str, multi_line: bool = False) -> DataFrame:
@@ -78,11 +71,11 @@ def load_sound_rows(spark: SparkSession, csv_paths: Mapping[str, str], out_dir:
         spec = schemas.COMMERCE_TABLES[name]
         # written once, so that row numbers stay with their rows
         raw = read_tolerant(spark, csv_paths[name], spec.schema.fieldNames(), multi_line=multi_line)
-        read = stage(raw.withColumn(ROW, F.monotonically_increasing_id()), f"{work}/{name}")
+        read = stage(raw.withColumns({ROW: F.monotonically_increasing_id(), "outcome": _fault(spec)}), f"{work}/{name}")
         landed = read_staged(spark, read)
         rejects = stage(rejected_rows(landed, spec, loaded), f"{out_dir}/{name}_rejects")
         rejected = read_staged(spark, rejects)
-        sound = stage(conform(landed.join(rejected.select(ROW), ROW, "left_anti"), spec), f"{out_dir}/{name}")
+        sound = stage(conform(landed.where("outcome IS NULL").join(rejected.select(ROW), ROW, "left_anti"), spec), f"{out_dir}/{name}")
         if sound.rows + rejects.rows != read.rows:
             raise RuntimeError(f"{name}: {read.rows} rows read, but {sound.rows} loaded and {rejects.rows} rejected")
         loaded[name] = read_staged(spark, sound, spec.schema)

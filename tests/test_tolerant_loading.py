@@ -5,7 +5,7 @@ import os
 import pytest
 
 from kestrel import schemas
-from kestrel.jobs.tolerant_loading import load_sound_rows
+from kestrel.jobs.tolerant_loading import load_sound_rows, rejected_rows
 from kestrel.sources.tables import read_table
 
 CUSTOMERS = '''customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state
@@ -82,3 +82,17 @@ def test_loading_again_gives_the_same_and_a_failed_load_keeps_the_earlier_tables
     with pytest.raises(Exception):
         load_sound_rows(spark, extracts | {"shop_items": f"{scratch}/missing.csv"}, out)
     assert read_table(spark, f"{out}/shop_customers").inputFiles() == before
+
+
+def test_rejected_rows_read_landed_rows_once_and_once_more_for_first_rows(spark):
+    # made-up rows: a key that comes three times, its first row faulty and its second without a customer that is loaded
+    rows = [(0, "o1", "c1", "too_long"), (1, "o1", "nobody", None), (2, "o1", "c1", None), (3, "o2", None, None), (4, None, "nobody", "bad_key"), (5, "o3", "nobody", None)]
+    landed = spark.createDataFrame(rows, "row_uid long, order_id string, customer_id string, outcome string")
+    customers = spark.createDataFrame([("c1",), ("c2",)], "customer_id string")
+    orders, items = (schemas.COMMERCE_TABLES[name] for name in ("shop_orders", "shop_items"))
+    found = rejected_rows(landed, orders, {"shop_customers": customers})
+    assert {(r.row_uid, r.outcome) for r in found.collect()} == {(0, "too_long"), (1, "missing_parent"), (2, "bad_key"), (4, "bad_key"), (5, "missing_parent")}
+    assert found.columns == ["row_uid", "order_id", "customer_id", "outcome"]
+    scans = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert scans(found) == 3
+    assert scans(rejected_rows(landed, items, {"shop_orders": landed.select("order_id").distinct()})) == 2
