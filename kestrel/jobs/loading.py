@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +86,18 @@ def load_commerce(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: st
     then published, all in one commit. ``multi_line`` allows line breaks inside quoted fields.
     """
     sources = {n: read_csv(spark, csv_paths[n], schemas.COMMERCE_TABLES[n].schema, multi_line=multi_line) for n in COMMERCE_ORDER}
-    for name in COMMERCE_ORDER:
-        check_keys(schemas.COMMERCE_TABLES[name], sources[name], sources)
+    # several checks read the keys of a table with a primary key: parsed once, and kept on disk because they grow with the table
+    keys = {
+        name: sources[name].select(*spec.primary_key, *(fk.column for fk in spec.foreign_keys)).persist(StorageLevel.DISK_ONLY)
+        for name, spec in schemas.COMMERCE_TABLES.items()
+        if spec.primary_key
+    }
+    try:
+        for name in COMMERCE_ORDER:
+            check_keys(schemas.COMMERCE_TABLES[name], keys.get(name, sources[name]), keys)
+    finally:
+        for kept in keys.values():
+            kept.unpersist()
 
     def stage_one(name: str):
         return lambda: stage(sources[name], f"{out_dir}/{name}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel import schemas
 from kestrel.jobs.loading import append_batch, land_raw, load_commerce
-from kestrel.operators.constraints import ConstraintViolation
+from kestrel.operators.constraints import ConstraintViolation, assert_no_rows
 from kestrel.sources import tables
 from kestrel.sources.csv import read_csv, write_csv
 from kestrel.sources.tables import read_table
@@ -53,6 +53,28 @@ def test_planted_violations_fail_and_keep_earlier_output(spark, scratch):
     assert rows(read_table(spark, f"{scratch}/typed/shop_orders")) == before
 
 
+def test_key_checks_share_what_they_read_and_keep_nothing(spark, scratch, monkeypatch):
+    from kestrel.jobs import loading
+
+    customers, orders, items = shop_tables(spark)
+    orders = orders.withColumn("customer_id", F.when(F.col("order_id") != "o1", F.col("customer_id")))
+    read = []
+
+    def check(df, message):
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        read.extend(leaves.apply(i).nodeName() for i in range(leaves.size()))
+        assert_no_rows(df, message)
+
+    monkeypatch.setattr(loading, "assert_no_rows", check)
+    load_commerce(spark, write_shop_csv(spark, f"{scratch}/good", customers, orders, items), f"{scratch}/typed")
+    # beside the kept keys, files are read for the order ids of lines and for the text lengths of three tables
+    assert len([name for name in read if "InMemory" not in name]) == 4
+    no_key = orders.withColumn("order_id", F.when(F.col("order_id") != "o1", F.col("order_id")))
+    with pytest.raises(ConstraintViolation):
+        load_commerce(spark, write_shop_csv(spark, f"{scratch}/bad", customers, no_key, items), f"{scratch}/typed")
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_unparseable_field_fails(spark, scratch):
     # a made-up extract with a non-integer line number
     path = os.path.join(scratch, "items.csv")
