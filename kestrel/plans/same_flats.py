@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+#: how many words are told apart by how often they occur; all others are rarer than these
+FREQUENT_WORDS = 10_000
 _BLANKS = r"[\s\p{Z}\x{85}]*"
 _DECIMAL = rf"^{_BLANKS}([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)){_BLANKS}\z"
 
@@ -36,12 +38,14 @@ def _rarest_words(flats: DataFrame, share: float) -> DataFrame:
     """
     # repeated rows count here: any order of the words will do, and so nothing but words is moved to count them
     counts = flats.select(F.explode(_split("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     each = flats.distinct().withColumn("word", F.explode(_split("words")))
-    by_rarity = F.array_sort(F.collect_list(F.struct("n", "word")))["word"]
+    by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)), "word")))["word"]
     # the small difference keeps a product such as 0.6 * 5 from being rounded up past a whole number
     needed = F.ceil(F.size("ranked") * F.lit(share) - 1e-9).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("word"), F.lit(64)).cast("int"))
-    ranked = each.join(counts, "word").groupBy(*flats.columns).agg(by_rarity.alias("ranked"), F.bit_or(bit).alias("bits"))
+    # however many words there are, the frequent ones stay few enough to be sent to every executor, and flats stay where they are
+    ranked = each.join(F.broadcast(frequent), "word", "left").groupBy(*flats.columns).agg(by_rarity.alias("ranked"), F.bit_or(bit).alias("bits"))
     found = ranked.select(*flats.columns, "bits", "ranked", (F.size("ranked") - needed).alias("spare"))
     return found.withColumn("keys", F.slice("ranked", F.lit(1), F.col("spare") + 1)).drop("ranked")
 

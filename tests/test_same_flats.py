@@ -5,6 +5,7 @@ import random
 import pytest
 
 from kestrel.jobs import listings as job
+from kestrel.plans import same_flats
 from kestrel.plans.same_flats import FLATS_UNDER_SEVERAL_IDS_SQL, _in_cells, flats_under_several_ids
 from tests.compare import assert_same_rows, duck
 from tests.conftest import scale_dir
@@ -18,7 +19,9 @@ def test_equals_comparing_all_rows(spark, scale):
     assert_same_rows(job.flats_under_several_ids(spark, folder), duck(folder), FLATS_UNDER_SEVERAL_IDS_SQL)
 
 
-def test_crowded_places_equal_comparing_all_rows(spark):
+@pytest.mark.parametrize("frequent", [same_flats.FREQUENT_WORDS, 3])
+def test_crowded_places_equal_comparing_all_rows(spark, monkeypatch, frequent):
+    monkeypatch.setattr(same_flats, "FREQUENT_WORDS", frequent)
     # made-up flats: half of them in one street, all named from a few words
     r = random.Random(4)
     words = ["Sunny", "ROOM", "near", "Park", "loft", "écru", "2", "quiet"]
@@ -63,3 +66,14 @@ def test_placed_rows_are_not_sent_whole_to_every_executor(spark):
     df = spark.createDataFrame([("a", "5", "5", "Red Hut"), ("b", "5", "5", "Red Hut")], COLUMNS)
     plan = flats_under_several_ids(df)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [cell" in plan
+
+
+def test_flats_are_not_moved_to_rank_their_words_however_many_there_are(spark):
+    df = spark.createDataFrame([("a", "5", "5", "Red Hut"), ("b", "5", "5", "Red Hut")], COLUMNS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the words were too many to be broadcast
+    try:
+        plan = flats_under_several_ids(df)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [word" not in plan
