@@ -62,7 +62,9 @@ def _in_cells(flats: DataFrame, metres: float) -> DataFrame:
     lat, long = F.radians("lat"), F.radians("long")
     found = flats.withColumn("key", F.explode("keys")).drop("keys")
     for axis, at in (("x", F.cos(lat) * F.cos(long)), ("y", F.cos(lat) * F.sin(long)), ("z", F.sin(lat))):
-        reach = metres / 2 + 0.01
+        # the ground slopes along most axes, so the point midway is less far off there; the rest is for the earth's curve
+        slope = F.sqrt(F.greatest(F.lit(0.0), 1 - at * at)) + metres / EARTH_RADIUS_M
+        reach = metres / 2 * F.least(F.lit(1.0), slope) + 0.01
         ends = [F.floor((at * EARTH_RADIUS_M + side) / (4 * metres + 1)) for side in (-reach, reach)]
         found = found.withColumn(axis, F.explode(F.array_distinct(F.array(*ends))))
     return found.withColumn("cell", F.xxhash64("x", "y", "z", "key")).drop("x", "y", "z", "key")

@@ -1,5 +1,6 @@
 """Flats under several ids: equal to comparing every row with every other, also at the edges of the map."""
 
+import math
 import random
 
 import pytest
@@ -59,7 +60,26 @@ def test_distance_is_that_of_rows_with_enough_words_in_common(spark):
 def test_flats_are_sent_to_about_two_cells(spark):
     r = random.Random(5)
     flats = spark.createDataFrame([(40.5 + r.random() / 2, -74.0 + r.random() / 2, ["loft"]) for _ in range(2000)], "lat double, long double, keys array<string>")
-    assert 2000 <= _in_cells(flats, 300.0).count() < 2.2 * 2000
+    assert 2000 <= _in_cells(flats, 300.0).count() < 1.85 * 2000
+
+
+def test_flats_nearly_300_metres_apart_are_found_all_over_the_earth(spark):
+    r = random.Random(6)
+    rows, step = [], math.degrees(299.9 / same_flats.EARTH_RADIUS_M)
+    for i in range(600):
+        # many lie on or near an axis, where the ground is level with a side of the cells
+        lat, long, way = r.choice([0.0, 45.0, 89.0, r.uniform(-89, 89)]), r.choice([0.0, 90.0, -179.5, r.uniform(-179, 179)]), r.uniform(0, 2 * math.pi)
+        there = (lat + step * math.cos(way), long + step * math.sin(way) / math.cos(math.radians(abs(lat) + step)))
+        rows += [(f"{i} a", f"{lat:.9f}", f"{long:.9f}", f"hut{i}"), (f"{i} b", f"{there[0]:.9f}", f"{there[1]:.9f}", f"hut{i}")]
+    close = [i for i in range(600) if _metres(rows[2 * i], rows[2 * i + 1]) < 299.99]
+    found = {r.id_a for r in flats_under_several_ids(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert len(close) > 400 and {f"{i} a" for i in close} <= found
+
+
+def _metres(one, other):
+    (a, b), (c, d) = ([math.radians(float(x)) for x in row[1:3]] for row in (one, other))
+    half = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return 2 * same_flats.EARTH_RADIUS_M * math.asin(math.sqrt(half))
 
 
 def test_placed_rows_are_not_sent_whole_to_every_executor(spark):
